@@ -3,18 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The 29 code points that Python counts as white space. Java's ``\s`` knows only six.
+# The 29 code points that Python counts as white space: Unicode's 25 and four separators.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-_WHITESPACE_RUN = (
-    r"[\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
-)
+_WHITESPACE_RUN = r"[\p{IsWhite_Space}\x1C-\x1F]+"
+_PRINTABLE_ASCII = r"\A[ -~]*\z"
 _WORD = r"[\p{L}\p{N}]+"
 
 
 def clean_text(text: Column | str) -> Column:
     """Collapse each run of white space to one space and trim; null becomes empty."""
-    return F.coalesce(F.trim(F.regexp_replace(text, _WHITESPACE_RUN, " ")), F.lit(""))
+    text = F.coalesce(text, F.lit(""))
+    # Most texts have nothing to collapse, and finding that out is much cheaper than replacing.
+    is_tidy = text.rlike(_PRINTABLE_ASCII) & ~text.contains("  ")
+    return F.trim(F.when(is_tidy, text).otherwise(F.regexp_replace(text, _WHITESPACE_RUN, " ")))
 
 
 def strip(text: Column | str) -> Column:

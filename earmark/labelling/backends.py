@@ -119,4 +119,5 @@ class ReplayBackend:
             F.col("feedback_id").alias("id"), "call_id", "reply", "error"
         )
         answers = first_per_key(logged, "id", "call_id").drop("call_id")
-        return requests.drop("prompt").join(answers, "id", "left")
+        # The answers come out of their aggregate partitioned and sorted by id.
+        return requests.drop("prompt").join(answers.hint("merge"), "id", "left")

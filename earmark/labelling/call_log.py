@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 
 from earmark.labelling.extraction import MAX_ATTEMPTS
 from earmark.labelling.replies import is_valid, validate_replies
+from earmark.operators.rows import spread
 from earmark.schema import INSIGHT_COLUMNS
 
 ATTEMPTS = range(1, MAX_ATTEMPTS + 1)
 
 
+def judge_calls(calls: DataFrame) -> DataFrame:
+    """The log with a verdict, and the insight if there is one, for every call."""
+    return validate_replies(spread(calls))
+
+
 def answer_to(attempt: int, value: Column | str) -> Column:
     """An aggregate: ``value`` from the attempt's call with the lowest ``call_id``, or null."""
     return F.min_by(value, F.when(F.col("attempt") == attempt, F.col("call_id")))
@@ -33,5 +39,5 @@ def kept_calls(judged: DataFrame, *columns: str) -> DataFrame:
 
 def logged_insights(calls: DataFrame) -> DataFrame:
     """``(id, model_name)`` and the insight, for each id whose logged calls gave one."""
-    kept = kept_calls(validate_replies(calls), "model_name", *INSIGHT_COLUMNS)
+    kept = kept_calls(judge_calls(calls), "model_name", *INSIGHT_COLUMNS)
     return kept.withColumnRenamed("feedback_id", "id")

@@ -1,10 +1,10 @@
 """Extracting an insight for every row, with retries, and building the stored record."""
 
 import itertools
-import time
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ class Labeller:
             if attempt >= self.max_attempts or pending.isEmpty():
                 return reduce(DataFrame.unionByName, [*settled, answers])
             settled.append(answers.where(is_valid("last_verdict")))
-            time.sleep(self.backoff_seconds * attempt)
+            sleep(self.backoff_seconds * attempt)
 
     def label(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
         """Turn cleaned input rows into feedback records, processed or flagged as failed."""

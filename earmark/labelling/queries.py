@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from earmark.functions import text
 from earmark.labelling import extraction, replies
 from earmark.labelling.backends import Backend, ReplayBackend
-from earmark.labelling.call_log import logged_insights
+from earmark.labelling.call_log import judge_calls, logged_insights
 from earmark.labelling.prompts import prompt_for
 from earmark.labelling.reuse import known_labels
+from earmark.operators.rows import spread
 from earmark.schema import FEEDBACK_COLUMNS, INSIGHT_COLUMNS
 from earmark.sources.dataset import SNAPSHOT_TIME, Dataset
 from earmark.sources.messages import distinct_messages, new_feedback
@@ -54,13 +55,13 @@ def strip_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each logged reply is one strict JSON object, and its summary before any check."""
-    parsed = replies.parse_replies(Dataset(spark, data_dir).calls)
+    parsed = replies.parse_replies(spread(Dataset(spark, data_dir).calls))
     return parsed.select("call_id", "is_object", "issue_summary")
 
 
 def validate_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each logged call, with its insight if it is valid."""
-    judged = replies.validate_replies(Dataset(spark, data_dir).calls)
+    judged = judge_calls(Dataset(spark, data_dir).calls)
     return judged.select("call_id", "verdict", *INSIGHT_COLUMNS)
 
 

@@ -1,5 +1,7 @@
 """Judging raw model replies: unwrap, parse strictly, and check against the schema."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,17 @@ _FENCES = r"\A(?:```json)?(?:```)?|```\z"
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 _ENVELOPE = f"items array<struct<{INSIGHT}, seal string>>, corrupt string"
 
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 # Spark also reads +INF, -INF and +Infinity as numbers; this finds them outside strings.
-_ODD_INFINITY = r'\A(?:"(?:[^"\\]++|\\.)*+"|[^"+-]++|-(?!INF)|\+(?!I))*+[+-]'
+_ODD_INFINITY = rf'\A(?:"{_REST_OF_STRING}|[^"+-]++|-(?!INF)|\+(?!I))*+[+-]'
 # How a number, boolean, list or object looks once Spark has turned it into text.
 _LOOKS_UNQUOTED = r'\A(?:[\[{"\d-]|(?:true|false|NaN|Infinity)\z)'
 
 
 def strip_fences(reply: Column | str) -> Column:
     """The reply without outer white space and without Markdown code fences at its ends."""
-    return strip(F.regexp_replace(strip(reply), _FENCES, ""))
+    unfenced = F.when(F.contains(reply, F.lit("```")), F.regexp_replace(strip(reply), _FENCES, ""))
+    return strip(F.coalesce(unfenced, reply))
 
 
 def is_fenced(reply: Column | str) -> Column:
@@ -40,12 +44,37 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     payload is parsed as the middle of a list of three whose ends hold its own hash: any
     text that is not part of the object breaks the list or displaces a seal.
     """
-    payload, items = F.col("_payload"), F.col("_parsed.items")
+    payload, envelope, is_object, fields = _parsing_steps()
+    parsed = with_column_once(replies.withColumn("_payload", payload), "_envelope", envelope)
+    return parsed.withColumn("is_object", is_object).select(*replies.columns, "is_object", *fields)
+
+
+def validate_replies(replies: DataFrame) -> DataFrame:
+    """Add a ``verdict`` and the insight to rows that have ``reply`` and ``error`` columns.
+
+    The verdict is ``no_reply`` after a transport error, ``bad_json`` unless the payload is
+    one JSON object, ``bad_fields`` if that breaks the schema, and otherwise ``valid``. The
+    four insight columns are null unless it is ``valid``.
+    """
+    verdict, insight = _judging_steps()
+    judged = parse_replies(replies).withColumn("verdict", verdict)
+    return judged.select(*replies.columns, "verdict", *insight)
+
+
+def is_valid(verdict: str = "verdict") -> Column:
+    """The named verdict column says that the reply holds a usable insight."""
+    return F.col(verdict) == VALID
+
+
+# The retry loop applies these large expressions many times, so they are built only once.
+@cache
+def _parsing_steps() -> tuple[Column, Column, Column, list[Column]]:
+    payload, items = F.col("_payload"), F.col("_envelope.items")
     seal = F.xxhash64(payload).cast("string")
-    envelope = F.format_string('{"items":[{"seal":"%1$s"},%2$s,{"seal":"%1$s"}]}', seal, payload)
+    parts = ['{"items":[{"seal":"', seal, '"},', payload, ',{"seal":"', seal, '"}]}']
+    sealed = F.when(payload.startswith("{") & payload.endswith("}"), F.concat(*map(F.lit, parts)))
     is_object = (
-        payload.startswith("{")
-        & F.col("_parsed.corrupt").isNull()
+        F.col("_envelope.corrupt").isNull()
         & (F.size(items) == 3)
         & (F.get(items, 0)["seal"] == seal)
         & (F.get(items, 2)["seal"] == seal)
@@ -53,46 +82,30 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     )
     fields = {name: F.get(items, 1)[name] for name in INSIGHT_COLUMNS}
     fields["issue_summary"] = _if_string(fields["issue_summary"], payload)
-    parsed = with_column_once(
-        replies.withColumn("_payload", strip_fences("reply")),
-        "_parsed",
-        F.from_json(envelope, _ENVELOPE, _STRICT),
-    )
     return (
-        parsed.withColumn("is_object", is_object.eqNullSafe(True))
-        .withColumns({name: F.when(F.col("is_object"), value) for name, value in fields.items()})
-        .drop("_payload", "_parsed")
+        strip_fences("reply"),
+        F.from_json(sealed, _ENVELOPE, _STRICT),
+        is_object.eqNullSafe(True),
+        [F.when(F.col("is_object"), value).alias(name) for name, value in fields.items()],
     )
 
 
-def validate_replies(replies: DataFrame) -> DataFrame:
-    """Add a ``verdict`` and the insight to rows that have ``reply`` and ``error`` columns.
-
-    The verdict is ``no_reply`` after a transport error, ``bad_json`` unless the payload is
-    one JSON object, ``bad_fields`` if that breaks the schema, and otherwise ``valid``. The
-    four insight columns are null unless it is ``valid``.
-    """
+@cache
+def _judging_steps() -> tuple[Column, list[Column]]:
     verdict = (
         F.when(F.col("error").isNotNull() | F.col("reply").isNull(), NO_REPLY)
         .when(~F.col("is_object"), BAD_JSON)
         .when(first_insight_fault().isNotNull(), BAD_FIELDS)
         .otherwise(VALID)
     )
-    return (
-        parse_replies(replies)
-        .withColumn("verdict", verdict)
-        .withColumns({name: F.when(is_valid(), F.col(name)) for name in INSIGHT_COLUMNS})
-        .drop("is_object")
-    )
-
-
-def is_valid(verdict: str = "verdict") -> Column:
-    """The named verdict column says that the reply holds a usable insight."""
-    return F.col(verdict) == VALID
+    return verdict, [F.when(is_valid(), F.col(name)).alias(name) for name in INSIGHT_COLUMNS]
 
 
 def _if_string(summary: Column, payload: Column) -> Column:
-    """``summary`` if it was a JSON string. Only a case like 42 or "42" needs a second parse."""
-    typed = F.from_json(payload, "issue_summary variant", _STRICT)["issue_summary"]
-    is_string = ~summary.rlike(_LOOKS_UNQUOTED) | (F.schema_of_variant(typed) == "STRING")
-    return F.when(is_string, summary)
+    """``summary`` if it was a JSON string.
+
+    Only a case like 42 against "42" needs a second parse, with a mark put into every string.
+    """
+    marked = F.regexp_replace(payload, f'"({_REST_OF_STRING})', '"_$1')
+    was_quoted = F.from_json(marked, "_issue_summary string")["_issue_summary"].startswith("_")
+    return F.when(~summary.rlike(_LOOKS_UNQUOTED) | was_quoted, summary)

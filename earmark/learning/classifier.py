@@ -1,8 +1,8 @@
 """A text classifier that is cheap enough to train on the whole table.
 
-Naive Bayes over hashed words and word pairs needs no vocabulary and only one aggregate
-pass, and its size does not depend on the data. Its scores are far too sure of themselves,
-so they are softened by a temperature fitted on held-out texts (Guo et al., ICML 2017).
+Naive Bayes over hashed words needs no vocabulary and only one aggregate pass, and its size
+does not depend on the data. Its scores are far too sure of themselves, so they are
+softened by a temperature fitted on held-out texts (Guo et al., ICML 2017).
 """
 
 import json
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from earmark.functions.text import words
 from earmark.operators.rows import spread
 from earmark.sources.files import Folder
 
-FEATURES = 2**16
+FEATURES = 2**15
 _SMOOTHING = 0.3
 _CALIBRATION_SHARE = 0.1
 _TEMPERATURES = [1.25**step for step in range(16)]
@@ -27,14 +27,9 @@ _TEMPERATURES = [1.25**step for step in range(16)]
 
 def with_features(rows: DataFrame, use_source: bool = False) -> DataFrame:
     """Add ``features`` made from the whole ``text`` and, if asked, the ``source``."""
-    tokens = spread(rows).withColumn("_words", words(F.coalesce("text", F.lit(""))))
     source = [F.array(F.concat_ws("=", F.lit("source"), "source"))] if use_source else []
-    terms = (
-        NGram(inputCol="_words", outputCol="_pairs")
-        .transform(tokens)
-        .withColumn("_terms", F.concat("_words", "_pairs", *source))
-    )
-    return _hashed(terms).select(*rows.columns, "features")
+    terms = F.concat(words(F.coalesce("text", F.lit(""))), *source)
+    return _hashed(spread(rows).withColumn("_terms", terms)).drop("_terms")
 
 
 def training_set(rows: DataFrame, use_source: bool = False) -> DataFrame:

@@ -80,6 +80,9 @@ def _expected_totals(history: DataFrame, start: date, horizon: int) -> DataFrame
         days.unionByName(history.drop("source"))
         .groupBy("day")
         .agg(F.sum("rows").alias("rows"))
+        # Days before the first row are not quiet days; the table is just younger than that.
+        .withColumn("seen", F.sum("rows").over(Window.orderBy("day")))
+        .where("seen > 0")
         .withColumn("usual", F.median("rows").over(Window.partitionBy(F.dayofweek("day"))))
         .withColumn("expected", F.col("usual") * F.coalesce(level, F.lit(1.0)))
     )

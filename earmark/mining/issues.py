@@ -10,7 +10,7 @@ from earmark.functions.numbers import floor_div
 from earmark.functions.text import has_words, issue_of
 from earmark.functions.times import day_of, week_of
 from earmark.operators.periods import previous_week
-from earmark.operators.rows import top_per_group
+from earmark.operators.rows import spread, top_per_group
 from earmark.operators.set_groups import similarity_groups
 from earmark.sources.scratch import Scratch
 
@@ -18,7 +18,7 @@ from earmark.sources.scratch import Scratch
 def with_issue(feedback: DataFrame) -> DataFrame:
     """The processed rows whose summary has any words, with their ``issue``."""
     reported = feedback.where(is_processed() & has_words("issue_summary"))
-    return reported.withColumn("issue", issue_of("issue_summary"))
+    return spread(reported).withColumn("issue", issue_of("issue_summary"))
 
 
 def recurring_issues(feedback: DataFrame, quiet_days: int = 30) -> DataFrame:

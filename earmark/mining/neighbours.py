@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from earmark.functions.labels import is_failed, is_processed
 from earmark.functions.text import words
 from earmark.operators.minhash import find_similar
+from earmark.operators.rows import spread
 
 
 def similar_labelled_feedback(
@@ -17,7 +18,7 @@ def similar_labelled_feedback(
 
     Gives the match's id, similarity, category and urgency, or nulls if none is found.
     """
-    texts = feedback.select("id", "processing_failed", words("text").alias("words"))
+    texts = spread(feedback).select("id", "processing_failed", words("text").alias("words"))
     matches = find_similar(texts.where(is_failed()), texts.where(is_processed()), threshold)
     labels = feedback.select(F.col("id").alias("match_id"), "category", "urgency")
     return (

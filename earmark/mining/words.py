@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earmark.functions.labels import is_negative, is_processed
 from earmark.functions.text import words
-from earmark.operators.rows import top_per_group
+from earmark.operators.rows import spread, top_per_group
 from earmark.sources.scratch import stage
 
 # The customary BM25 parameters: term saturation and length normalisation.
@@ -22,7 +22,7 @@ def search(feedback: DataFrame, searches: Sequence[str], top: int = 20) -> DataF
     """
     searched = F.array_distinct(words(F.lit(" ".join(searches))))
     rows = stage(
-        feedback.select("id", words("text").alias("words")).select(
+        spread(feedback).select("id", words("text").alias("words")).select(
             "id",
             F.size("words").alias("length"),
             F.filter("words", lambda word: F.array_contains(searched, word)).alias("hits"),
@@ -65,7 +65,8 @@ def complaint_keywords(feedback: DataFrame, top: int = 20, min_rows: int = 5) ->
     """
     negative = is_negative().eqNullSafe(True)
     counts = (
-        feedback.where(is_processed())
+        spread(feedback)
+        .where(is_processed())
         .dropna(subset="category")
         .withColumn("word", F.explode(F.array_distinct(words("text"))))
         .groupBy("category", "word")

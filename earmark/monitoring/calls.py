@@ -11,15 +11,8 @@ from earmark.functions.times import (
     from_epoch_micros,
     hour_of,
 )
-from earmark.labelling.call_log import ATTEMPTS, answer_to, kept_calls
-from earmark.labelling.replies import (
-    NO_REPLY,
-    VALID,
-    VERDICTS,
-    is_fenced,
-    is_valid,
-    validate_replies,
-)
+from earmark.labelling.call_log import ATTEMPTS, answer_to, judge_calls, kept_calls
+from earmark.labelling.replies import NO_REPLY, VALID, VERDICTS, is_fenced, is_valid
 from earmark.operators.periods import number_runs
 from earmark.sources.scratch import stage
 
@@ -27,7 +20,7 @@ from earmark.sources.scratch import stage
 def reply_faults_by_day(calls: DataFrame) -> DataFrame:
     """Calls per model and day by verdict, and how many valid ones needed a fence removed."""
     return (
-        validate_replies(calls)
+        judge_calls(calls)
         .groupBy("model_name", day_of("called_at").alias("day"))
         .agg(
             F.count("*").alias("calls"),
@@ -42,7 +35,7 @@ def retry_funnel(calls: DataFrame) -> DataFrame:
     verdicts = [F.coalesce(answer_to(attempt, "verdict"), F.lit(NO_REPLY)) for attempt in ATTEMPTS]
     # After the second aggregate there is one row per sequence of verdicts: 64 at most.
     steps = (
-        validate_replies(calls)
+        judge_calls(calls)
         .groupBy("feedback_id")
         .agg(F.array(*verdicts).alias("verdicts"))
         .groupBy("verdicts")
@@ -68,7 +61,7 @@ def retry_funnel(calls: DataFrame) -> DataFrame:
 def token_usage(calls: DataFrame) -> DataFrame:
     """Tokens and latency per model, for calls that were ``kept``, ``surplus`` or ``unusable``."""
     judged = stage(
-        validate_replies(calls).select(*calls.drop("reply", "error", "called_at").columns, "verdict")
+        judge_calls(calls).select(*calls.drop("reply", "error", "called_at").columns, "verdict")
     )
     kept = kept_calls(judged, "call_id").select("call_id", F.lit("kept").alias("kept"))
     outcome = F.coalesce("kept", F.when(is_valid(), "surplus").otherwise("unusable"))

@@ -7,6 +7,7 @@ from earmark.functions.labels import insight_faults, is_failed, is_processed
 from earmark.functions.text import clean_text
 from earmark.functions.times import day_of, week_of
 from earmark.labelling.reviews import is_usable
+from earmark.operators.rows import row_per_match
 from earmark.schema import INSIGHT_COLUMNS
 
 
@@ -21,8 +22,7 @@ def table_audit(feedback: DataFrame) -> DataFrame:
         "no_processed_at": is_processed() & processed_at.isNull(),
         "failed_with_insight": is_failed() & has_insight,
     }
-    broken = F.array_compact(F.array(*(F.when(test, name) for name, test in rules.items())))
-    return feedback.select("id", F.explode(broken).alias("rule"))
+    return row_per_match(feedback, "rule", rules).select("id", "rule")
 
 
 def failure_rate_by_source(feedback: DataFrame) -> DataFrame:

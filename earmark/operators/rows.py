@@ -1,6 +1,6 @@
 """Choosing rows within groups, and controlling where per-row work happens."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +33,12 @@ def top_per_group(
     return rows.withColumn(name, place).where(F.col(name) <= size)
 
 
+def row_per_match(rows: DataFrame, name: str, tests: Mapping[str | int, Column]) -> DataFrame:
+    """Repeat each row once for every test that it passes, with that test's key in ``name``."""
+    keys = F.array(*(F.when(test, key) for key, test in tests.items()))
+    return rows.withColumn(name, F.explode(keys)).where(F.col(name).isNotNull())
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row.
 

@@ -73,7 +73,7 @@ def ingest_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def analytics_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the three analytical reports as JSON, and return their records as read back."""
     table = Dataset(spark, data_dir).working_table()
-    exports = publish.export_analytics(table, Scratch(spark).path, SNAPSHOT_TIME)
+    exports = publish.export_reports(table, Scratch(spark).path, SNAPSHOT_TIME, publish.ANALYTICS)
     return publish.exported_records(exports)
 
 

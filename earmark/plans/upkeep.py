@@ -22,19 +22,17 @@ _ROLLUP = (
 
 
 def relayout(table: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Rewrite the table as one commit, with a folder per month, sorted by label and time.
+    """Rewrite the table as one commit, arranged so that selective reads skip most of it.
 
-    Each file then covers a narrow range of ``created_at``, ``category`` and ``urgency``,
-    and Parquet's statistics let a plain filter on any of them skip the rest. The id is
-    part of the range key, so a dominant month or category is still written in parallel.
+    Each month gets a folder, with its urgent rows apart, sorted by label and time. A file
+    then covers a narrow range of ``created_at``, ``category`` and ``urgency``, and Parquet's
+    statistics let a plain filter on any of them skip the rest. The id is part of the range
+    key, so a dominant month or category is still written in parallel.
     """
-    order = ("created_month", "category", "urgency", "created_at", "id")
-    rows = table.read().withColumn("created_month", month_of("created_at"))
-    table.replace(
-        rows.repartitionByRange(*order).sortWithinPartitions(*order),
-        partition_by=("created_month",),
-        rows_per_file=rows_per_file,
-    )
+    folders = {"created_month": month_of("created_at"), "urgent": is_urgent().eqNullSafe(True)}
+    order = (*folders, "category", "urgency", "created_at", "id")
+    rows = table.read().withColumns(folders).repartitionByRange(*order).sortWithinPartitions(*order)
+    table.replace(rows, partition_by=tuple(folders), rows_per_file=rows_per_file)
 
 
 def control_totals(feedback: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit Earmark's jobs.
 
-The library gives the same results on any session; these settings only affect speed.
+The library gives the same results on any session; these settings only affect speed and memory.
 """
 
 from pyspark.sql import SparkSession

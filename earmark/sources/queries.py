@@ -1,7 +1,5 @@
 """The sources and sinks, run over a dataset folder."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from earmark.operators.joins import skip_stored
@@ -32,7 +30,7 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feedback into an embedded database, load it again, and read it back."""
     feedback = Dataset(spark, data_dir).feedback
-    database = embedded_database(spark, f"earmark_{uuid.uuid4().hex}")
+    database = embedded_database(spark)
     for _ in range(2):
         database.create()
         database.insert_missing(feedback)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from earmark.labelling.extraction import Labeller
 from earmark.plans.ingest import load_messages, load_scan
-from earmark.sources.csv_files import read_lines, scan_lines
+from earmark.sources.csv_files import read_text, scan_text
 from earmark.sources.scratch import Scratch
 from earmark.sources.table import Table
 from earmark.streaming.job import StreamJob
@@ -26,8 +26,8 @@ def ingest_queue(messages: DataFrame, table: Table, labeller: Labeller) -> Strea
 def ingest_folder(path: str, table: Table, labeller: Labeller) -> StreamJob:
     """Load each CSV file that lands in the folder ``path``. Files must appear complete."""
 
-    def load(lines: DataFrame) -> None:
+    def load(text: DataFrame) -> None:
         with Scratch(table.spark) as scratch:
-            load_scan(scan_lines(lines, scratch), table, labeller)
+            load_scan(scan_text(text, scratch), table, labeller)
 
-    return StreamJob("folder", read_lines(table.spark.readStream, path), "append", load, table)
+    return StreamJob("folder", read_text(table.spark.readStream, path), "append", load, table)

@@ -1,13 +1,16 @@
 """A stream, the table that it keeps current, and the checkpoint that ties them together."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from earmark.sources.table import Table
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -26,15 +29,34 @@ class StreamJob:
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run until stopped, looking for new input every ``interval``."""
-        return self._writer().trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def catch_up(self) -> None:
         """Process all input that has arrived so far, then stop."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
 
-    def _writer(self) -> DataStreamWriter:
-        return (
+    def _start(self, **trigger) -> StreamingQuery:
+        writer = (
             self.stream.writeStream.outputMode(self.mode)
             .option("checkpointLocation", f"{self.table.location}/checkpoints/{self.name}")
             .foreachBatch(lambda batch, _batch_id: self.apply(batch))
+            .trigger(**trigger)
         )
+        with _few_listing_tasks(self.stream.sparkSession):
+            return writer.start()
+
+
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keep a file stream from starting one task per new file just to look up its size.
+
+    A query copies the settings as it starts, so the caller's session is left as it was.
+    """
+    if spark.conf.get(_LISTING_TASKS, None):
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)

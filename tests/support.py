@@ -3,7 +3,9 @@
 import json
 import math
 import re
+from contextlib import contextmanager
 from datetime import datetime
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from earmark import schema
+from earmark.labelling.backends import ReplayBackend
+from earmark.labelling.extraction import Labeller
 
 TABLES = {
     "feedback": schema.FEEDBACK,
@@ -92,6 +96,42 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\W_]+", (text or "").lower())
 
 
+def jaccard(a: set, b: set) -> Fraction:
+    return Fraction(len(a & b), len(a | b) or 1)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class RecordingBackend:
+    """Answers from made-up ``calls``, notes which ids it is asked about, and can crash."""
+
+    now = at("2024-02-01")
+
+    def __init__(self, spark: SparkSession, calls: list[dict], crash_after: int | None = None):
+        self._replay = ReplayBackend(frame(spark, calls, schema.CALLS))
+        self._crash_after = crash_after
+        self.asked = []
+
+    def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
+        if len(self.asked) == self._crash_after:
+            raise ConnectionError("made-up crash")
+        self.asked.append(sorted(id for (id,) in tuples(requests, "id")))
+        return self._replay.answer(requests, attempt)
+
+    def labeller(self, max_attempts: int = 1) -> Labeller:
+        return Labeller(self, max_attempts, backoff_seconds=0, run_time=self.now)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
