@@ -60,7 +60,8 @@ def _retry(table: Table, args: argparse.Namespace) -> None:
 def _review(table: Table, args: argparse.Namespace) -> None:
     """Merge manual reviews, in Parquet, into the table."""
     reviews = table.spark.read.schema(schema.REVIEWS).parquet(args.path)
-    print(f"decided by a review: {corrections.merge_reviews(reviews, table).count()}")
+    decided = corrections.merge_reviews(reviews, table).dropna(subset="review_id")
+    print(f"decided by a review: {decided.count()}")
 
 
 def _compact(table: Table, _args: argparse.Namespace) -> None:

@@ -1,5 +1,7 @@
 """Exact integer arithmetic for figures that doubles would get wrong at a tie."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,16 @@ def rounded_fraction(numerator: Column, denominator: Column, places: int) -> Col
     return units / scale
 
 
+def reaches(part: Column, whole: Column, share: Fraction) -> Column:
+    """Whether ``part`` is at least ``share`` of ``whole``."""
+    return part * share.denominator >= whole * share.numerator
+
+
+def is_similar(shared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
+    """Whether two sets with ``shared`` common members reach a Jaccard similarity."""
+    return reaches(shared, size + other_size, threshold / (1 + threshold))
+
+
 def total(number: Column | str) -> Column:
     """An aggregate sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(number), F.lit(0))

@@ -24,8 +24,8 @@ def strip(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The lower-cased runs of letters and numbers, in order and with repeats."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    """The lower-cased runs of letters and numbers, in order and with repeats; never null."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 
 
 def has_words(text: Column | str) -> Column:

@@ -13,7 +13,7 @@ ATTEMPTS = range(1, MAX_ATTEMPTS + 1)
 
 def judge_calls(calls: DataFrame) -> DataFrame:
     """The log with a verdict, and the insight if there is one, for every call."""
-    return validate_replies(spread(calls))
+    return validate_replies(spread(calls, "call_id"))
 
 
 def answer_to(attempt: int, value: Column | str) -> Column:

@@ -55,7 +55,7 @@ def strip_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each logged reply is one strict JSON object, and its summary before any check."""
-    parsed = replies.parse_replies(spread(Dataset(spark, data_dir).calls))
+    parsed = replies.parse_replies(spread(Dataset(spark, data_dir).calls, "call_id"))
     return parsed.select("call_id", "is_object", "issue_summary")
 
 

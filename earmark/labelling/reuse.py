@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from earmark.functions.labels import is_processed
 from earmark.functions.text import fingerprint
+from earmark.operators.joins import lookup
 from earmark.operators.rows import first_per_key
 from earmark.schema import INSIGHT_COLUMNS
 from earmark.sources.scratch import stage
@@ -27,4 +28,4 @@ def known_labels(new: DataFrame, feedback: DataFrame) -> DataFrame:
     donors = first_per_key(labelled, "fingerprint", "donor_id").join(
         wanted.select("fingerprint").distinct(), "fingerprint", "left_semi"
     )
-    return wanted.join(stage(donors), "fingerprint", "left").drop("fingerprint")
+    return lookup(wanted, stage(donors), "fingerprint", "id", "left").drop("fingerprint")

@@ -28,7 +28,7 @@ _TEMPERATURES = [1.25**step for step in range(16)]
 def with_features(rows: DataFrame, use_source: bool = False) -> DataFrame:
     """Add ``features`` made from the whole ``text`` and, if asked, the ``source``."""
     source = [F.array(F.concat_ws("=", F.lit("source"), "source"))] if use_source else []
-    terms = F.concat(words(F.coalesce("text", F.lit(""))), *source)
+    terms = F.concat(words("text"), *source)
     return _hashed(spread(rows).withColumn("_terms", terms)).drop("_terms")
 
 

@@ -16,7 +16,7 @@ def train_classifiers(
 ) -> dict[str, TextClassifier]:
     """One classifier per field, from the processed rows. The texts are tokenised only once."""
     inputs = ("text", "source") if use_source else ("text",)
-    labelled = feedback.where(is_processed()).select(*inputs, *fields)
+    labelled = feedback.where(is_processed()).select("id", *inputs, *fields)
     with Scratch(feedback.sparkSession) as scratch:
         examples = scratch.stage(training_set(labelled, use_source))
         return {field: TextClassifier.train(examples, field, LABELS[field]) for field in fields}

@@ -9,6 +9,7 @@ from earmark.functions.labels import is_processed, is_urgent
 from earmark.functions.numbers import floor_div
 from earmark.functions.text import has_words, issue_of
 from earmark.functions.times import day_of, week_of
+from earmark.operators.joins import lookup
 from earmark.operators.periods import previous_week
 from earmark.operators.rows import spread, top_per_group
 from earmark.operators.set_groups import similarity_groups
@@ -92,4 +93,4 @@ def issue_groups(feedback: DataFrame, threshold: Fraction = Fraction(4, 5)) -> D
         F.count("*").alias("group_size"),
         F.sum("reports").alias("group_reports"),
     )
-    return members.join(scratch.stage(groups), "group").drop("group", "reports")
+    return lookup(members, scratch.stage(groups), "group", by="issue").drop("group", "reports")

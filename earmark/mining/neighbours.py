@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from earmark.functions.labels import is_failed, is_processed
 from earmark.functions.text import words
+from earmark.operators.joins import lookup
 from earmark.operators.minhash import find_similar
 from earmark.operators.rows import spread
+from earmark.sources.scratch import stage
 
 
 def similar_labelled_feedback(
@@ -21,9 +23,10 @@ def similar_labelled_feedback(
     texts = spread(feedback).select("id", "processing_failed", words("text").alias("words"))
     matches = find_similar(texts.where(is_failed()), texts.where(is_processed()), threshold)
     labels = feedback.select(F.col("id").alias("match_id"), "category", "urgency")
+    labelled = lookup(stage(matches), labels, "match_id", by="id")
     return (
         feedback.where(is_failed())
         .select("id")
-        .join(matches.join(labels, "match_id"), "id", "left")
+        .join(labelled, "id", "left")
         .select("id", "match_id", "similarity", "category", "urgency")
     )

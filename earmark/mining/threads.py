@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earmark.operators.components import connected_components
+from earmark.operators.joins import lookup
 from earmark.operators.numbering import number_rows
 from earmark.sources.scratch import stage
 
@@ -16,7 +17,7 @@ def citations(feedback: DataFrame) -> DataFrame:
         .select(F.col("id").alias("a"), F.explode(numbers).alias("b"))
         .withColumn("b", F.col("b").try_cast("bigint"))
     )
-    return cited.join(feedback.select(F.col("id").alias("b")), "b").select("a", "b")
+    return lookup(stage(cited), feedback.select(F.col("id").alias("b")), "b", by="a")
 
 
 def followup_threads(feedback: DataFrame) -> DataFrame:
@@ -25,6 +26,7 @@ def followup_threads(feedback: DataFrame) -> DataFrame:
     threads = members.groupBy("component").agg(
         F.min("id").alias("thread_id"), F.count("*").alias("thread_size")
     )
-    rows = members.join(stage(threads), "component").join(feedback.select("id", "created_at"), "id")
-    numbered = number_rows(rows.drop("component"), order=["created_at", "id"], group=["thread_id"])
+    threaded = lookup(members, stage(threads), "component", by="id").drop("component")
+    rows = threaded.join(feedback.select("id", "created_at"), "id")
+    numbered = number_rows(rows, order=["created_at", "id"], group=["thread_id"])
     return numbered.select("id", "thread_id", "thread_size", "position")

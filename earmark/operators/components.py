@@ -8,7 +8,6 @@ Brand and Todor, "In-database connected component analysis", 2020). The number o
 never grows, and the edges of a hub are spread over as many slices as they need.
 """
 
-import itertools
 import math
 from collections.abc import Iterator
 
@@ -17,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earmark.operators.joins import lookup
 from earmark.sources.scratch import Scratch
 
 EDGES_PER_TASK = 1_000_000
@@ -30,22 +30,21 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     scratch = Scratch(edges.sparkSession)
     edges = scratch.stage(edges.select("a", "b").where("a != b"))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     levels = []
-    for level in itertools.count():
-        slices = math.ceil(edges.count() / edges_per_task)
-        pieces = _contract_slices(edges, level, max(slices, 1))
-        if slices <= 1:
-            labels = scratch.stage(pieces).withColumnRenamed("root", "component")
-            break
+    # The first pass is always parallel; a contracted graph that fits one slice is finished there.
+    while (slices := math.ceil(edges.count() / edges_per_task)) > 1 or not levels:
+        pieces = _contract_slices(edges, len(levels), max(slices, cores))
         # A node has at most one root per slice.
         roots = scratch.stage(pieces.groupBy("node").agg(F.collect_set("root").alias("roots")))
         levels.append(roots.select("node", F.array_min("roots").alias("parent")))
         links = roots.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
         edges = scratch.stage(links.where("a != b").distinct())
+    labels = _contract_slices(edges, len(levels), 1)
     for parents in reversed(levels):
-        known = labels.withColumnRenamed("node", "parent")
-        label = F.coalesce("component", "parent").alias("component")
-        labels = scratch.stage(parents.join(known, "parent", "left").select("node", label))
+        known = scratch.stage(labels).toDF("parent", "label")
+        label = F.coalesce("label", "parent").alias("component")
+        labels = lookup(parents, known, "parent", "node", "left").select("node", label)
     return labels
 
 

@@ -1,14 +1,35 @@
-"""Joins by key between a batch and a table that may be many times its size."""
+"""Joins that hold up when one key is very common, or one side is far larger than the other."""
+
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALT_BUCKETS = 1024
+from earmark.operators.rows import estimated_bytes
+
+# So many of the commonest keys are salted; Spark's adaptive execution splits milder skew.
+_HOT_KEYS = 100
+_SALTS_PER_PARTITION = 4
 
 
-def salt(*columns: Column | str) -> Column:
-    """A bucket number that spreads the rows of a hot key, the same on every retry."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALT_BUCKETS))
+def lookup(rows: DataFrame, table: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be very common, to a ``table`` with few rows per key.
+
+    A join within the session's broadcast limit needs no help. Otherwise a sketch finds the
+    hot keys. Their rows are dealt out over salts by the column ``by``, and the table's rows
+    for those keys are copied to each salt. The copies add up to a few per shuffle partition.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    broadcastable = [table, rows] if how == "inner" else [table]
+    is_small = min(map(estimated_bytes, broadcastable)) <= limit
+    hot = {} if is_small else _salts_of_hot_keys(rows, F.xxhash64(key))
+    if not hot:
+        return rows.join(table, key, how)
+    by_key = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
+    salts = F.coalesce(by_key[F.xxhash64(key)], F.lit(1))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(by), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def with_keys(rows: DataFrame, others: DataFrame, key: tuple[str, ...]) -> DataFrame:
@@ -21,19 +42,34 @@ def without_keys(rows: DataFrame, others: DataFrame, key: tuple[str, ...]) -> Da
     return _filter_by_key(rows, others, key, "left_anti")
 
 
-def stored_ids(batch: DataFrame, table: DataFrame) -> DataFrame:
-    """The ids of ``batch`` that ``table`` holds.
+def stored_rows(batch: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose id occurs in ``batch``.
 
-    Spark cannot broadcast the left side of an anti-join, so subtracting a table from a
-    batch would shuffle all of the table's ids. Asked this way, a small batch is broadcast
+    Spark cannot broadcast the left side of an anti-join or outer join, so joining a batch
+    straight to a table would shuffle the table. After this step a small batch is broadcast
     and the table is only scanned; a large batch falls back to a sort-merge join.
     """
-    return table.select("id").join(batch.select("id").distinct(), "id", "left_semi")
+    return table.join(batch.select("id").distinct(), "id", "left_semi")
+
+
+def skip_stored(batch: DataFrame, table: DataFrame, by: str | None = None) -> DataFrame:
+    """The rows of ``batch`` whose id ``table`` lacks.
+
+    If ids repeat in the batch, ``by`` names a column that tells their rows apart.
+    """
+    known = stored_rows(batch, table.select("id"))
+    if by:
+        return lookup(batch, known, "id", by, "left_anti")
+    return batch.join(known, "id", "left_anti")
 
 
-def skip_stored(batch: DataFrame, table: DataFrame) -> DataFrame:
-    """The rows of ``batch`` whose id ``table`` lacks."""
-    return batch.join(stored_ids(batch, table), "id", "left_anti")
+def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """For the hash of each hot key, a number of salts in proportion to its share of the rows."""
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sketch = F.call_function("approx_top_k", key_hash, F.lit(_HOT_KEYS))
+    commonest, size = rows.agg(sketch, F.count("*")).first()
+    wanted = {hashed: count * salts // size for hashed, count in commonest}
+    return {hashed: number for hashed, number in wanted.items() if number > 1}
 
 
 def _filter_by_key(rows: DataFrame, others: DataFrame, key: tuple[str, ...], how: str) -> DataFrame:

@@ -8,8 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earmark.operators.rows import last_per_key
-from earmark.sources.scratch import Scratch
+from earmark.functions.numbers import is_similar, reaches
+from earmark.operators.joins import lookup
+from earmark.operators.rows import first_per_key, last_per_key
+from earmark.sources.scratch import Scratch, stage
 
 
 def find_similar(
@@ -25,36 +27,18 @@ def find_similar(
     near-copies at linear cost. Only probes left without a match try all other members.
     """
     scratch = Scratch(probes.sparkSession)
-    probes = scratch.stage(_hashed(probes).where("size > 0"))
+    probes = scratch.stage(_hashed(probes)).where("size > 0")
     corpus = scratch.stage(_as_seen_by(probes, _hashed(corpus), threshold, scratch))
-    bucket = F.explode(_buckets(*band_shape(corpus.count(), threshold, recall))).alias("bucket")
-    wanted = scratch.stage(probes.select("id", "size", bucket))
-    members = scratch.stage(
-        corpus.select("match_id", "match_size", bucket).join(wanted, "bucket", "left_semi")
-    )
-    spokesmen = members.groupBy("bucket").agg(
-        F.min("match_id").alias("match_id"), F.min_by("match_size", "match_id").alias("match_size")
-    )
+    shape = band_shape(corpus.count(), threshold, recall)
+    wanted = scratch.stage(probes.select("id", "size", _buckets("words", *shape)))
+    offered = corpus.select("match_id", "match_size", _buckets("match_words", *shape))
+    in_demand = wanted.select("bucket").distinct()
+    members = scratch.stage(lookup(offered, in_demand, "bucket", "match_id", "left_semi"))
 
-    def best_matches(seekers: DataFrame, offers: DataFrame) -> DataFrame:
-        sizes = ("size", "match_size")
-        shared = F.size(F.array_intersect("words", "match_words"))
-        pairs = (
-            seekers.join(offers, "bucket")
-            .where(_reaches(F.least(*sizes), F.greatest(*sizes), threshold))
-            .select("id", "match_id")
-            .distinct()
-            .join(probes, "id")
-            .join(corpus.withColumnRenamed("words", "match_words"), "match_id")
-        )
-        either = F.col("size") + F.col("match_size") - shared
-        matches = pairs.where(_reaches(shared, either, threshold)).select(
-            "id", "match_id", (shared / either).alias("similarity")
-        )
-        return last_per_key(matches, "id", F.struct("similarity", "match_id"))
-
-    settled = scratch.stage(best_matches(wanted, scratch.stage(spokesmen)))
-    return settled.unionByName(best_matches(wanted.join(settled, "id", "left_anti"), members))
+    first_pairs = lookup(wanted, first_per_key(members, "bucket", "match_id"), "bucket", by="id")
+    settled = scratch.stage(_best_matches(first_pairs, probes, corpus, threshold))
+    other_pairs = lookup(wanted.join(settled, "id", "left_anti"), members, "bucket", by="id")
+    return settled.unionByName(_best_matches(other_pairs, probes, corpus, threshold))
 
 
 def band_shape(corpus_size: int, threshold: Fraction, recall: float) -> tuple[int, int]:
@@ -62,12 +46,12 @@ def band_shape(corpus_size: int, threshold: Fraction, recall: float) -> tuple[in
 
     Bands widen with the corpus to keep chance collisions rare, and multiply to keep the recall.
     """
-    width = max(5, math.ceil(math.log10(corpus_size + 1)))
+    width = max(5, 1 + math.ceil(math.log10(corpus_size + 1)))
     return math.ceil(math.log(1 - recall) / math.log(1 - threshold**width)), width
 
 
 def _hashed(sets: DataFrame) -> DataFrame:
-    hashes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
+    hashes = F.sort_array(F.array_distinct(F.transform("words", lambda word: F.xxhash64(word))))
     return sets.select("id", hashes.alias("words")).withColumn("size", F.size("words"))
 
 
@@ -80,33 +64,45 @@ def _as_seen_by(
     in nothing but an order number or the like become a single entry.
     """
     vocabulary = scratch.stage(probes.select(F.explode("words").alias("word")).distinct())
+    words = corpus.select("id", "size", F.explode_outer("words").alias("word"))
     return (
-        corpus.select("id", F.col("size").alias("match_size"), F.explode_outer("words").alias("word"))
-        .join(vocabulary, "word", "left_semi")
-        .groupBy("id", "match_size")
-        .agg(F.sort_array(F.collect_list("word")).alias("words"))
-        .where(_reaches(F.size("words"), F.col("match_size"), threshold))
-        .groupBy("words", "match_size")
+        lookup(words, vocabulary, "word", "id", "left_semi")
+        .groupBy("id", "size")
+        .agg(F.sort_array(F.collect_list("word")).alias("match_words"))
+        .where(reaches(F.size("match_words"), F.col("size"), threshold))
+        .groupBy("match_words", F.col("size").alias("match_size"))
         .agg(F.min("id").alias("match_id"))
     )
 
 
-def _buckets(bands: int, width: int) -> Column:
-    """One bucket number per band for the non-empty hashed set in ``words``."""
+def _buckets(sets: str, bands: int, width: int) -> Column:
+    """A row with a ``bucket`` number per band, for each non-empty hashed set in ``sets``."""
     multipliers = np.random.default_rng(0).integers(2**63, size=(bands, width), dtype=np.int64) | 1
 
     @F.arrow_udf("array<bigint>")
-    def buckets(sets: pa.Array) -> pa.Array:
-        words = sets.flatten().to_numpy()
-        starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
-        keys = np.zeros((bands, len(sets)), np.int64)
+    def band_keys(batch: pa.Array) -> pa.Array:
+        words = batch.flatten().to_numpy()
+        starts = batch.offsets.to_numpy()[:-1] - batch.offsets[0].as_py()
+        keys = np.zeros((bands, len(batch)), np.int64)
         for key, band in zip(keys, multipliers):
             for multiplier in band:
                 key += np.minimum.reduceat(words * multiplier, starts)
-        return pa.ListArray.from_arrays(np.arange(len(sets) + 1) * bands, keys.T.ravel())
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * bands, keys.T.ravel())
 
-    return buckets("words")
+    return F.explode(band_keys(sets)).alias("bucket")
 
 
-def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
-    return part * threshold.denominator >= whole * threshold.numerator
+def _best_matches(
+    pairs: DataFrame, probes: DataFrame, corpus: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Verify candidate pairs, and keep each probe's most similar one that is good enough."""
+    sizes = (F.col("size"), F.col("match_size"))
+    plausible = pairs.where(reaches(F.least(*sizes), F.greatest(*sizes), threshold))
+    pairs = plausible.select("id", "match_id").distinct()
+    shared = F.size(F.array_intersect("words", "match_words"))
+    matches = (
+        lookup(pairs.join(probes, "id"), corpus, "match_id", by="id")
+        .where(is_similar(shared, *sizes, threshold))
+        .select("id", "match_id", (shared / (sum(sizes) - shared)).alias("similarity"))
+    )
+    return last_per_key(matches, "id", F.struct("similarity", "match_id"))

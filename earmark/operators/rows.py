@@ -48,8 +48,8 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores, ahead of costly per-row work such as parsing.
+def spread(rows: DataFrame, key: str = "id") -> DataFrame:
+    """Deal a small input out to all cores by its unique ``key``, ahead of costly parsing.
 
     A Parquet row group cannot be split, so a few files would keep only a few cores busy.
     An input with at least one full split per core is returned as it is, without a shuffle.
@@ -57,8 +57,12 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if estimated_bytes < cores * _SPLIT_BYTES else rows
+    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * _SPLIT_BYTES else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of ``rows``, from file sizes; it starts no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _pick(rows: DataFrame, key: str, choose, order: Column | str) -> DataFrame:

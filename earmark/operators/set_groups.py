@@ -10,8 +10,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earmark.functions.numbers import floor_div
+from earmark.functions.numbers import floor_div, is_similar
 from earmark.operators.components import connected_components
+from earmark.operators.joins import lookup
 from earmark.sources.scratch import Scratch
 
 # A set is short if it cannot have more than this many words that a similar set lacks.
@@ -59,8 +60,8 @@ def _subset_links(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> Dat
         .where("sets > 1")
     )
     return (
-        subsets.join(hubs, "subset")
-        .where(_is_similar(F.col("shared"), F.col("size"), F.col("hub_size"), threshold))
+        lookup(subsets, hubs, "subset", by="node")
+        .where(is_similar(F.col("shared"), F.col("size"), F.col("hub_size"), threshold))
         .select(F.col("node").alias("a"), F.col("hub").alias("b"))
     )
 
@@ -76,7 +77,7 @@ def _add_long_links(
     """
     prefixes = scratch.stage(_rarest_words(sets, threshold, scratch))
     leaders = scratch.stage(prefixes.groupBy("word").agg(F.min_by("node", "size").alias("b")))
-    to_leader = prefixes.join(leaders, "word").select(F.col("node").alias("a"), "b")
+    to_leader = lookup(prefixes, leaders, "word", by="node").select(F.col("node").alias("a"), "b")
     links = scratch.stage(links.unionByName(_verified(to_leader, sets, threshold)))
 
     placed = scratch.stage(
@@ -99,7 +100,7 @@ def _add_long_links(
         meetings.join(larger, ["word", "a_component"])
         .join(smaller, ["word", "b_component"])
         .where("a_size >= b_size")
-        .where(_is_similar(F.col("b_size"), F.col("a_size"), F.col("b_size"), threshold))
+        .where(is_similar(F.col("b_size"), F.col("a_size"), F.col("b_size"), threshold))
     )
     return links.unionByName(_verified(candidates, sets, threshold))
 
@@ -109,7 +110,7 @@ def _rarest_words(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> Dat
     words = sets.select("node", F.size("words").alias("size"), F.explode("words").alias("word"))
     rarity = F.row_number().over(Window.partitionBy("node").orderBy("count", "word"))
     return (
-        words.join(scratch.stage(words.groupBy("word").count()), "word")
+        lookup(words, scratch.stage(words.groupBy("word").count()), "word", by="node")
         .withColumn("rarity", rarity)
         .where(F.col("rarity") <= _spare_words(F.col("size"), threshold) + 1)
         .where("count > 1")
@@ -119,10 +120,10 @@ def _rarest_words(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> Dat
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     pairs = pairs.select("a", "b").where("a != b").distinct()
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select("node", "words").toDF(side, f"{side}_words"), side)
+    sets = sets.select("node", "words")
+    pairs = lookup(pairs, sets.toDF("b", "b_words"), "b", by="a").join(sets.toDF("a", "a_words"), "a")
     shared = F.size(F.array_intersect("a_words", "b_words"))
-    similar = _is_similar(shared, F.size("a_words"), F.size("b_words"), threshold)
+    similar = is_similar(shared, F.size("a_words"), F.size("b_words"), threshold)
     return pairs.where(similar).select("a", "b")
 
 
@@ -131,10 +132,6 @@ def _as_side(placed: DataFrame, side: str) -> DataFrame:
     return columns.toDF("word", side, f"{side}_size", f"{side}_component")
 
 
-def _is_similar(shared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
-    return shared * threshold.denominator >= (size + other_size - shared) * threshold.numerator
-
-
 def _spare_words(size: Column, share: Fraction) -> Column:
     """How many words a set can lose while keeping at least ``share`` of them."""
     return floor_div(size * (share.denominator - share.numerator), F.lit(share.denominator))

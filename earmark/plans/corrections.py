@@ -11,10 +11,11 @@ from earmark.functions.labels import first_insight_fault, is_failed, is_processe
 from earmark.functions.text import clean_text
 from earmark.labelling.extraction import Labeller
 from earmark.labelling.reviews import deciding_reviews, is_usable
+from earmark.operators.joins import lookup, stored_rows
 from earmark.operators.rows import last_per_key
 from earmark.schema import INPUT_COLUMNS, INSIGHT_COLUMNS
 from earmark.sources.messages import as_input, distinct_messages
-from earmark.sources.scratch import Scratch, stage
+from earmark.sources.scratch import Scratch
 from earmark.sources.table import Table
 
 
@@ -32,27 +33,28 @@ def retry_failed(table: Table, labeller: Labeller) -> int:
 def merge_reviews(reviews: DataFrame, table: Table) -> DataFrame:
     """Give each reviewed row the insight of its deciding review, and clear its failure flag.
 
-    Unusable reviews and those of unknown ids go to :func:`rejected_reviews`. Returns
-    ``(id, review_id)`` for every row that a review decides.
+    Unusable reviews and those of unknown ids go to :func:`rejected_reviews`. Returns the
+    table afterwards, with the deciding ``review_id`` that is stored beside each merged row.
     """
-    outcome = F.struct(*INSIGHT_COLUMNS, "processed_at", "processing_failed")
-    stored = table.read().select(*INPUT_COLUMNS, outcome.alias("before"))
-    decided = stage(
-        deciding_reviews(reviews)
-        .withColumnRenamed("reviewed_at", "processed_at")
-        .withColumn("processing_failed", F.lit(0))
-        .join(stored, "id")
-    )
-    known = decided.select(F.col("id").alias("feedback_id"))
-    orphans = reviews.where(is_usable()).join(known, "feedback_id", "left_anti")
-    reason = F.coalesce(first_insight_fault(), F.lit("unknown_id"))
-    rejected_reviews(table).append_missing(
-        reviews.where(~is_usable()).unionByName(orphans).withColumn("reject_reason", reason)
-    )
-    changed = decided.where(~outcome.eqNullSafe(F.col("before")))
-    if not changed.isEmpty():
-        table.upsert(changed)
-    return decided.select("id", "review_id")
+    table = table.widened("review_id bigint")
+    outcome = F.struct(*INSIGHT_COLUMNS, "processed_at", "processing_failed", "review_id")
+    with Scratch(table.spark) as scratch:
+        deciding = scratch.stage(deciding_reviews(reviews))
+        decided = scratch.stage(
+            deciding.withColumnRenamed("reviewed_at", "processed_at")
+            .withColumn("processing_failed", F.lit(0))
+            .join(table.read().select(*INPUT_COLUMNS, outcome.alias("before")), "id")
+        )
+        known = decided.select(F.col("id").alias("feedback_id"))
+        orphans = lookup(reviews.where(is_usable()), known, "feedback_id", "review_id", "left_anti")
+        reason = F.coalesce(first_insight_fault(), F.lit("unknown_id"))
+        rejected_reviews(table).append_missing(
+            reviews.where(~is_usable()).unionByName(orphans).withColumn("reject_reason", reason)
+        )
+        changed = decided.where(~outcome.eqNullSafe(F.col("before")))
+        if not changed.isEmpty():
+            table.upsert(changed)
+    return table.read()
 
 
 def rejected_reviews(table: Table) -> Table:
@@ -64,24 +66,22 @@ def rejected_reviews(table: Table) -> Table:
 def upsert_edited(messages: DataFrame, table: Table, labeller: Labeller) -> DataFrame:
     """Insert new ids, and replace and relabel stored rows whose text has been edited.
 
-    Each id's latest complete message counts, and white space alone is no edit. Returns
-    ``(id, action)``, ``inserted`` or ``updated``, for the rows that were written.
+    Each id's latest complete message counts, and white space alone is no edit. Returns the
+    table afterwards, with the ``action``, ``inserted`` or ``updated``, that is stored beside
+    each row written by this job; all other rows are ``kept``.
     """
+    table = table.widened("action string")
     complete = messages.dropna(subset=["id", "text", "created_at"])
     latest = as_input(last_per_key(complete, "id", "message_id"))
-    stored = table.read().join(latest.select("id"), "id", "left_semi")
-    action = F.when(F.col("stored_text").isNull(), "inserted").when(
-        F.col("text") != F.col("stored_text"), "updated"
-    )
-    edits = stage(
-        latest.join(stored.select("id", clean_text("text").alias("stored_text")), "id", "left")
-        .select(*INPUT_COLUMNS, action.alias("action"))
-        .dropna(subset="action")
-    )
-    if not edits.isEmpty():
-        with Scratch(table.spark) as scratch:
-            table.upsert(labeller.label(edits.drop("action"), scratch))
-    return edits.select("id", "action")
+    stored = stored_rows(latest, table.read()).select("id", clean_text("text").alias("old_text"))
+    old_text = F.col("old_text")
+    action = F.when(old_text.isNull(), "inserted").when(F.col("text") != old_text, "updated")
+    with Scratch(table.spark) as scratch:
+        compared = latest.join(stored, "id", "left").select(*INPUT_COLUMNS, action.alias("action"))
+        edits = scratch.stage(compared.dropna(subset="action"))
+        if not edits.isEmpty():
+            table.upsert(labeller.label(edits, scratch))
+    return table.read().fillna("kept", subset="action")
 
 
 def ignored_edits(messages: DataFrame, feedback: DataFrame) -> DataFrame:
@@ -97,5 +97,5 @@ def ignored_edits(messages: DataFrame, feedback: DataFrame) -> DataFrame:
         "time_changed": F.col("created_at") != F.col("stored.created_at"),
     }
     flags = [test.eqNullSafe(True).alias(name) for name, test in changes.items()]
-    compared = messages.join(stored, "id").select("message_id", "id", *flags)
+    compared = lookup(messages, stored, "id", by="message_id").select("message_id", "id", *flags)
     return distinct_messages(compared.where(F.greatest(*changes)))

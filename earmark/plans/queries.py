@@ -97,9 +97,7 @@ def retry_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_manual_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole table after merging the manual reviews, with the review that decided each row."""
     data = Dataset(spark, data_dir)
-    table = data.working_table()
-    decided = corrections.merge_reviews(data.reviews, table)
-    return table.read().join(decided, "id", "left")
+    return corrections.merge_reviews(data.reviews, data.working_table())
 
 
 def ignored_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +109,7 @@ def ignored_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_edited_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole table after upserting the queue, with what happened to each row."""
     data = Dataset(spark, data_dir)
-    table = data.working_table()
-    actions = corrections.upsert_edited(data.messages, table, replay_labeller(data))
-    return table.read().join(actions, "id", "left").fillna("kept", subset="action")
+    return corrections.upsert_edited(data.messages, data.working_table(), replay_labeller(data))
 
 
 def table_relayout(spark: SparkSession, data_dir: str) -> DataFrame:

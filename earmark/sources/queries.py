@@ -41,7 +41,8 @@ def skip_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queued messages whose feedback id is not stored yet."""
     data = Dataset(spark, data_dir)
     identified = data.messages.select("message_id", "id").dropna()
-    return distinct_messages(skip_stored(identified, data.feedback)).select("message_id", "id")
+    unstored = skip_stored(identified, data.feedback, by="message_id")
+    return distinct_messages(unstored).select("message_id", "id")
 
 
 def first_per_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, location: str, columns: str, key: tuple[str, ...] = ()):
         self.spark = spark
+        self.columns = columns
         self.schema = StructType.fromDDL(columns)
         self.key = key
         self._folder = Folder(spark, location)
@@ -138,6 +139,10 @@ class Table:
         live = self._live()
         return [self._folder.child(old.name) for old in self._commits() if old not in live]
 
+    def widened(self, columns: str) -> "Table":
+        """The same table with extra ``columns``, which are null for rows written without them."""
+        return Table(self.spark, self.location, f"{self.columns}, {columns}", self.key)
+
     def companion(self, name: str, columns: str, key: tuple[str, ...] = ()) -> "Table":
         """A side table stored inside this one's location, such as a quarantine or a log."""
         return Table(self.spark, self._folder.child(name), columns, key)

@@ -33,7 +33,7 @@ def unanswered_messages(
 
     def apply(batch: DataFrame) -> None:
         with Scratch(table.spark) as scratch:
-            fresh = timeline.append(skip_stored(scratch.stage(batch), stored))
+            fresh = timeline.append(skip_stored(scratch.stage(batch), stored, by="instant"))
         # The range lets Parquet skip the older files of the timeline.
         first, last = fresh.agg(F.min("slot"), F.max("slot")).first()
         nearby = timeline.read().where(F.col("slot").between(first, last))

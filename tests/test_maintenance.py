@@ -36,9 +36,10 @@ def test_only_failed_rows_are_retried(spark, table):
 def test_reviews_are_merged_and_quarantined_once(spark, table):
     rows = [review(1, 2), review(2, 2, urgency="low"), review(3, 2, category="?"), review(4, 99)]
     reviews = frame(spark, rows, schema.REVIEWS)
-    assert tuples(corrections.merge_reviews(reviews, table)) == [(2, 2)]
+    merged = corrections.merge_reviews(reviews, table)
+    assert dict(tuples(merged, "id", "review_id")) == {1: None, 2: 2, 3: None, 4: None}
     before = writes(table)
-    assert tuples(corrections.merge_reviews(reviews, table)) == [(2, 2)]
+    assert set(tuples(corrections.merge_reviews(reviews, table))) == set(tuples(merged))
     assert writes(table) == before
     quarantined = tuples(corrections.rejected_reviews(table).read(), "review_id", "reject_reason")
     assert sorted(quarantined) == [(3, "bad_category"), (4, "unknown_id")]
@@ -47,10 +48,12 @@ def test_reviews_are_merged_and_quarantined_once(spark, table):
 def test_only_new_and_edited_rows_are_relabelled(spark, table):
     rows = [message(1, 1, text=" text\t1"), message(2, 2, text="edited"), message(3, 5)]
     messages, model = frame(spark, rows, schema.MESSAGES), RecordingBackend(spark, [])
-    actions = corrections.upsert_edited(messages, table, model.labeller())
-    assert sorted(tuples(actions)) == [(2, "updated"), (5, "inserted")]
+    edited = corrections.upsert_edited(messages, table, model.labeller())
+    actions = [row.action for row in edited.orderBy("id").collect()]
+    assert actions == ["kept", "updated", "kept", "kept", "inserted"]
     before = writes(table)
-    assert corrections.upsert_edited(messages, table, model.labeller()).isEmpty()
+    again = corrections.upsert_edited(messages, table, model.labeller())
+    assert set(tuples(again)) == set(tuples(edited))
     assert model.asked == [[2, 5]] and writes(table) == before
 
 

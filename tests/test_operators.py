@@ -1,7 +1,7 @@
 """The general operators against brute force, on inputs shaped to be hard for them."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earmark.operators.components import connected_components
+from earmark.operators.joins import lookup
 from earmark.operators.minhash import band_shape, find_similar
 from earmark.operators.numbering import number_rows
 from earmark.operators.set_groups import similarity_groups
@@ -33,6 +34,17 @@ def labelled_groups(labels) -> set[frozenset]:
     return set(map(frozenset, groups.values()))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_equals_a_plain_join_and_spreads_hot_keys(spark, how):
+    keys = [7, 8, None] * 600 + list(range(100, 400))
+    rows = frame(spark, [*zip(keys, range(len(keys)))], "key bigint, id bigint")
+    table = frame(spark, [(key, -key) for key in range(1, 400, 2)], "key bigint, value bigint")
+    with session_settings(spark, UNCOALESCED | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = tuples(lookup(rows, table, "key", "id", how).select(F.spark_partition_id(), "*"))
+    assert Counter(row[1:] for row in joined) == Counter(tuples(rows.join(table, "key", how)))
+    assert max(Counter(row[0] for row in joined).values()) < 450
+
+
 @pytest.mark.parametrize("group", [[], ["source"]])
 def test_numbering_continues_across_slices(spark, group):
     dice = random.Random(0)

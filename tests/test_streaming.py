@@ -31,12 +31,7 @@ class Feed(Table):
 
 @pytest.fixture
 def feed(spark, tmp_path_factory):
-    def new_feed(columns: str) -> Feed:
-        table = Feed(spark, str(tmp_path_factory.mktemp("feed")), columns)
-        table.columns = columns
-        return table
-
-    return new_feed
+    return lambda columns: Feed(spark, str(tmp_path_factory.mktemp("feed")), columns)
 
 
 def current(job, *columns: str) -> list[tuple]:
