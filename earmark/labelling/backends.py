@@ -91,12 +91,13 @@ class HttpChat:
     open_url: Callable = urllib.request.urlopen
 
     def __call__(self) -> ChatClient:
-        headers = {"Content-Type": "application/json"}
-        if self.key_variable:
-            headers["Authorization"] = f"Bearer {os.environ[self.key_variable]}"
+        key = os.environ[self.key_variable] if self.key_variable else None
 
         def post(body: dict) -> dict:
-            request = urllib.request.Request(self.url, json.dumps(body).encode(), headers)
+            request = urllib.request.Request(self.url, json.dumps(body).encode())
+            request.add_header("Content-Type", "application/json")
+            if key:
+                request.add_unredirected_header("Authorization", f"Bearer {key}")
             with self.open_url(request, timeout=self.timeout_seconds) as response:
                 return json.load(response)
 
@@ -118,6 +119,6 @@ class ReplayBackend:
         logged = self.calls.where(F.col("attempt") == attempt).select(
             F.col("feedback_id").alias("id"), "call_id", "reply", "error"
         )
-        answers = first_per_key(logged, "id", "call_id").drop("call_id")
-        # The answers come out of their aggregate partitioned and sorted by id.
-        return requests.drop("prompt").join(answers.hint("merge"), "id", "left")
+        # For a small batch Spark moves this filter ahead of the aggregate and its shuffle.
+        answers = first_per_key(logged, "id", "call_id").join(requests, "id", "left_semi")
+        return requests.drop("prompt").join(answers.drop("call_id").hint("merge"), "id", "left")

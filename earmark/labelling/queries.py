@@ -41,7 +41,9 @@ def model_inference(spark: SparkSession, data_dir: str, backend: Backend) -> Dat
     return extraction.ask_once(requests, backend).select("message_id", "reply", "failed", "error")
 
 
-def live_model_labels(spark: SparkSession, data_dir: str, labeller: extraction.Labeller) -> DataFrame:
+def live_model_labels(
+    spark: SparkSession, data_dir: str, labeller: extraction.Labeller
+) -> DataFrame:
     """The insight that ``labeller`` finds for each piece of queued feedback not yet stored."""
     data = Dataset(spark, data_dir)
     return labeller.extract(new_feedback(data.messages, data.feedback), Scratch(spark))

@@ -1,6 +1,7 @@
 """The learned models, trained and applied on a dataset folder."""
 
 import logging
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from earmark.schema import LABELS
 from earmark.sources.dataset import Dataset
 from earmark.sources.exports import export_json
 from earmark.sources.messages import new_feedback
-from earmark.sources.scratch import Scratch
+from earmark.sources.scratch import shared_root, stage
 
 log = logging.getLogger(__name__)
 
@@ -26,17 +27,16 @@ FORECAST_START = date(2024, 1, 4)
 def learn_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn the three labels from earlier feedback and predict them for the later rows.
 
-    The classifiers and their held-out ``accuracy`` are saved in ``output``, by default
-    a scratch folder.
+    The classifiers and their held-out ``accuracy`` are saved in ``output``, by default a new
+    folder below the shared root.
     """
-    scratch = Scratch(spark)
-    output = output or scratch.child("models")
+    output = output or _new_model_folder(spark)
     feedback = Dataset(spark, data_dir).feedback
     is_earlier = F.col("created_at") < timestamp(TEST_PERIOD_START)
     classifiers = labels.train_classifiers(feedback.where(is_earlier))
     labels.save_classifiers(spark, classifiers, output)
     later = feedback.where(is_processed() & ~is_earlier).select("id", "text", *LABELS)
-    predictions = scratch.stage(labels.predict_labels(later, classifiers).drop("text"))
+    predictions = stage(labels.predict_labels(later, classifiers).drop("text"))
     report = export_json({"accuracy": labels.accuracy(predictions)}, output)["accuracy"]
     log.info("held-out accuracy of the classifiers in %s: %s", output, report.take(len(LABELS)))
     return predictions.select("id", "predicted.*")
@@ -47,11 +47,11 @@ def learn_urgent_priority(
 ) -> DataFrame:
     """Score new queued feedback by its chance of high urgency, beside what the model later said.
 
-    The classifier is saved in ``output``, by default a scratch folder.
+    The classifier is saved in ``output``, by default a new folder below the shared root.
     """
     data = Dataset(spark, data_dir)
     classifiers = labels.train_classifiers(data.feedback, ["urgency"], use_source=True)
-    labels.save_classifiers(spark, classifiers, output or Scratch(spark).child("models"))
+    labels.save_classifiers(spark, classifiers, output or _new_model_folder(spark))
     new = new_feedback(data.messages, data.feedback)
     truth = logged_insights(data.calls).select("id", is_urgent().alias("was_high"))
     return labels.urgent_priority(new, classifiers["urgency"]).join(truth, "id", "left")
@@ -73,3 +73,9 @@ def forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def feedback_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of the feedback text, with key words, size and negative share."""
     return topics.feedback_topics(Dataset(spark, data_dir).feedback)
+
+
+def _new_model_folder(spark: SparkSession) -> str:
+    folder = f"{shared_root(spark)}/earmark-models/{uuid.uuid4().hex}"
+    log.info("saving models in %s", folder)
+    return folder

@@ -54,9 +54,10 @@ def frequent_issues(feedback: DataFrame, support: float = 0.002, error: float =
     entries = math.ceil(3.5 / error)
     listed = math.ceil(1 / (support - error))
     top = F.call_function("approx_top_k", "issue", F.lit(listed), F.lit(max(entries, listed)))
+    enough = F.col("total_reports") * F.lit(support).cast("decimal(12,11)")
     return (
         with_issue(feedback)
         .agg(top.alias("top"), F.count("*").alias("total_reports"))
         .select(F.inline("top").alias("issue", "estimated_reports"), "total_reports")
-        .where(F.col("estimated_reports") >= F.col("total_reports") * F.lit(support).cast("decimal(12,11)"))
+        .where(F.col("estimated_reports") >= enough)
     )

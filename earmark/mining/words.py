@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earmark.functions.labels import is_negative, is_processed
 from earmark.functions.text import words
-from earmark.operators.rows import spread, top_per_group
+from earmark.operators.rows import row_per_match, spread, top_per_group
 from earmark.sources.scratch import stage
 
 # The customary BM25 parameters: term saturation and length normalisation.
@@ -21,8 +21,9 @@ def search(feedback: DataFrame, searches: Sequence[str], top: int = 20) -> DataF
     and its occurrences of the searched words, and statistics and scores come from that.
     """
     searched = F.array_distinct(words(F.lit(" ".join(searches))))
+    texts = spread(feedback).select("id", words("text").alias("words"))
     rows = stage(
-        spread(feedback).select("id", words("text").alias("words")).select(
+        texts.select(
             "id",
             F.size("words").alias("length"),
             F.filter("words", lambda word: F.array_contains(searched, word)).alias("hits"),
@@ -33,16 +34,15 @@ def search(feedback: DataFrame, searches: Sequence[str], top: int = 20) -> DataF
     )
     corpus = rows.agg(F.struct(F.count("*").alias("rows"), F.avg("length").alias("length")))
     holders = F.col("count")
-    used_by = [F.when(F.array_contains(words(F.lit(text)), F.col("word")), text) for text in dict.fromkeys(searches)]
+    uses_word = {text: F.array_contains(words(F.lit(text)), F.col("word")) for text in searches}
     terms = (
-        postings.groupBy("word")
-        .count()
+        row_per_match(postings.groupBy("word").count(), "search", uses_word)
         .withColumn("corpus", corpus.scalar())
         .select(
+            "search",
             "word",
             F.log1p((F.col("corpus.rows") - holders + 0.5) / (holders + 0.5)).alias("weight"),
             F.col("corpus.length").alias("mean_length"),
-            F.explode(F.array_compact(F.array(*used_by))).alias("search"),
         )
     )
     times = F.col("times")

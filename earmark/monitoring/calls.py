@@ -108,16 +108,13 @@ def peak_calls_in_flight(calls: DataFrame) -> DataFrame:
     in parallel, and then offset by the balance of the minutes before; no task ever sorts
     all calls of a model.
     """
-    start = F.col("start")
-    edges = F.array(
-        F.struct(start.alias("instant"), F.lit(1).alias("step")),
-        F.struct((start + F.col("latency_ms").cast("long") * 1000).alias("instant"), F.lit(-1).alias("step")),
-    )
+    end = F.col("start") + F.col("latency_ms").cast("long") * 1000
+    edges = F.create_map(F.lit(1), "start", F.lit(-1), end)
     within_minute = Window.partitionBy("model_name", "minute").orderBy("instant")
     minutes = (
         calls.where(F.col("latency_ms") > 0)
         .withColumn("start", epoch_micros(F.col("called_at")))
-        .select("model_name", F.inline(edges))
+        .select("model_name", F.explode(edges).alias("step", "instant"))
         .groupBy("model_name", "instant")
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("calls"))
         .withColumn("minute", floor_div(F.col("instant"), F.lit(MICROS_PER_MINUTE)))

@@ -1,6 +1,6 @@
 """Connected components by repeated contraction.
 
-Each pass cuts the edges into slices of bounded size, contracts every slice on its own,
+Each pass cuts the edges into slices of bounded size, shrinks every slice on its own,
 and links the pieces that share a node. Those links are the next, smaller graph. Nodes are
 ranked afresh by a hash in each pass and only local minima survive it, so the number of
 passes grows with the logarithm of the graph, not with the length of its chains (Bögeholz,

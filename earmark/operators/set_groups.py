@@ -41,7 +41,8 @@ def _subset_links(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> Dat
     Two similar sets both shrink to their intersection. Among the sets that shrink to one
     subset, whichever is similar to another is also similar to the smallest, the hub.
     """
-    subsets = level = sets.select("node", F.size("words").alias("size"), "words", F.lit("").alias("last"))
+    level = sets.select("node", F.size("words").alias("size"), "words", F.lit("").alias("last"))
+    subsets = level
     for dropped in range(1, _MAX_DROPPED + 1):
         level = (
             level.where(_spare_words(F.col("size"), threshold) >= dropped)
@@ -56,7 +57,11 @@ def _subset_links(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> Dat
     )
     hubs = scratch.stage(
         subsets.groupBy("subset")
-        .agg(F.min_by("node", "size").alias("hub"), F.min("size").alias("hub_size"), F.count("*").alias("sets"))
+        .agg(
+            F.min_by("node", "size").alias("hub"),
+            F.min("size").alias("hub_size"),
+            F.count("*").alias("sets"),
+        )
         .where("sets > 1")
     )
     return (
@@ -121,7 +126,8 @@ def _rarest_words(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> Dat
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     pairs = pairs.select("a", "b").where("a != b").distinct()
     sets = sets.select("node", "words")
-    pairs = lookup(pairs, sets.toDF("b", "b_words"), "b", by="a").join(sets.toDF("a", "a_words"), "a")
+    pairs = lookup(pairs, sets.toDF("b", "b_words"), "b", by="a")
+    pairs = pairs.join(sets.toDF("a", "a_words"), "a")
     shared = F.size(F.array_intersect("a_words", "b_words"))
     similar = is_similar(shared, F.size("a_words"), F.size("b_words"), threshold)
     return pairs.where(similar).select("a", "b")

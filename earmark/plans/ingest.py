@@ -105,11 +105,13 @@ def load_scan(
             rejected_records(table).append_missing(rejects)
         new = outcomes.where(outcome == ADD).select(*schema.INPUT_COLUMNS)
         new = new.withColumn("text", clean_text("text"))
-        wanted = options.parts or math.ceil(counts[ADD] / ROWS_PER_COMMIT)
-        parts = _split(new, min(wanted, counts[ADD]), scratch)
+        parts = _id_ranges(new, counts[ADD], scratch, options.parts)
         added = [_store(part, table, labeller) for part in parts[: options.stop_after]]
+    table.create()
     skipped = sum(counts[reason] for reason in SKIPPED)
-    return _report(table, LoadResult(*_account(table, added), skipped, rejected, counts[BAD_FILE]))
+    result = LoadResult(*_account(table, added), skipped, rejected, counts[BAD_FILE])
+    log.info("loaded files into %s: %s", table.location, result)
+    return result
 
 
 def load_messages(
@@ -127,13 +129,14 @@ def load_messages(
         rejected = counts.total() - counts[None]
         if rejected:
             rejected_messages(table).append_missing(judged.dropna(subset="reject_reason"))
-        added = [table.appended(tag)] if tag else []
         new = scratch.stage(new_feedback(judged, table.read()))
-        if not new.isEmpty():
-            added.append(_store(new, table, labeller, tag))
-    rows, processed, failed = _account(table, added)
-    skipped = counts[None] - processed - failed
-    return _report(table, LoadResult(rows, processed, failed, skipped, rejected))
+        parts = _id_ranges(new, new.count(), scratch)
+        added = [_store(part, table, labeller, tag) for part in parts]
+    table.create()
+    rows, processed, failed = _account(table, [table.appended(tag)] if tag else added)
+    result = LoadResult(rows, processed, failed, counts[None] - processed - failed, rejected)
+    log.info("loaded messages into %s: %s", table.location, result)
+    return result
 
 
 def rejected_records(table: Table) -> Table:
@@ -148,12 +151,18 @@ def rejected_messages(table: Table) -> Table:
     return table.companion("rejected_messages", columns, ("message_id",))
 
 
-def _split(rows: DataFrame, parts: int, scratch: Scratch) -> list[DataFrame]:
+def _id_ranges(
+    rows: DataFrame, size: int, scratch: Scratch, parts: int | None = None
+) -> list[DataFrame]:
+    """All ``size`` rows, cut by id into parts of about equal size."""
+    parts = min(parts or math.ceil(size / ROWS_PER_COMMIT), size)
     if parts <= 1:
         return [rows] * parts
-    assigned = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
-    staged = scratch.stage(assigned.hint("rebalance", "part"), partition_by=("part",))
-    return [staged.where(F.col("part") == part).drop("part") for part in range(parts)]
+    ordered = scratch.stage(rows.orderBy("id"))
+    shares = [part / parts for part in range(1, parts)]
+    (cuts,) = ordered.agg(F.percentile_approx("id", shares)).first()
+    ranges = zip([-(2**63), *(cut + 1 for cut in cuts)], [*cuts, 2**63 - 1])
+    return [ordered.where(F.col("id").between(low, high)) for low, high in ranges if low <= high]
 
 
 def _store(new: DataFrame, table: Table, labeller: Labeller, tag: str | None = None) -> DataFrame:
@@ -163,19 +172,11 @@ def _store(new: DataFrame, table: Table, labeller: Labeller, tag: str | None = N
 
 def _account(table: Table, parts: list[DataFrame]) -> tuple[DataFrame, int, int]:
     """All added rows, and how many of them are processed and failed."""
-    if not parts:
-        table.create()
-        return table.read().limit(0), 0, 0
-    added = reduce(DataFrame.unionByName, parts)
+    added = reduce(DataFrame.unionByName, parts) if parts else table.read().limit(0)
     flags = _tally(added, "processing_failed")
     return added, flags[0], flags[1]
 
 
-def _report(table: Table, result: LoadResult) -> LoadResult:
-    log.info("%s: %s", table.location, result)
-    return result
-
-
 def _tally(rows: DataFrame, column: str) -> Counter:
     """Row counts by a column that has only a handful of possible values."""
     return Counter(dict(rows.groupBy(column).count().collect()))

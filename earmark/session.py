@@ -3,6 +3,9 @@
 The library gives the same results on any session; these settings only affect speed and memory.
 """
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -22,3 +25,16 @@ SETTINGS = {
 def build_session(name: str = "earmark", settings: dict[str, str] | None = None) -> SparkSession:
     """Create or fetch the session; ``settings`` add to and override ``SETTINGS``."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

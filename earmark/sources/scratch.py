@@ -36,14 +36,14 @@ class Scratch(Folder):
         self._system.mkdirs(self._resolve())
         self._system.deleteOnExit(self._resolve())
 
-    def stage(self, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, store them as Parquet and read them back.
 
         Besides cutting the lineage, this tells the planner the true size of the rows, so
-        a later join broadcasts them only if they are small and can otherwise split hot keys.
+        a later join broadcasts them only if they really are small.
         """
         path = self.child(f"stage-{uuid.uuid4().hex}")
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:

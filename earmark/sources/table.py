@@ -50,7 +50,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been created; it may still be empty."""
-        return bool(self._commits())
+        return bool(self._live())
 
     def create(self) -> None:
         """Create the empty table if it is absent, and leave an existing one alone."""
@@ -82,8 +82,8 @@ class Table:
         """The adopted and appended rows as a stream. Later changes to them are not included."""
         reader = self.spark.readStream.schema(self.schema)
         rows = reader.parquet(self._folder.child(f"*.{_APPEND}.*"))
-        for commit in self._commits():
-            if commit.kind == _ADOPT:
+        for commit in self._begun():
+            if commit.kind == _ADOPT and self._is_committed(commit):
                 # A file source accepts a single file only if its path is a pattern.
                 parent, _, name = self._data_path(commit).rpartition("/")
                 rows = rows.unionByName(reader.parquet(f"{parent}/{{{name}}}"))
@@ -131,13 +131,13 @@ class Table:
 
     def appended(self, tag: str | None = None) -> DataFrame:
         """The rows of all appends, or of those with this ``tag``, as they were written."""
-        appends = [commit for commit in self._commits() if commit.kind == _APPEND]
+        appends = [commit for commit in self._begun() if commit.kind == _APPEND]
         return self._scan([commit for commit in appends if tag in (None, commit.tag)], self.schema)
 
     def superseded(self) -> list[str]:
         """Subfolders that the current rows no longer need, for a retention job to expire."""
-        live = self._live()
-        return [self._folder.child(old.name) for old in self._commits() if old not in live]
+        first = min((commit.number for commit in self._live()), default=0)
+        return [self._folder.child(old.name) for old in self._begun() if old.number < first]
 
     def widened(self, columns: str) -> "Table":
         """The same table with extra ``columns``, which are null for rows written without them."""
@@ -150,17 +150,17 @@ class Table:
     def _begun(self) -> list[Commit]:
         return [Commit.named(path.split("/")[-1]) for path in self._folder.glob("[0-9]*.*.*")]
 
-    def _commits(self) -> list[Commit]:
-        return [
-            commit
-            for commit in self._begun()
-            if commit.kind == _APPEND or self._folder.exists(f"{commit.name}/{_MARKER}")
-        ]
+    def _is_committed(self, commit: Commit) -> bool:
+        return commit.kind == _APPEND or self._folder.exists(f"{commit.name}/{_MARKER}")
 
     def _live(self) -> list[Commit]:
-        commits = self._commits()
-        starts = [i for i, commit in enumerate(commits) if commit.kind in (_ADOPT, _REPLACE)]
-        return commits[max(starts, default=0) :]
+        """The commits that make up the current rows: the last full copy and all since."""
+        live = []
+        for commit in filter(self._is_committed, reversed(self._begun())):
+            live.insert(0, commit)
+            if commit.kind in (_ADOPT, _REPLACE):
+                break
+        return live
 
     def _next(self, kind: str, tag: str | None = None) -> Commit:
         # Unfinished writes keep their number, so their files are never mixed with new ones.

@@ -26,8 +26,12 @@ def ingest_queue(messages: DataFrame, table: Table, labeller: Labeller) -> Strea
 def ingest_folder(path: str, table: Table, labeller: Labeller) -> StreamJob:
     """Load each CSV file that lands in the folder ``path``. Files must appear complete."""
 
-    def load(text: DataFrame) -> None:
+    def load(batch: DataFrame) -> None:
         with Scratch(table.spark) as scratch:
-            load_scan(scan_text(text, scratch), table, labeller)
+            load_scan(scan_text(batch, scratch), table, labeller)
 
-    return StreamJob("folder", read_text(table.spark.readStream, path), "append", load, table)
+    # Spark would otherwise start one task per new file just to look up its size.
+    cores = table.spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    text = read_text(table.spark.readStream, path)
+    return StreamJob("folder", text, "append", load, table, settings)

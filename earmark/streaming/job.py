@@ -1,16 +1,14 @@
 """A stream, the table that it keeps current, and the checkpoint that ties them together."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from earmark.session import session_settings
 from earmark.sources.table import Table
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -19,6 +17,7 @@ class StreamJob:
     The checkpoint lives inside the table's location, under ``name``, so a new job for the
     same table resumes where the last one stopped. Spark may hand over the last batch again
     after a crash; every ``apply`` in this package gives the same table when that happens.
+    ``settings`` are Spark settings for this job alone.
     """
 
     name: str
@@ -26,6 +25,7 @@ class StreamJob:
     mode: str
     apply: Callable[[DataFrame], object]
     table: Table
+    settings: Mapping[str, str | int] = field(default_factory=dict)
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run until stopped, looking for new input every ``interval``."""
@@ -42,21 +42,6 @@ class StreamJob:
             .foreachBatch(lambda batch, _batch_id: self.apply(batch))
             .trigger(**trigger)
         )
-        with _few_listing_tasks(self.stream.sparkSession):
+        # A query copies the settings as it starts, so the caller's session is left as it was.
+        with session_settings(self.stream.sparkSession, self.settings):
             return writer.start()
-
-
-@contextmanager
-def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """Keep a file stream from starting one task per new file just to look up its size.
-
-    A query copies the settings as it starts, so the caller's session is left as it was.
-    """
-    if spark.conf.get(_LISTING_TASKS, None):
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS)

@@ -15,6 +15,9 @@ from earmark.reports.summary import category_tallies, summarize
 from earmark.sources.table import Table
 from earmark.streaming.job import StreamJob
 
+# Tasks count their own rows before the shuffle, so a few state stores serve any volume.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": 4}
+
 
 def live_summary(feedback: DataFrame, location: str) -> StreamJob:
     """Publish the overall summary at ``location`` after every batch."""
@@ -35,4 +38,8 @@ def _republish(
     counts: DataFrame, finish: Callable[[DataFrame], DataFrame], location: str
 ) -> StreamJob:
     table = Table(counts.sparkSession, location, finish(counts).schema.toDDL())
-    return StreamJob("report", counts, "complete", lambda all_: table.replace(finish(all_)), table)
+
+    def publish(all_counts: DataFrame) -> None:
+        table.replace(finish(all_counts))
+
+    return StreamJob("report", counts, "complete", publish, table, _SMALL_STATE)

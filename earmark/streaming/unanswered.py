@@ -60,7 +60,8 @@ def _timeline(messages: DataFrame, calls: DataFrame, patience: int) -> DataFrame
         .withColumn("at", epoch_micros(F.col("received_at")))
         .select("id", "message_id", F.inline(F.array(event(slot, at, 0))))
     )
-    edges = [event(slot - 1, at - patience, 1), event(slot, at - patience, 1), event(slot, at + 1, -1)]
+    opens = at - patience
+    edges = [event(slot - 1, opens, 1), event(slot, opens, 1), event(slot, at + 1, -1)]
     spans = (
         validate_replies(calls)
         .withColumns({"id": F.col("feedback_id"), "at": epoch_micros(F.col("called_at"))})

@@ -9,11 +9,11 @@ import random
 from datetime import datetime, timedelta
 
 from earmark.schema import CATEGORIES, SENTIMENTS, URGENCIES
-from tests.support import at, reply
+from tests.support import at, reply, review
 
 SOURCES = ["web"] * 5 + ["Web", " web", "", "mail", "chat", "почта"]
 WORDS = "route planner freezes charged cancelled battery app slow Über naïve 42 again".split()
-ODD_TEXTS = ["", " ", "ok", "ok", "OK", "👍", " a \tb\n", 'say "hi", \\', "x​y", "%s {0}"]
+ODD_TEXTS = ["", " ", "ok", "ok", "OK", "👍", " a\u00a0\tb\n", 'say "hi", \\', "x\u200by", "%s {0}"]
 # Year ends, week starts, a daylight-saving gap, and the moments that queries take as limits.
 ANCHORS = [
     "2023-03-12 02:30",
@@ -71,7 +71,8 @@ def _id(dice: random.Random) -> int:
 def _text(dice: random.Random) -> str:
     if dice.random() < 0.35:
         return dice.choice(ODD_TEXTS)
-    cited = dice.choice(["", "", "#4", f"#00{dice.randrange(900)}", f"#{dice.randrange(900)}x #{10**20}"])
+    padded, run_on = f"#00{dice.randrange(900)}", f"#{dice.randrange(900)}x #{10**20}"
+    cited = dice.choice(["", "", "#4", padded, run_on])
     return f"{' '.join(dice.choices(WORDS, k=dice.randint(1, 8)))} {cited}".strip()
 
 
@@ -102,12 +103,12 @@ def _feedback(dice: random.Random, id: int) -> dict:
 
 
 def _files(dice: random.Random) -> list[tuple]:
-    contents = ["", "\r\n\n", "id,source,text,created_at", "id,source,created_at\n1,web,2024-01-01\n"]
+    contents = ["", "\r\n\n", "id,source,text,created_at", "id,source,created_at\n1,web,20240101\n"]
     for _ in range(8):
         columns = dice.sample(["id", "source", "text", "created_at", "stars"], 5)
         ending = dice.choice(["\n", "\r\n"])
         content = io.StringIO(newline="")
-        content.write(dice.choice(["", "﻿", ending]))
+        content.write(dice.choice(["", "\ufeff", ending]))
         writer = csv.writer(content, lineterminator=ending, quoting=dice.choice([0, 1]))
         writer.writerow(columns)
         for _ in range(25):
@@ -137,7 +138,7 @@ def _messages(dice: random.Random) -> list[tuple]:
 
 def _call(dice: random.Random, call_id: int) -> dict:
     answer = reply(**_insight(dice))
-    wrapped = [f"```json\n{answer}\n```", f" {answer}```", f"{answer} ok", answer[:-2], "", None]
+    wrapped = [f"```json\n{answer}\n```", f"\u00a0{answer}```", f"{answer} ok", answer[:-2]]
     called_at = _queue_moment(dice)
     return {
         "call_id": call_id,
@@ -145,7 +146,7 @@ def _call(dice: random.Random, call_id: int) -> dict:
         "attempt": dice.choice([0, 1, 1, 2, 3, 4]),
         "called_at": called_at,
         "model_name": dice.choice(["large", "small"]),
-        "reply": dice.choice([answer] * 4 + wrapped),
+        "reply": dice.choice([answer] * 4 + wrapped + ["", None]),
         "error": "timeout" if dice.random() < (0.7 if called_at.hour in (0, 23) else 0.1) else None,
         "latency_ms": dice.choice([None, 0, -5, 1, 600_000, 2**31 - 1]),
         "prompt_tokens": dice.choice([None, 100, 2**31 - 1]),
@@ -154,5 +155,4 @@ def _call(dice: random.Random, call_id: int) -> dict:
 
 
 def _review(dice: random.Random, review_id: int) -> dict:
-    row = {"review_id": review_id, "feedback_id": _id(dice), "reviewed_at": at(dice.choice(ANCHORS))}
-    return row | _insight(dice)
+    return review(review_id, _id(dice), reviewed_at=at(dice.choice(ANCHORS)), **_insight(dice))

@@ -3,7 +3,6 @@
 import json
 import math
 import re
-from contextlib import contextmanager
 from datetime import datetime
 from fractions import Fraction
 from pathlib import Path
@@ -47,7 +46,8 @@ def reply(**changes) -> str:
 def record(id: int, **changes) -> dict:
     """A sound, processed feedback row, but for ``changes``."""
     row = {"id": id, "source": "web", "text": f"text {id}", "created_at": at("2024-01-10")}
-    return row | INSIGHT | {"processed_at": at("2024-01-10 01:00"), "processing_failed": 0} | changes
+    row |= {"processed_at": at("2024-01-10 01:00"), "processing_failed": 0}
+    return row | INSIGHT | changes
 
 
 def message(message_id: int, id: int | None, **changes) -> dict:
@@ -56,8 +56,8 @@ def message(message_id: int, id: int | None, **changes) -> dict:
 
 
 def call(call_id: int, feedback_id: int, attempt: int = 1, **changes) -> dict:
-    row = {"call_id": call_id, "feedback_id": feedback_id, "attempt": attempt}
-    return row | {"called_at": at("2024-01-10 12:00"), "model_name": "m", "reply": reply()} | changes
+    row = {"call_id": call_id, "feedback_id": feedback_id, "attempt": attempt, "model_name": "m"}
+    return row | {"called_at": at("2024-01-10 12:00"), "reply": reply()} | changes
 
 
 def review(review_id: int, feedback_id: int, **changes) -> dict:
@@ -67,7 +67,8 @@ def review(review_id: int, feedback_id: int, **changes) -> dict:
 
 def arrow_table(rows: list, columns: str) -> pa.Table:
     """Dicts or tuples as a table with the given DDL columns."""
-    fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, columns.split(",")))
+    declared = map(str.split, columns.split(","))
+    fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in declared)
     named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
     return pa.Table.from_pylist(named, fields)
 
@@ -100,18 +101,6 @@ def jaccard(a: set, b: set) -> Fraction:
     return Fraction(len(a & b), len(a | b) or 1)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 class RecordingBackend:
     """Answers from made-up ``calls``, notes which ids it is asked about, and can crash."""
 

@@ -45,8 +45,8 @@ def test_sketches_combine_over_any_range_of_days(spark, sample_dir):
     daily = sketches.daily_issue_sketches(Dataset(spark, sample_dir).feedback)
     days = issues_by_day(sample_dir)
     in_2023 = {issue for day in days if day.year == 2023 for issue in days[day]}
-    (estimate,) = sketches.distinct_issues_between(daily, date(2023, 1, 1), date(2023, 12, 31)).first()
-    assert estimate == pytest.approx(len(in_2023), rel=0.05)
+    estimate = sketches.distinct_issues_between(daily, date(2023, 1, 1), date(2023, 12, 31))
+    assert estimate.first().issues == pytest.approx(len(in_2023), rel=0.05)
 
 
 def check_frequent(result, counts: Counter):
@@ -75,7 +75,8 @@ def test_spot_checks_cover_every_stratum_evenly(spark, folder):
         strata[row["category"], row["urgency"]].append(row["id"])
     sample = tuples(monitoring.spot_check_sample(spark, folder))
     assert len(set(sample)) == len(sample)
-    assert Counter(row[1:3] for row in sample) == {s: min(len(ids), 25) for s, ids in strata.items()}
+    quotas = {stratum: min(len(ids), 25) for stratum, ids in strata.items()}
+    assert Counter(row[1:3] for row in sample) == quotas
     for id, category, urgency, text, size in sample:
         ids = strata[category, urgency]
         assert id in ids and size == len(ids) and text == rows[id]["text"]
@@ -96,7 +97,7 @@ def is_similar(a: set, b: set) -> bool:
 
 
 def test_look_alikes(spark, folder):
-    labelled = {row["id"]: row | {"words": set(words_of(row["text"]))} for row in flagged(folder, 0)}
+    labelled = {r["id"]: r | {"words": set(words_of(r["text"]))} for r in flagged(folder, 0)}
     failed = {row["id"]: set(words_of(row["text"])) for row in flagged(folder, 1)}
     result = tuples(mining.similar_labelled_feedback(spark, folder))
     assert sorted(row[0] for row in result) == sorted(failed)

@@ -1,7 +1,7 @@
 """Column expressions against Python's own answers."""
 
 import sys
-from datetime import UTC, datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
@@ -29,7 +29,7 @@ def test_white_space_is_exactly_what_python_splits_on(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text(" \t\n\x1c\x85\xa0​　aÉ👍", max_size=8), min_size=30))
+@given(st.lists(st.text(" \t\n\x1c\x85\xa0\u200b\u3000aÉ👍", max_size=8), min_size=30))
 def test_cleaning_matches_python_and_is_idempotent(spark, texts):
     expected = [" ".join(text.split()) for text in texts]
     assert evaluate(spark, clean_text, texts) == expected
@@ -89,14 +89,14 @@ def test_buckets_and_ages_ignore_the_session_time_zone(spark):
 
 
 def test_moments_with_a_zone_are_converted_and_the_default_is_now():
-    assert times.utc(datetime(2024, 1, 1, 2, tzinfo=timezone(timedelta(hours=2)))) == at("2024-01-01")
+    assert times.utc(at("2024-01-01 02:00+02:00")) == at("2024-01-01")
     assert abs(times.utc() - datetime.now(UTC).replace(tzinfo=None)) < timedelta(minutes=1)
 
 
 def test_fractions_are_exact(spark):
     pairs = [(k, n) for n in (1, 3, 8, 40, 200) for k in range(-n, n + 1)]
     k, n = F.col("k"), F.col("n")
-    rows = frame(spark, pairs, "k bigint, n bigint").select(rounded_fraction(k, n, 2), floor_div(k, n))
-    assert tuples(rows) == [
+    rows = frame(spark, pairs, "k bigint, n bigint")
+    assert tuples(rows.select(rounded_fraction(k, n, 2), floor_div(k, n))) == [
         (float((Decimal(k) / n).quantize(Decimal("0.01"), ROUND_HALF_UP)), k // n) for k, n in pairs
     ]

@@ -77,7 +77,7 @@ def test_a_strict_load_fails_before_any_call_or_write(uploads, absent, model, tm
     assert absent.read().count() == 2
 
 
-def test_a_crashed_load_resumes_without_asking_about_stored_rows(spark, absent, tmp_path, monkeypatch):
+def test_a_crashed_load_resumes_where_it_stopped(spark, absent, tmp_path, monkeypatch):
     rows = "".join(f"{id},web,text,2024-01-01\n" for id in [*range(40), "x"])
     (tmp_path / "big.csv").write_text(f"id,source,text,created_at\n{rows}")
     monkeypatch.setattr(ingest, "ROWS_PER_COMMIT", 25)

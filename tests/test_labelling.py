@@ -75,11 +75,12 @@ def test_the_http_client_posts_json_with_the_key_from_the_environment(monkeypatc
     monkeypatch.setenv("MODEL_KEY", "made-up-key")
 
     def echo(request, timeout):
-        seen = [request.get_method(), request.full_url, request.get_header("Authorization"), timeout]
-        return io.BytesIO(json.dumps([*seen, json.loads(request.data)]).encode())
+        seen = [request.get_method(), request.full_url, request.get_header("Authorization")]
+        return io.BytesIO(json.dumps([*seen, timeout, json.loads(request.data)]).encode())
 
-    client = HttpChat("https://model.invalid/chat", "MODEL_KEY", 5, open_url=echo)()
-    assert client({"a": 1}) == ["POST", "https://model.invalid/chat", "Bearer made-up-key", 5, {"a": 1}]
+    url = "https://model.invalid/chat"
+    client = HttpChat(url, "MODEL_KEY", 5, open_url=echo)()
+    assert client({"a": 1}) == ["POST", url, "Bearer made-up-key", 5, {"a": 1}]
 
 
 def test_new_feedback_is_labelled_through_a_chat_model(spark, tmp_path):

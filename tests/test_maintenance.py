@@ -66,7 +66,8 @@ def test_after_relayout_file_statistics_rule_out_most_rows(spark, sample_dir, tm
     groups = [pq.read_metadata(file).row_group(0) for file in tmp_path.rglob("*.parquet")]
 
     def share_to_read(column, value) -> float:
-        ranges = [group.column(schema.FEEDBACK_COLUMNS.index(column)).statistics for group in groups]
+        index = schema.FEEDBACK_COLUMNS.index(column)
+        ranges = [group.column(index).statistics for group in groups]
         needed = sum(r.num_values for r in ranges if r.has_min_max and r.min <= value <= r.max)
         return needed / sum(group.num_rows for group in groups)
 
@@ -90,11 +91,11 @@ def test_the_rollup_adds_late_rows_to_their_day_exactly_once(spark, tmp_path):
 def test_all_six_published_reports_show_the_table_after_the_load(spark, table, tmp_path):
     upload = tmp_path / "new.csv"
     upload.write_text("id,source,text,created_at\n8,web,a,2024-01-01 06:00\n9,web,b,2024-01-01\n")
-    labeller = RecordingBackend(spark, [call(1, 8)]).labeller()
-    publish.ingest_and_publish(str(upload), table, labeller, str(tmp_path / "out"), at("2024-02-01"))
+    model, output = RecordingBackend(spark, [call(1, 8)]), tmp_path / "out"
+    publish.ingest_and_publish(str(upload), table, model.labeller(), str(output), model.now)
 
     def published(name) -> list[dict]:
-        files = sorted((tmp_path / "out" / name).glob("part-*"))
+        files = sorted((output / name).glob("part-*"))
         return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
     assert published("summary")[0]["total_reviews"] == 2

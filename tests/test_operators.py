@@ -13,7 +13,8 @@ from earmark.operators.joins import lookup
 from earmark.operators.minhash import band_shape, find_similar
 from earmark.operators.numbering import number_rows
 from earmark.operators.set_groups import similarity_groups
-from tests.support import frame, jaccard, session_settings, tuples
+from earmark.session import session_settings
+from tests.support import frame, jaccard, tuples
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -97,7 +98,7 @@ def test_similarity_groups_miss_no_link(spark, threshold):
 
 def test_matches_are_exact_and_nearly_all_are_found(spark):
     threshold = Fraction(7, 10)
-    sets = [frozenset(), frozenset(), *variations(random.Random(2), [*range(1, 40)] * 4, per_size=4)]
+    sets = [frozenset()] * 2 + variations(random.Random(2), [*range(1, 40)] * 4, per_size=4)
     rows = frame(spark, list(enumerate(map(sorted, sets))), "id bigint, words array<string>")
     matches = tuples(find_similar(rows.where("id % 2 = 0"), rows.where("id % 2 = 1"), threshold))
     for id, match_id, similarity in matches:

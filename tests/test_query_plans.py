@@ -8,7 +8,7 @@ from earmark.labelling import queries as labelling
 from earmark.mining import queries as mining
 from earmark.monitoring import queries as monitoring
 from earmark.reports import queries as reports
-from tests.support import session_settings
+from earmark.session import session_settings
 
 SINGLE_SCAN = [
     reports.insights_summary,

@@ -18,7 +18,7 @@ CASES = {
     "valid": [
         GOOD,
         f"```json\n{GOOD}\n```",
-        f" ```　{GOOD}```\x1c",
+        f" ```\u3000{GOOD}```\x1c",
         f"```json{GOOD}",
         f"```json```{GOOD}```",
         extended('"extra": {"urgency": "soon", "list": ["}", 1e999]}'),
@@ -43,14 +43,17 @@ CASES = {
         GOOD.replace("urgency", "Urgency"),
     ],
     "bad_json": [
-        *["", "null", "```", "42", f"[{GOOD}]", f"```JSON{GOOD}```", f"Sure: {GOOD}", f"﻿{GOOD}"],
-        *(GOOD + tail for tail in [" thanks", GOOD, f",{GOOD}", ',"q":{}', "] x", "}", ",", "``````"]),
+        *["", "null", "```", "42", f"[{GOOD}]", f"```JSON{GOOD}```"],
+        *[f"Sure: {GOOD}", f"\ufeff{GOOD}"],
+        *(GOOD + tail for tail in [" thanks", GOOD, f",{GOOD}", ',"q":{}', "] x", "}", ","]),
+        GOOD + "``````",
         GOOD + ',{"seal":"0"}]}',
         GOOD + '],"items":[{},' + GOOD,
         GOOD.replace('"', "'"),
         GOOD[:-1],
         GOOD.replace('"s"', '"a\nb"'),
-        *(extended(f'"x": {value}') for value in ["01", "+1", ".5", "1.", "-INF", "+Infinity", "nan"]),
+        *(extended(f'"x": {value}') for value in ["01", "+1", ".5", "1."]),
+        *(extended(f'"x": {value}') for value in ["-INF", "+Infinity", "nan"]),
         *(extended(rest) for rest in ["", '"x": "\t"', '"x": "\\q"', '"x": 1 /* c */', "x: 1"]),
     ],
     "no_reply": [None],

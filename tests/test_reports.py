@@ -129,7 +129,8 @@ def segments(days: list[tuple]) -> list[list[tuple]]:
         k, n = sum(day[1] for day in part), sum(day[2] for day in part)
         return Fraction(k * (n - k), n)
 
-    gains = {cut: cost(days) - cost(days[:cut]) - cost(days[cut:]) for cut in range(7, len(days) - 6)}
+    cuts = range(7, len(days) - 6)
+    gains = {cut: cost(days) - cost(days[:cut]) - cost(days[cut:]) for cut in cuts}
     best = max(gains, key=gains.get, default=None)
     return segments(days[:best]) + segments(days[best:]) if best and gains[best] > 2 else [days]
 
@@ -144,10 +145,11 @@ def test_change_points_match_brute_force(spark):
     for number in range(12):
         shares = [share for _ in range(4) for share in [dice.random()] * dice.randint(3, 20)]
         series[str(number)] = [(sum(dice.random() < s for _ in range(4)), 4) for s in shares]
+    first = date(2024, 1, 1)
     expected = [
         (source, part[0][0], part[-1][0], sum(d[2] for d in part), sum(d[1] for d in part))
         for source, days in series.items()
-        for part in segments([(date(2024, 1, 1) + timedelta(2 * i), *d) for i, d in enumerate(days)])
+        for part in segments([(first + timedelta(2 * i), *d) for i, d in enumerate(days)])
     ]
     rows = [row for source, days in series.items() for row in history(days, source)]
     assert len(expected) > 2 * len(series)

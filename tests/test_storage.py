@@ -32,7 +32,7 @@ def contents(table) -> dict:
 def doomed(spark):
     """Rows whose last partition fails."""
     value = F.when(F.col("id") < 3, 0).otherwise(F.raise_error("made-up failure"))
-    return spark.range(0, 4, 1, 4).select(F.col("id").cast("string").alias("key"), value.alias("value"))
+    return spark.range(0, 4, 1, 4).select(F.col("id").cast("string"), value).toDF("key", "value")
 
 
 def test_create_makes_an_empty_table_and_leaves_a_full_one(spark, tmp_path):

@@ -52,7 +52,8 @@ def crash_after_writing(job) -> None:
 
 def test_a_repeated_batch_is_neither_asked_about_nor_stored_twice(spark, feed, tmp_path):
     queue, model = feed(schema.MESSAGES), RecordingBackend(spark, [call(1, 1)])
-    job = ingest.ingest_queue(queue.stream(), feedback_table(spark, str(tmp_path)), model.labeller())
+    table = feedback_table(spark, str(tmp_path))
+    job = ingest.ingest_queue(queue.stream(), table, model.labeller())
     queue.send(message(1, 1), message(2, None))
     crash_after_writing(job)
     queue.send(message(2, None), message(3, 1, text="edited"), message(4, 2))
