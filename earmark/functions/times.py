@@ -46,19 +46,12 @@ def hour_of(moment: Column | str) -> Column:
     return day_of(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    """The exact, signed number of microseconds from ``start`` to ``end``."""
-    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("long")
-
-
-def microseconds(count: Column) -> Column:
-    """An interval of ``count`` microseconds."""
-    return F.expr("INTERVAL 1 MICROSECOND") * count
-
-
 def epoch_micros(moment: Column) -> Column:
     """Microseconds since 1970-01-01."""
-    return micros_between(timestamp(datetime(1970, 1, 1)), moment)
+    day = day_of(moment)
+    # An interval casts to whole seconds, so it is stretched a millionfold first.
+    since_midnight = ((moment - day.cast("timestamp_ntz")) * 1_000_000).cast("long")
+    return F.unix_date(day) * MICROS_PER_DAY + since_midnight
 
 
 def from_epoch_micros(count: Column) -> Column:
@@ -66,6 +59,16 @@ def from_epoch_micros(count: Column) -> Column:
     return timestamp(datetime(1970, 1, 1)) + microseconds(count)
 
 
+def microseconds(count: Column) -> Column:
+    """An interval of ``count`` microseconds."""
+    return F.expr("INTERVAL 1 MICROSECOND") * count
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """The exact, signed number of microseconds from ``start`` to ``end``."""
+    return epoch_micros(end) - epoch_micros(start)
+
+
 def age_days(created_at: Column, as_of: Column) -> Column:
     """Age in days to one decimal place; negative for a moment after ``as_of``."""
     return rounded_fraction(micros_between(created_at, as_of), F.lit(MICROS_PER_DAY), places=1)

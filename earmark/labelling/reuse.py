@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from earmark.functions.labels import is_processed
 from earmark.functions.text import fingerprint
 from earmark.operators.joins import lookup
-from earmark.operators.rows import first_per_key
 from earmark.schema import INSIGHT_COLUMNS
 from earmark.sources.scratch import stage
 
@@ -20,12 +19,12 @@ def known_labels(new: DataFrame, feedback: DataFrame) -> DataFrame:
     """
     key = fingerprint("text").alias("fingerprint")
     wanted = stage(new.select("id", key))
-    labelled = (
-        feedback.where(is_processed())
-        .dropna(subset=INSIGHT_COLUMNS)
-        .select(key, F.col("id").alias("donor_id"), *INSIGHT_COLUMNS)
+    labelled = feedback.where(is_processed()).dropna(subset=INSIGHT_COLUMNS)
+    donor_ids = (
+        labelled.groupBy(key)
+        .agg(F.min("id").alias("donor_id"))
+        .join(wanted.select("fingerprint").distinct(), "fingerprint", "left_semi")
     )
-    donors = first_per_key(labelled, "fingerprint", "donor_id").join(
-        wanted.select("fingerprint").distinct(), "fingerprint", "left_semi"
-    )
-    return lookup(wanted, stage(donors), "fingerprint", "id", "left").drop("fingerprint")
+    insights = labelled.select(F.col("id").alias("donor_id"), *INSIGHT_COLUMNS)
+    donors = stage(donor_ids.join(insights, "donor_id"))
+    return lookup(wanted, donors, "fingerprint", "id", "left").drop("fingerprint")

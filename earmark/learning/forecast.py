@@ -75,7 +75,9 @@ def _expected_totals(history: DataFrame, start: date, horizon: int) -> DataFrame
         F.date_add(F.lit(start), offset).alias("day"), F.when(offset < 0, 0).alias("rows")
     )
     is_recent = F.datediff(F.lit(start), "day") <= RECENT_DAYS
-    level = F.median(F.when(is_recent, F.try_divide("rows", "usual"))).over(Window.partitionBy())
+    all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.dayofweek("day"))
+    median = F.median("rows")
+    level = F.median(F.when(is_recent, F.try_divide("rows", "usual"))).over(all_days)
     return (
         days.unionByName(history.drop("source"))
         .groupBy("day")
@@ -83,6 +85,6 @@ def _expected_totals(history: DataFrame, start: date, horizon: int) -> DataFrame
         # Days before the first row are not quiet days; the table is just younger than that.
         .withColumn("seen", F.sum("rows").over(Window.orderBy("day")))
         .where("seen > 0")
-        .withColumn("usual", F.median("rows").over(Window.partitionBy(F.dayofweek("day"))))
+        .withColumn("usual", F.coalesce(median.over(same_weekday), median.over(all_days)))
         .withColumn("expected", F.col("usual") * F.coalesce(level, F.lit(1.0)))
     )

@@ -71,12 +71,14 @@ def spot_check_sample(feedback: DataFrame, size: int = 25, seed: int = 0) -> Dat
     The rows with the lowest hash of seed and id are drawn, so the sample does not depend
     on row order or partitioning. Texts are fetched only for the drawn rows.
     """
-    stratum = F.struct("category", "urgency").alias("stratum")
-    rows = feedback.where(is_processed()).select("id", stratum)
-    drawn = top_per_group(rows, ["stratum"], [F.xxhash64(F.lit(seed), "id")], size, "draw")
-    sizes = rows.groupBy("stratum").agg(F.count("*").alias("stratum_rows"))
-    sample = stage(drawn.join(sizes, "stratum").select("id", "stratum_rows"))
-    return feedback.join(sample, "id").select("id", "category", "urgency", "text", "stratum_rows")
+    stratum = ("category", "urgency")
+    rows = feedback.where(is_processed()).select("id", *stratum)
+    drawn = top_per_group(rows, stratum, [F.xxhash64(F.lit(seed), "id")], size, "draw")
+    sizes = rows.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
+    # Inside a struct, null labels join like any other value.
+    key = F.struct(*stratum).alias("stratum")
+    sample = stage(drawn.select("id", key).join(sizes.select(key, "stratum_rows"), "stratum"))
+    return feedback.join(sample, "id").select("id", *stratum, "text", "stratum_rows")
 
 
 def _label_pairs(feedback: DataFrame, opinions: DataFrame, *keys: str) -> DataFrame:

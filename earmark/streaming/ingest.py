@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from earmark.labelling.extraction import Labeller
 from earmark.plans.ingest import load_messages, load_scan
+from earmark.session import FEW_LISTING_TASKS
 from earmark.sources.csv_files import read_text, scan_text
 from earmark.sources.scratch import Scratch
 from earmark.sources.table import Table
@@ -30,8 +31,5 @@ def ingest_folder(path: str, table: Table, labeller: Labeller) -> StreamJob:
         with Scratch(table.spark) as scratch:
             load_scan(scan_text(batch, scratch), table, labeller)
 
-    # Spark would otherwise start one task per new file just to look up its size.
-    cores = table.spark.sparkContext.defaultParallelism
-    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    text = read_text(table.spark.readStream, path)
-    return StreamJob("folder", text, "append", load, table, settings)
+    text = read_text(table.spark, path, streaming=True)
+    return StreamJob("folder", text, "append", load, table, FEW_LISTING_TASKS)

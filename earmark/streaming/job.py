@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from earmark.session import session_settings
 from earmark.sources.table import Table
@@ -17,7 +17,7 @@ class StreamJob:
     The checkpoint lives inside the table's location, under ``name``, so a new job for the
     same table resumes where the last one stopped. Spark may hand over the last batch again
     after a crash; every ``apply`` in this package gives the same table when that happens.
-    ``settings`` are Spark settings for this job alone.
+    The query starts with the Spark ``settings``; the caller's session gets its own back.
     """
 
     name: str
@@ -29,19 +29,17 @@ class StreamJob:
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run until stopped, looking for new input every ``interval``."""
-        return self._start(processingTime=interval)
+        with session_settings(self.stream.sparkSession, self.settings):
+            return self._writer().trigger(processingTime=interval).start()
 
     def catch_up(self) -> None:
         """Process all input that has arrived so far, then stop."""
-        self._start(availableNow=True).awaitTermination()
+        with session_settings(self.stream.sparkSession, self.settings):
+            self._writer().trigger(availableNow=True).start().awaitTermination()
 
-    def _start(self, **trigger) -> StreamingQuery:
-        writer = (
+    def _writer(self) -> DataStreamWriter:
+        return (
             self.stream.writeStream.outputMode(self.mode)
             .option("checkpointLocation", f"{self.table.location}/checkpoints/{self.name}")
             .foreachBatch(lambda batch, _batch_id: self.apply(batch))
-            .trigger(**trigger)
         )
-        # A query copies the settings as it starts, so the caller's session is left as it was.
-        with session_settings(self.stream.sparkSession, self.settings):
-            return writer.start()

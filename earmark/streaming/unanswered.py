@@ -27,52 +27,58 @@ def unanswered_messages(
     every message of a stuck sender with every call. Instead both streams go onto one timeline
     per id, cut into slots, and each batch sweeps only the slots that it touched.
     """
-    events = _timeline(messages, calls, minutes * MICROS_PER_MINUTE)
+    patience = minutes * MICROS_PER_MINUTE
+    events = _events(messages, calls)
     table = Table(messages.sparkSession, location, _UNANSWERED, ("message_id",))
     timeline = table.companion("timeline", events.schema.toDDL())
 
     def apply(batch: DataFrame) -> None:
         with Scratch(table.spark) as scratch:
-            fresh = timeline.append(skip_stored(scratch.stage(batch), stored, by="instant"))
+            fresh = timeline.append(skip_stored(scratch.stage(batch), stored, by="at"))
         # The range lets Parquet skip the older files of the timeline.
-        first, last = fresh.agg(F.min("slot"), F.max("slot")).first()
-        nearby = timeline.read().where(F.col("slot").between(first, last))
-        touched = nearby.join(fresh.select("id", "slot").distinct(), ["id", "slot"], "left_semi")
-        table.upsert(_sweep(touched.distinct()), remove=F.col("valid_calls") > 0)
+        reach = fresh.agg(F.min("at") - 2 * patience, F.max("at") + 2 * patience).first()
+        nearby = _steps(timeline.read().where(F.col("at").between(*reach)), patience)
+        slots = _steps(fresh, patience).select("id", "slot").distinct()
+        touched = nearby.join(slots, ["id", "slot"], "left_semi").distinct()
+        table.upsert(_sweep(touched), remove=F.col("valid_calls") > 0)
 
     return StreamJob("unanswered", events, "append", apply, table)
 
 
-def _timeline(messages: DataFrame, calls: DataFrame, patience: int) -> DataFrame:
+def _events(messages: DataFrame, calls: DataFrame) -> DataFrame:
+    """Fit messages and judged calls in one stream, each ``at`` a time in microseconds."""
+    arrivals = messages.where(reject_reason().isNull()).select(
+        "id", "message_id", epoch_micros(F.col("received_at")).alias("at")
+    )
+    answers = validate_replies(calls).select(
+        F.col("feedback_id").alias("id"),
+        "call_id",
+        is_valid().alias("valid"),
+        epoch_micros(F.col("called_at")).alias("at"),
+    )
+    return arrivals.unionByName(answers, allowMissingColumns=True)
+
+
+def _steps(events: DataFrame, patience: int) -> DataFrame:
     """Messages as points, and each call as the span of arrival times that it is in time for.
 
     A span is a ``step`` up at its start and down after its end. It is as long as a slot, so
     it is opened in the call's own slot and in the one before.
     """
     at = F.col("at")
-    slot = floor_div(at, F.lit(patience))
+    slot, opens = floor_div(at, F.lit(patience)), at - patience
 
-    def event(in_slot: Column, instant: Column, step: int) -> Column:
-        return F.struct(in_slot.alias("slot"), instant.alias("instant"), F.lit(step).alias("step"))
+    def step(size: int, instant: Column, in_slot: Column = slot) -> Column:
+        return F.struct(in_slot.alias("slot"), instant.alias("instant"), F.lit(size).alias("step"))
 
-    points = (
-        messages.where(reject_reason().isNull())
-        .withColumn("at", epoch_micros(F.col("received_at")))
-        .select("id", "message_id", F.inline(F.array(event(slot, at, 0))))
-    )
-    opens = at - patience
-    edges = [event(slot - 1, opens, 1), event(slot, opens, 1), event(slot, at + 1, -1)]
-    spans = (
-        validate_replies(calls)
-        .withColumns({"id": F.col("feedback_id"), "at": epoch_micros(F.col("called_at"))})
-        .select("id", "call_id", is_valid().alias("valid"), F.inline(F.array(*edges)))
-    )
-    return points.unionByName(spans, allowMissingColumns=True)
+    span = F.array(step(1, opens, slot - 1), step(1, opens), step(-1, at + 1))
+    steps = F.when(F.col("call_id").isNull(), F.array(step(0, at))).otherwise(span)
+    return events.select("*", F.inline(steps)).drop("at")
 
 
-def _sweep(events: DataFrame) -> DataFrame:
+def _sweep(steps: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("id", "slot").orderBy("instant")
-    return events.select(
+    return steps.select(
         "message_id",
         "id",
         from_epoch_micros(F.col("instant")).alias("received_at"),

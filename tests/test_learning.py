@@ -93,9 +93,10 @@ def test_the_forecast_keeps_the_weekly_rhythm_and_ignores_incidents_and_the_futu
     assert [row.forecast for row in result.collect()] == pytest.approx([10] * 5 + [4] * 2)
 
 
-def test_a_short_history_is_enough_for_a_forecast(spark):
+@pytest.mark.parametrize("days", [3, 21])
+def test_a_short_history_is_enough_for_a_forecast(spark, days):
     start = at("2024-01-01")
-    rows = [record(0, created_at=start - timedelta(back)) for back in [*range(1, 22)] * 6]
+    rows = [record(0, created_at=start - timedelta(back)) for back in [*range(1, days + 1)] * 6]
     result = forecast.forecast_volume(frame(spark, rows), start.date())
     assert [row.forecast for row in result.collect()] == pytest.approx([6] * 7)
 
