@@ -46,12 +46,12 @@ def band_shape(corpus_size: int, threshold: Fraction, recall: float) -> tuple[in
 
     Bands widen with the corpus to keep chance collisions rare, and multiply to keep the recall.
     """
-    width = max(5, 1 + math.ceil(math.log10(corpus_size + 1)))
+    width = max(5, math.ceil(math.log10(corpus_size + 1) + 0.5))
     return math.ceil(math.log(1 - recall) / math.log(1 - threshold**width)), width
 
 
 def _hashed(sets: DataFrame) -> DataFrame:
-    hashes = F.sort_array(F.array_distinct(F.transform("words", lambda word: F.xxhash64(word))))
+    hashes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
     return sets.select("id", hashes.alias("words")).withColumn("size", F.size("words"))
 
 

@@ -101,11 +101,13 @@ def _add_long_links(
         .where("a_component != b_component")
         .hint("rebalance")
     )
+    # From the rarest word that two sets share, only their commoner words can still match.
+    most_shared = F.least("a_remaining", "b_remaining")
     candidates = (
         meetings.join(larger, ["word", "a_component"])
         .join(smaller, ["word", "b_component"])
         .where("a_size >= b_size")
-        .where(is_similar(F.col("b_size"), F.col("a_size"), F.col("b_size"), threshold))
+        .where(is_similar(most_shared, F.col("a_size"), F.col("b_size"), threshold))
     )
     return links.unionByName(_verified(candidates, sets, threshold))
 
@@ -134,8 +136,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
 
 
 def _as_side(placed: DataFrame, side: str) -> DataFrame:
-    columns = placed.select("word", "node", "size", "component")
-    return columns.toDF("word", side, f"{side}_size", f"{side}_component")
+    columns = placed.select("word", "node", "size", "component", F.expr("size - rarity + 1"))
+    return columns.toDF("word", side, f"{side}_size", f"{side}_component", f"{side}_remaining")
 
 
 def _spare_words(size: Column, share: Fraction) -> Column:

@@ -1,22 +1,40 @@
 """The sources and sinks, run over a dataset folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earmark.operators.joins import skip_stored
 from earmark.schema import INPUT_COLUMNS
-from earmark.sources.csv_files import records_of, scan_csv
-from earmark.sources.database import embedded_database
+from earmark.sources.csv_files import records_of, rejected_files, scan_csv
+from earmark.sources.database import FeedbackDatabase, embedded_database
 from earmark.sources.dataset import Dataset
+from earmark.sources.exports import export_json
 from earmark.sources.messages import distinct_messages, first_messages
 from earmark.sources.scratch import Scratch
 from earmark.sources.table import feedback_table
 from earmark.sources.uploads import file_id_of
 
+log = logging.getLogger(__name__)
+
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the uploaded CSV files, with its four fields as raw strings."""
-    records = records_of(scan_csv(spark, Dataset(spark, data_dir).upload_folder()))
-    return records.select(file_id_of("file").alias("file_id"), "row_no", *INPUT_COLUMNS)
+    """Every record of the uploaded CSV files, with its four fields as raw strings.
+
+    Files that lack a required column give no records; a warning says where they are listed.
+    """
+    scratch = Scratch(spark)
+    scan = scan_csv(spark, Dataset(spark, data_dir).upload_folder(), scratch)
+    report = export_json({"rejected_files": rejected_files(scan)}, scratch.path)["rejected_files"]
+    if count := report.count():
+        log.warning("%d files lack a column; see %s", count, scratch.child("rejected_files"))
+    return records_of(scan).select(file_id_of("file").alias("file_id"), "row_no", *INPUT_COLUMNS)
+
+
+def unreadable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads whose header lacks required columns, and which ones, to tell their senders."""
+    rejected = rejected_files(scan_csv(spark, Dataset(spark, data_dir).upload_folder()))
+    return rejected.select(file_id_of("file").alias("file_id"), "missing_columns")
 
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +45,12 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def database_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feedback into an embedded database, load it again, and read it back."""
+def database_store(
+    spark: SparkSession, data_dir: str, database: FeedbackDatabase | None = None
+) -> DataFrame:
+    """Load the feedback into ``database``, by default an embedded one, twice, and read it back."""
     feedback = Dataset(spark, data_dir).feedback
-    database = embedded_database(spark)
+    database = database or embedded_database(spark)
     for _ in range(2):
         database.create()
         database.insert_missing(feedback)

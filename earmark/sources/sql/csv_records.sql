@@ -1,17 +1,7 @@
-WITH files AS (
-    SELECT file_id,
-           list_transform(
-               regexp_extract_all(regexp_replace(content, '^\x{FEFF}', ''), '(?:"[^"]*"|[^"\r\n])+'),
-               lambda record: list_transform(
-                   regexp_extract_all(',' || record, ',((?:"[^"]*"|[^",])*)', 1),
-                   lambda field: if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
-               )
-           ) AS records
-    FROM feedback_files
-), records AS (
+WITH records AS (
     SELECT file_id, records[1] AS header, unnest(records) AS fields,
            generate_subscripts(records, 1) - 1 AS row_no
-    FROM files
+    FROM {{csv_fields}}
     WHERE list_has_all(records[1], ['id', 'source', 'text', 'created_at'])
 )
 SELECT file_id, row_no,
