@@ -4,53 +4,55 @@ Loads take files in name order, so each name starts with its ``file_id``, writte
 way that sorts like the number.
 """
 
-import re
 import uuid
 from collections.abc import Iterator
+from functools import partial
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LOWEST_ID = -(2**63)
+_NUMBERED_NAME = r".*[/=](-?)(\d{19})_"
 
 
 def unpack_uploads(uploads: DataFrame, folder: str) -> None:
-    """Write each upload to the existing shared ``folder``, in parallel on the executors.
+    """Write each upload to the existing shared ``folder``, a full URI, on the executors.
 
-    A file appears under its name only when complete, and a retried task writes the
-    same bytes to the same names.
+    Spark's writer needs a subfolder per file. On a mounted file system the files are written
+    directly, which is several times faster.
     """
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(folder)
-        for batch in batches:
-            for upload in batch.to_pylist():
-                hidden = f"{root}/.{uuid.uuid4().hex}"
-                with system.open_output_stream(hidden, compression=None) as stream:
-                    stream.write(upload["content"].encode())
-                system.move(hidden, f"{root}/{_name(upload['file_id'], upload['file_name'])}")
-            yield batch.select(["file_id"])
-
-    uploads.mapInArrow(write_files, "file_id bigint").write.save(format="noop", mode="append")
+    files = uploads.select(_file_name().alias("upload"), "content")
+    if folder.startswith("file:"):
+        write = partial(_write_files, Path(folder.removeprefix("file:")))
+        files.mapInArrow(write, "upload string").write.save(format="noop", mode="append")
+    else:
+        files.write.partitionBy("upload").mode("append").text(folder)
 
 
 def file_id_of(path: Column | str) -> Column:
     """The ``file_id`` of a file written by :func:`unpack_uploads`."""
-    name = F.substring_index(path, "/", -1)
-    digits = F.abs(F.substring_index(name, "_", 1).cast("bigint"))
-    return F.when(name.startswith("-"), digits + _LOWEST_ID).otherwise(digits)
+    is_negative = F.regexp_extract(path, _NUMBERED_NAME, 1) == "-"
+    digits = F.regexp_extract(path, _NUMBERED_NAME, 2).cast("bigint")
+    return F.when(is_negative, digits + _LOWEST_ID).otherwise(digits)
 
 
-def _name(file_id: int, file_name: str) -> str:
-    prefix = f"{file_id:019d}" if file_id >= 0 else f"-{file_id - _LOWEST_ID:019d}"
+def _file_name() -> Column:
+    file_id = F.col("file_id")
+    number = F.when(file_id < 0, F.format_string("-%019d", file_id - _LOWEST_ID)).otherwise(
+        F.format_string("%019d", file_id)
+    )
     # The uploaded name is untrusted: it must not leave the folder or be too long to create.
-    stem = re.sub(r"[^A-Za-z0-9-]+", "_", file_name.removesuffix(".csv"))
-    return f"{prefix}_{stem[:100]}.csv"
-
-
-def _open(folder: str) -> tuple[FileSystem, str]:
-    if folder.startswith(("file:", "/")):
-        return LocalFileSystem(), folder.removeprefix("file:")
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
+    stem = F.regexp_replace(F.regexp_replace("file_name", r"\.csv\z", ""), "[^A-Za-z0-9-]+", "_")
+    return F.format_string("%s_%.100s.csv", number, stem)
+
+
+def _write_files(folder: Path, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A file appears only when complete, and a retried task writes the same bytes again."""
+    for batch in batches:
+        for file in batch.to_pylist():
+            hidden = folder / f".{uuid.uuid4().hex}"
+            hidden.write_bytes(file["content"].encode())
+            hidden.replace(folder / file["upload"])
+        yield batch.select(["upload"])
