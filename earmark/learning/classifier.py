@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earmark.functions.text import words
-from earmark.operators.rows import spread
 from earmark.sources.files import Folder
 
 FEATURES = 2**15
@@ -29,13 +28,18 @@ def with_features(rows: DataFrame, use_source: bool = False) -> DataFrame:
     """Add ``features`` made from the whole ``text`` and, if asked, the ``source``."""
     source = [F.array(F.concat_ws("=", F.lit("source"), "source"))] if use_source else []
     terms = F.concat(words("text"), *source)
-    return _hashed(spread(rows).withColumn("_terms", terms)).drop("_terms")
+    return _hashed(rows.withColumn("_terms", terms)).drop("_terms")
 
 
 def training_set(rows: DataFrame, use_source: bool = False) -> DataFrame:
-    """Replace ``text`` by its features, and set aside a tenth of the texts for calibration."""
+    """Replace ``text`` by its features, and set aside a tenth of the texts for calibration.
+
+    Equal rows become one example that weighs the square root of their number, so that a
+    flood of copies cannot crowd out everything else known about its label.
+    """
+    examples = rows.groupBy(*rows.columns).agg(F.sqrt(F.count("*")).alias("weight"))
     held_out = F.xxhash64("text") / 2.0**64 + 0.5 < _CALIBRATION_SHARE
-    return with_features(rows, use_source).withColumn("held_out", held_out).drop("text")
+    return with_features(examples, use_source).withColumn("held_out", held_out).drop("text")
 
 
 @dataclass(frozen=True)
@@ -50,13 +54,17 @@ class TextClassifier:
     def train(cls, examples: DataFrame, field: str, labels: Sequence[str]) -> "TextClassifier":
         """Learn ``field`` from a :func:`training_set`, ignoring values outside ``labels``."""
         index = F.array_position(F.lit(list(labels)), F.col(field)) - 1
-        examples = examples.select(index.alias("label"), "features", "held_out").where("label >= 0")
+        examples = examples.withColumn("label", index).where("label >= 0")
         # One wordless example per label smooths the prior and keeps unseen labels in the model.
         blanks = examples.sparkSession.range(len(labels), numPartitions=1).select(
             F.col("id").alias("label"), F.array().cast("array<string>").alias("_terms")
         )
-        fitting = examples.where("NOT held_out").unionByName(_hashed(blanks), True)
-        model = NaiveBayes(smoothing=_SMOOTHING, predictionCol="", probabilityCol="").fit(fitting)
+        fitting = examples.where("NOT held_out").unionByName(
+            _hashed(blanks).withColumn("weight", F.lit(1.0)), allowMissingColumns=True
+        )
+        model = NaiveBayes(
+            smoothing=_SMOOTHING, weightCol="weight", predictionCol="", probabilityCol=""
+        ).fit(fitting)
         temperature = _best_temperature(_scored(model, examples.where("held_out")), len(labels))
         return cls(tuple(labels), model, temperature)
 
@@ -108,9 +116,9 @@ def _best_temperature(scored: DataFrame, labels: int) -> float:
     """The temperature under which the true labels are likeliest, found in one pass."""
     chance = F.array(*_chances(labels, F.col("temperature")))[F.col("label")]
     (best,) = (
-        scored.select("label", "scores", F.explode(F.lit(_TEMPERATURES)).alias("temperature"))
+        scored.withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
         .groupBy("temperature")
-        .agg(F.sum(F.log(chance + 1e-12)).alias("likelihood"))
+        .agg(F.sum(F.col("weight") * F.log(chance + 1e-12)).alias("likelihood"))
         .agg(F.max_by("temperature", F.struct("likelihood", "temperature")))
         .first()
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from earmark.functions.labels import is_failed, is_processed
 from earmark.learning.classifier import TextClassifier, training_set, with_features
+from earmark.operators.rows import spread
 from earmark.schema import LABELS
 from earmark.sources.scratch import Scratch
 
@@ -16,7 +17,7 @@ def train_classifiers(
 ) -> dict[str, TextClassifier]:
     """One classifier per field, from the processed rows. The texts are tokenised only once."""
     inputs = ("text", "source") if use_source else ("text",)
-    labelled = feedback.where(is_processed()).select("id", *inputs, *fields)
+    labelled = feedback.where(is_processed()).select(*inputs, *fields)
     with Scratch(feedback.sparkSession) as scratch:
         examples = scratch.stage(training_set(labelled, use_source))
         return {field: TextClassifier.train(examples, field, LABELS[field]) for field in fields}
@@ -31,8 +32,8 @@ def save_classifiers(
 
 
 def predict_labels(rows: DataFrame, classifiers: Mapping[str, TextClassifier]) -> DataFrame:
-    """Add a struct ``predicted`` with one label per field, from the ``text`` alone."""
-    scored = with_features(rows)
+    """To rows with ``id`` and ``text``, add a struct ``predicted`` with one label per field."""
+    scored = with_features(spread(rows))
     for field, classifier in classifiers.items():
         scored = classifier.predict(scored, f"_{field}")
     labels = (F.col(f"_{field}.label").alias(field) for field in classifiers)
@@ -64,6 +65,6 @@ def urgent_priority(new: DataFrame, urgency: TextClassifier) -> DataFrame:
 def suggest_categories(feedback: DataFrame, category: TextClassifier) -> DataFrame:
     """A ``suggested_category`` and its ``confidence`` for every failed row."""
     failed = feedback.where(is_failed()).select("id", "text")
-    return category.predict(with_features(failed), "guess").select(
+    return category.predict(with_features(spread(failed)), "guess").select(
         "id", F.col("guess.label").alias("suggested_category"), "guess.confidence"
     )

@@ -13,6 +13,7 @@ from earmark.functions.times import (
 )
 from earmark.labelling.call_log import ATTEMPTS, answer_to, judge_calls, kept_calls
 from earmark.labelling.replies import NO_REPLY, VALID, VERDICTS, is_fenced, is_valid
+from earmark.operators.joins import lookup
 from earmark.operators.periods import number_runs
 from earmark.sources.scratch import stage
 
@@ -93,8 +94,7 @@ def outage_periods(calls: DataFrame, min_calls: int = 3) -> DataFrame:
         F.sum("errors").alias("errors"),
     )
     affected = (
-        hourly.where(F.col("error").isNotNull())
-        .join(hours, "hour")
+        lookup(hourly.where(F.col("error").isNotNull()), hours, "hour", by="call_id")
         .groupBy("run")
         .agg(F.count_distinct("feedback_id").alias("affected_ids"))
     )

@@ -47,6 +47,14 @@ def test_later_labels_are_not_learned_and_unseen_labels_do_no_harm(spark, tmp_pa
     assert tuples(result.orderBy("id"), "category") == [("praise",), ("billing",)] * 50
 
 
+def test_a_flood_of_copies_does_not_drown_the_other_examples(spark, sample_dir):
+    rows = [row for row in read_table(sample_dir, "feedback") if row["processing_failed"] == 0]
+    flood = [record(0, text="the service is down again and nobody seems to care at all")] * 5000
+    classifiers = labels.train_classifiers(frame(spark, rows[1000:] + flood), ["sentiment"])
+    predictions = labels.predict_labels(frame(spark, rows[:1000]), classifiers)
+    assert labels.accuracy(predictions).first().accuracy >= 0.78
+
+
 def test_urgent_rows_score_higher_and_the_chances_are_calibrated(spark, sample_dir):
     scored = pd.DataFrame(tuples(queries.learn_urgent_priority(spark, sample_dir)))
     assert scored[0].is_unique and scored[1].between(0, 1).all()
