@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from earmark import schema
-from earmark.labelling.backends import ChatBackend, HttpChat, ReplayBackend
+from earmark.labelling.backends import ChatBackend, HttpChat, LoggingBackend, ReplayBackend
 from earmark.labelling.extraction import Labeller
 from earmark.plans import corrections, ingest, publish, scheduled, upkeep
 from earmark.reports.issues import issues
@@ -88,10 +88,13 @@ def _show(table: Table, args: argparse.Namespace) -> None:
 
 def _labeller(table: Table, args: argparse.Namespace) -> Labeller:
     if args.replay:
-        calls = table.spark.read.schema(schema.CALLS).parquet(args.replay)
+        calls = table.spark.read.schema(schema.CALLS).parquet(args.replay, recursiveFileLookup=True)
         return Labeller(ReplayBackend(calls), backoff_seconds=0)
     service = HttpChat(args.endpoint, args.key_variable)
-    return Labeller(ChatBackend(service, args.model, tasks=args.tasks))
+    backend = ChatBackend(service, args.model, tasks=args.tasks)
+    if args.call_log:
+        return Labeller(LoggingBackend(backend, Table(table.spark, args.call_log, schema.CALLS)))
+    return Labeller(backend)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -102,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--model", help="name of the model at the endpoint")
     model.add_argument("--key-variable", help="environment variable that holds the API key")
     model.add_argument("--tasks", type=int, help="number of tasks that call the model at once")
+    model.add_argument("--call-log", help="location of a table to which every call is appended")
 
     path = argparse.ArgumentParser(add_help=False)
     path.add_argument("path")

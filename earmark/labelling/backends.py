@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -12,13 +13,28 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from earmark.functions.times import utc
 from earmark.operators.rows import first_per_key
+from earmark.sources.table import Table
 
 # Takes a chat-completions request body and returns the response body; may raise.
 ChatClient = Callable[[dict], dict]
 
+_USAGE = {"prompt_tokens": "prompt_tokens", "completion_tokens": "reply_tokens"}
+_OUTCOME = pa.schema(
+    {
+        "reply": pa.string(),
+        "error": pa.string(),
+        "called_at": pa.timestamp("us"),
+        "latency_ms": pa.int32(),
+        "prompt_tokens": pa.int32(),
+        "reply_tokens": pa.int32(),
+    }
+)
+
 
 class Backend(Protocol):
     """Anything that can answer prompts in bulk."""
@@ -47,34 +63,61 @@ class ChatBackend:
 
     def answer(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
         """The calls are made whenever the result is computed, so stage it before reuse."""
-        answered = StructType(list(requests.drop("prompt").schema))
-        answered.add("reply", "string").add("error", "string")
+        return self.call(requests).select(*requests.drop("prompt").columns, "reply", "error")
+
+    def call(self, requests: DataFrame) -> DataFrame:
+        """Like :meth:`answer`, with each call's start, duration and token usage as well."""
+        outcome = from_arrow_schema(_OUTCOME, prefer_timestamp_ntz=True)
+        columns = StructType([*requests.drop("prompt").schema, *outcome])
         tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
-        return requests.repartition(tasks).mapInArrow(self._answer_batches, answered)
+        return requests.repartition(tasks).mapInArrow(self._call_batches, columns)
 
-    def _answer_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _call_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ask = partial(self._ask, self.connect())
         with ThreadPoolExecutor(self.calls_per_task) as pool:
             for batch in batches:
                 outcomes = list(pool.map(ask, batch["prompt"].to_pylist()))
-                yield (
-                    batch.drop_columns(["prompt"])
-                    .append_column("reply", pa.array([pair[0] for pair in outcomes], pa.string()))
-                    .append_column("error", pa.array([pair[1] for pair in outcomes], pa.string()))
-                )
+                kept = batch.drop_columns(["prompt"])
+                columns = kept.columns + pa.RecordBatch.from_pylist(outcomes, _OUTCOME).columns
+                yield pa.record_batch(columns, kept.schema.names + _OUTCOME.names)
 
-    def _ask(self, client: ChatClient, prompt: str) -> tuple[bytes | None, bytes | None]:
+    def _ask(self, client: ChatClient, prompt: str) -> dict:
         request = {
             "model": self.model,
             "messages": [{"role": "user", "content": prompt}],
             "max_tokens": self.max_tokens,
             "temperature": self.temperature,
         }
+        called_at, started = utc(), time.monotonic()
         try:
-            reply = client(request)["choices"][0]["message"]["content"]
-            return reply.encode(errors="replace"), None
+            outcome = _read_response(client(request))
         except Exception as error:
-            return None, f"{type(error).__name__}: {error}".encode(errors="replace")
+            outcome = {"error": f"{type(error).__name__}: {error}".encode(errors="replace")}
+        latency_ms = int((time.monotonic() - started) * 1000)
+        return outcome | {"called_at": called_at, "latency_ms": latency_ms}
+
+
+@dataclass(frozen=True)
+class LoggingBackend:
+    """A chat backend whose every call is appended to ``log``, a table of ``schema.CALLS``.
+
+    That log is what :class:`ReplayBackend` and the reports in ``earmark.monitoring`` read.
+    """
+
+    backend: ChatBackend
+    log: Table
+
+    def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
+        """Make and log the calls now, and answer from the log."""
+        next_id = self.log.read().agg(F.zeroifnull(F.max("call_id")) + 1).scalar()
+        details = {
+            "call_id": next_id + F.monotonically_increasing_id(),
+            "feedback_id": F.col("id"),
+            "attempt": F.lit(attempt),
+            "model_name": F.lit(self.backend.model),
+        }
+        calls = self.backend.call(requests.select("id", "prompt")).withColumns(details)
+        return ReplayBackend(self.log.append(calls)).answer(requests, attempt)
 
 
 @dataclass(frozen=True)
@@ -122,3 +165,10 @@ class ReplayBackend:
         # For a small batch Spark moves this filter ahead of the aggregate and its shuffle.
         answers = first_per_key(logged, "id", "call_id").join(requests, "id", "left_semi")
         return requests.drop("prompt").join(answers.drop("call_id").hint("merge"), "id", "left")
+
+
+def _read_response(response: dict) -> dict:
+    """The first choice of a response, and whatever token counts it reports."""
+    usage = response.get("usage") or {}
+    tokens = {name: usage[key] for key, name in _USAGE.items() if isinstance(usage.get(key), int)}
+    return tokens | {"reply": response["choices"][0]["message"]["content"].encode(errors="replace")}

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earmark.functions.labels import is_negative, is_processed, is_urgent
-from earmark.functions.times import day_of, month_of, timestamp, utc
+from earmark.functions.times import day_of, month_of, timestamp, utc, week_of
 from earmark.operators.joins import with_keys
+from earmark.reports.categories import weekly_winners
+from earmark.reports.sentiment import with_moving_average
 from earmark.sources.scratch import Scratch
 from earmark.sources.table import Table
 
@@ -82,6 +84,20 @@ def refresh_rollup(feedback: DataFrame, rollup: Table, until: datetime | None =
             rollup.upsert(merged.withColumn("counted_until", timestamp(until)))
 
 
+def reports_from_rollup(rollup: DataFrame) -> dict[str, DataFrame]:
+    """The weekly top category and the sentiment trend, without reading the feedback table."""
+    weekly = rollup.groupBy(week_of("day").alias("week"), "category").agg(
+        F.sum("total").alias("category_count")
+    )
+    daily = rollup.groupBy("day").agg(
+        F.sum("total").alias("total"), F.sum("negative_count").alias("negative_count")
+    )
+    return {
+        "top_category_by_week": weekly_winners(weekly).orderBy("week"),
+        "sentiment_trend": with_moving_average(daily).orderBy("day"),
+    }
+
+
 def _daily_counts(feedback: DataFrame) -> DataFrame:
     return (
         feedback.where(is_processed())

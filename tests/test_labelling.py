@@ -6,10 +6,12 @@ import threading
 
 from earmark import schema
 from earmark.labelling import extraction, queries
-from earmark.labelling.backends import ChatBackend, HttpChat
+from earmark.labelling.backends import ChatBackend, HttpChat, LoggingBackend, ReplayBackend
 from earmark.labelling.extraction import Labeller
 from earmark.labelling.prompts import ENDING, OPENING
+from earmark.monitoring.calls import token_usage
 from earmark.sources.scratch import Scratch
+from earmark.sources.table import Table
 from earmark.statements import statement
 from tests.support import (
     RecordingBackend,
@@ -98,6 +100,30 @@ def test_new_feedback_is_labelled_through_a_chat_model(spark, tmp_path):
     assert outcome == [(2, 1, "valid", "bug"), (3, 3, "bad_json", None)]
 
 
+def test_logged_calls_can_be_replayed_and_reported_on(spark, tmp_path):
+    good = reply()
+
+    def client(request):
+        if "hopeless" in request["messages"][0]["content"]:
+            raise TimeoutError
+        usage = {"prompt_tokens": 100, "completion_tokens": 30}
+        return {"choices": [{"message": {"content": good}}], "usage": usage}
+
+    log = Table(spark, str(tmp_path), schema.CALLS)
+    rows = frame(spark, [(1, "fine"), (2, "fine"), (3, "hopeless")], "id bigint, text string")
+
+    def extract(backend):
+        return sorted(tuples(Labeller(backend, backoff_seconds=0).extract(rows, Scratch(spark))))
+
+    live = extract(LoggingBackend(ChatBackend(lambda: client, "m"), log))
+    assert live == extract(ReplayBackend(log.read()))
+    calls = log.read().orderBy("call_id").collect()
+    assert [row.attempt for row in calls] == [1, 1, 1, 2, 3]
+    assert len({row.call_id for row in calls}) == 5 and all(row.called_at for row in calls)
+    usage = [row[:5] for row in sorted(tuples(token_usage(log.read())))]
+    assert usage == [("m", "kept", 2, 200, 60), ("m", "unusable", 3, 0, 0)]
+
+
 def test_only_unlabelled_rows_are_asked_again_after_a_growing_wait(spark, monkeypatch):
     waits = []
     monkeypatch.setattr(extraction, "sleep", waits.append)

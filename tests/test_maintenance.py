@@ -9,8 +9,20 @@ import pytest
 
 from earmark import schema
 from earmark.plans import corrections, publish, upkeep
+from earmark.sources.dataset import Dataset
 from earmark.sources.table import feedback_table
-from tests.support import RecordingBackend, at, call, frame, message, record, review, tuples
+from earmark.statements import statement
+from tests.support import (
+    RecordingBackend,
+    assert_matches_sql,
+    at,
+    call,
+    frame,
+    message,
+    record,
+    review,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -88,6 +100,13 @@ def test_the_rollup_adds_late_rows_to_their_day_exactly_once(spark, tmp_path):
     assert totals == [(2,), (3,), (3,), (3,)]
 
 
+def test_the_rollup_gives_the_same_reports_as_the_table(spark, awkward_dir, tmp_path):
+    rollup = upkeep.rollup_table(spark, str(tmp_path))
+    upkeep.refresh_rollup(Dataset(spark, awkward_dir).feedback, rollup)
+    for name, report in upkeep.reports_from_rollup(rollup.read()).items():
+        assert_matches_sql(report, statement(name), awkward_dir, ordered=True)
+
+
 def test_all_six_published_reports_show_the_table_after_the_load(spark, table, tmp_path):
     upload = tmp_path / "new.csv"
     upload.write_text("id,source,text,created_at\n8,web,a,2024-01-01 06:00\n9,web,b,2024-01-01\n")
