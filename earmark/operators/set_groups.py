@@ -78,43 +78,48 @@ def _add_long_links(
 
     Similar sets share one of their rarest words. Each set is first compared with just one
     leader per such word, which connects families of near-copies at linear cost. After
-    that, only sets that are still in different components have to be compared.
+    that, the members of a word's largest component need not meet one another.
     """
     prefixes = scratch.stage(_rarest_words(sets, threshold, scratch))
     leaders = scratch.stage(prefixes.groupBy("word").agg(F.min_by("node", "size").alias("b")))
     to_leader = lookup(prefixes, leaders, "word", by="node").select(F.col("node").alias("a"), "b")
-    links = scratch.stage(links.unionByName(_verified(to_leader, sets, threshold)))
-
-    placed = scratch.stage(
-        prefixes.join(connected_components(links), "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
+    links = scratch.stage(links.unionByName(_verified(to_leader, sets, threshold, scratch)))
+
+    placed = prefixes.join(connected_components(links), "node", "left")
+    placed = scratch.stage(placed.withColumn("component", F.coalesce("component", "node")))
+    sizes = placed.groupBy("word", "component").count()
+    largest = scratch.stage(sizes.groupBy("word").agg(F.max_by("component", "count").alias("main")))
+    placed = scratch.stage(lookup(placed, largest, "word", by="node"))
+    inside, outside = placed.where("component = main"), placed.where("component != main")
+    is_long = F.col("size") >= long_size
+    candidates = _candidates(outside.where(is_long), placed, threshold).unionByName(
+        _candidates(inside.where(is_long), outside, threshold)
     )
+    return links.unionByName(_verified(candidates, sets, threshold, scratch))
+
+
+def _candidates(larger: DataFrame, smaller: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs that share a rare word and pass two cheap upper bounds on their shared words."""
     # The smaller set of a pair has fewer words to spare, so fewer of its words are needed.
-    tighter = _spare_words(F.col("size"), 2 * threshold / (1 + threshold))
-    larger = _as_side(placed.where(F.col("size") >= long_size), "a")
-    smaller = _as_side(placed.where(F.col("rarity") <= tighter + 1), "b")
-    meetings = (
-        larger.select("word", "a_component")
-        .distinct()
-        .join(smaller.select("word", "b_component").distinct(), "word")
-        .where("a_component != b_component")
-        .hint("rebalance")
-    )
+    needed = _spare_words(F.col("size"), 2 * threshold / (1 + threshold)) + 1
+    smaller = smaller.where(F.col("rarity") <= needed)
+    sizes = (F.col("a_size"), F.col("b_size"))
     # From the rarest word that two sets share, only their commoner words can still match.
-    most_shared = F.least("a_remaining", "b_remaining")
-    candidates = (
-        meetings.join(larger, ["word", "a_component"])
-        .join(smaller, ["word", "b_component"])
-        .where("a_size >= b_size")
-        .where(is_similar(most_shared, F.col("a_size"), F.col("b_size"), threshold))
+    by_position = F.least("a_remaining", "b_remaining")
+    # Each bit in which the masks differ stands for a word that only one of the sets has.
+    by_mask = (sum(sizes) - F.bit_count(F.col("a_mask").bitwiseXOR(F.col("b_mask")))) / 2
+    return (
+        lookup(_as_side(larger, "a"), _as_side(smaller, "b"), "word", by="a")
+        .where("a_size >= b_size AND a_component != b_component")
+        .where(is_similar(F.least(by_position, by_mask), *sizes, threshold))
     )
-    return links.unionByName(_verified(candidates, sets, threshold))
 
 
 def _rarest_words(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """For each set, one more of its rarest words than a similar set could lack."""
-    words = sets.select("node", F.size("words").alias("size"), F.explode("words").alias("word"))
+    mask = F.expr("aggregate(words, 0L, (bits, word) -> bits | shiftleft(1L, hash(word) & 63))")
+    described = sets.withColumns({"size": F.size("words"), "mask": mask})
+    words = described.select("node", "size", "mask", F.explode("words").alias("word"))
     rarity = F.row_number().over(Window.partitionBy("node").orderBy("count", "word"))
     return (
         lookup(words, scratch.stage(words.groupBy("word").count()), "word", by="node")
@@ -125,8 +130,10 @@ def _rarest_words(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> Dat
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    pairs = pairs.select("a", "b").where("a != b").distinct()
+def _verified(
+    pairs: DataFrame, sets: DataFrame, threshold: Fraction, scratch: Scratch
+) -> DataFrame:
+    pairs = scratch.stage(pairs.select("a", "b").where("a != b").distinct())
     sets = sets.select("node", "words")
     pairs = lookup(pairs, sets.toDF("b", "b_words"), "b", by="a")
     pairs = pairs.join(sets.toDF("a", "a_words"), "a")
@@ -136,8 +143,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
 
 
 def _as_side(placed: DataFrame, side: str) -> DataFrame:
-    columns = placed.select("word", "node", "size", "component", F.expr("size - rarity + 1"))
-    return columns.toDF("word", side, f"{side}_size", f"{side}_component", f"{side}_remaining")
+    details = (F.col(name).alias(f"{side}_{name}") for name in ("size", "mask", "component"))
+    remaining = (F.col("size") - F.col("rarity") + 1).alias(f"{side}_remaining")
+    return placed.select("word", F.col("node").alias(side), remaining, *details)
 
 
 def _spare_words(size: Column, share: Fraction) -> Column:
