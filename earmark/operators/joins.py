@@ -9,7 +9,7 @@ from earmark.operators.rows import estimated_bytes
 
 # So many of the commonest keys are salted; Spark's adaptive execution splits milder skew.
 _HOT_KEYS = 100
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:

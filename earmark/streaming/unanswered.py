@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earmark.functions.numbers import floor_div
 from earmark.functions.times import MICROS_PER_MINUTE, epoch_micros, from_epoch_micros
 from earmark.labelling.replies import is_valid, validate_replies
-from earmark.operators.joins import skip_stored
+from earmark.operators.joins import lookup, skip_stored
 from earmark.sources.messages import reject_reason
 from earmark.sources.scratch import Scratch
 from earmark.sources.table import Table
@@ -34,29 +34,33 @@ def unanswered_messages(
 
     def apply(batch: DataFrame) -> None:
         with Scratch(table.spark) as scratch:
-            fresh = timeline.append(skip_stored(scratch.stage(batch), stored, by="at"))
-        # The range lets Parquet skip the older files of the timeline.
-        reach = fresh.agg(F.min("at") - 2 * patience, F.max("at") + 2 * patience).first()
-        nearby = _steps(timeline.read().where(F.col("at").between(*reach)), patience)
-        slots = _steps(fresh, patience).select("id", "slot").distinct()
-        touched = nearby.join(slots, ["id", "slot"], "left_semi").distinct()
-        table.upsert(_sweep(touched), remove=F.col("valid_calls") > 0)
+            fresh = timeline.append(skip_stored(scratch.stage(batch), stored, by="event_id"))
+            # The range lets Parquet skip the older files of the timeline.
+            reach = fresh.agg(F.min("at") - 2 * patience, F.max("at") + 2 * patience).first()
+            nearby = timeline.read().where(F.col("at").between(*reach)).distinct()
+            counts = scratch.stage(_sweep(_steps(nearby, patience), _steps(fresh, patience)))
+            arrivals = nearby.where("NOT is_call").select(
+                F.col("event_id").alias("message_id"),
+                "id",
+                from_epoch_micros(F.col("at")).alias("received_at"),
+                F.struct("id", "at").alias("point"),
+            )
+            judged = lookup(arrivals, counts, "point", by="message_id")
+            table.upsert(judged, remove=F.col("valid_calls") > 0)
 
     return StreamJob("unanswered", events, "append", apply, table)
 
 
 def _events(messages: DataFrame, calls: DataFrame) -> DataFrame:
     """Fit messages and judged calls in one stream, each ``at`` a time in microseconds."""
+    columns = ("is_call", "event_id", "id", "at", "valid")
     arrivals = messages.where(reject_reason().isNull()).select(
-        "id", "message_id", epoch_micros(F.col("received_at")).alias("at")
+        F.lit(False), "message_id", "id", epoch_micros(F.col("received_at")), F.lit(False)
     )
     answers = validate_replies(calls).select(
-        F.col("feedback_id").alias("id"),
-        "call_id",
-        is_valid().alias("valid"),
-        epoch_micros(F.col("called_at")).alias("at"),
+        F.lit(True), "call_id", "feedback_id", epoch_micros(F.col("called_at")), is_valid()
     )
-    return arrivals.unionByName(answers, allowMissingColumns=True)
+    return arrivals.toDF(*columns).unionByName(answers.toDF(*columns))
 
 
 def _steps(events: DataFrame, patience: int) -> DataFrame:
@@ -69,19 +73,25 @@ def _steps(events: DataFrame, patience: int) -> DataFrame:
     slot, opens = floor_div(at, F.lit(patience)), at - patience
 
     def step(size: int, instant: Column, in_slot: Column = slot) -> Column:
-        return F.struct(in_slot.alias("slot"), instant.alias("instant"), F.lit(size).alias("step"))
+        return F.struct(in_slot.alias("slot"), instant.alias("at"), F.lit(size).alias("step"))
 
     span = F.array(step(1, opens, slot - 1), step(1, opens), step(-1, at + 1))
-    steps = F.when(F.col("call_id").isNull(), F.array(step(0, at))).otherwise(span)
-    return events.select("*", F.inline(steps)).drop("at")
-
-
-def _sweep(steps: DataFrame) -> DataFrame:
-    so_far = Window.partitionBy("id", "slot").orderBy("instant")
-    return steps.select(
-        "message_id",
-        "id",
-        from_epoch_micros(F.col("instant")).alias("received_at"),
-        F.sum("step").over(so_far).alias("calls"),
-        F.sum(F.when(F.col("valid"), F.col("step"))).over(so_far).alias("valid_calls"),
-    ).dropna(subset="message_id")
+    steps = F.when(F.col("is_call"), span).otherwise(F.array(step(0, at)))
+    return events.select("id", "valid", F.inline(steps))
+
+
+def _sweep(steps: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The calls in time for each ``point`` with a message, in the slots that ``fresh`` touches."""
+    so_far = Window.partitionBy("id", "slot").orderBy("at")
+    return (
+        steps.groupBy("id", "slot", "at")
+        .agg(
+            F.sum("step").alias("calls"),
+            F.sum(F.when(F.col("valid"), F.col("step"))).alias("valid_calls"),
+            F.bool_or(F.col("step") == 0).alias("has_message"),
+        )
+        .join(fresh.select("id", "slot").distinct(), ["id", "slot"], "left_semi")
+        .withColumns({name: F.sum(name).over(so_far) for name in ("calls", "valid_calls")})
+        .where("has_message")
+        .select(F.struct("id", "at").alias("point"), "calls", "valid_calls")
+    )
