@@ -15,14 +15,16 @@ _SALTS_PER_PARTITION = 16
 def lookup(rows: DataFrame, table: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be very common, to a ``table`` with few rows per key.
 
-    A join within the session's broadcast limit needs no help. Otherwise a sketch finds the
+    A side within the session's broadcast limit is broadcast. Otherwise a sketch finds the
     hot keys. Their rows are dealt out over salts by the column ``by``, and the table's rows
     for those keys are copied to each salt. The copies add up to a few per shuffle partition.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    broadcastable = [table, rows] if how == "inner" else [table]
-    is_small = min(map(estimated_bytes, broadcastable)) <= limit
-    hot = {} if is_small else _salts_of_hot_keys(rows, F.xxhash64(key))
+    if estimated_bytes(table) <= limit:
+        return rows.join(F.broadcast(table), key, how)
+    if how == "inner" and estimated_bytes(rows) <= limit:
+        return F.broadcast(rows).join(table, key, how)
+    hot = _salts_of_hot_keys(rows, F.xxhash64(key))
     if not hot:
         return rows.join(table, key, how)
     by_key = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))

@@ -52,9 +52,8 @@ def _subset_links(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> Dat
             .drop("word")
         )
         subsets = subsets.unionByName(level)
-    subsets = subsets.select(
-        "node", "size", F.size("words").alias("shared"), F.concat_ws(" ", "words").alias("subset")
-    )
+    subset = F.concat_ws(" ", "words").alias("subset")
+    subsets = scratch.stage(subsets.select("node", "size", F.size("words").alias("shared"), subset))
     hubs = scratch.stage(
         subsets.groupBy("subset")
         .agg(
