@@ -40,7 +40,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         levels.append(roots.select("node", F.array_min("roots").alias("parent")))
         links = roots.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
         edges = scratch.stage(links.where("a != b").distinct())
-    labels = _contract_slices(edges, len(levels), 1)
+    last = _contract_slices(edges, len(levels), 1) if slices else levels.pop()
+    labels = last.toDF("node", "component")
     for parents in reversed(levels):
         known = scratch.stage(labels).toDF("parent", "label")
         label = F.coalesce("label", "parent").alias("component")
@@ -48,6 +49,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels
 
 
+def lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inside one task: for each node below ``size``, the lowest that the edges lead it to."""
+    root = np.arange(size)
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        apart = root[left] != root[right]
+        left, right = root[left][apart], root[right][apart]
+    return root
+
+
 def _contract_slices(edges: DataFrame, level: int, slices: int) -> DataFrame:
     ranks = {f"rank_{end}": F.xxhash64(F.lit(level), end) for end in ("a", "b")}
     return (
@@ -65,12 +78,5 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
     _, first, ends = np.unique(np.r_[rank_a, rank_b], return_index=True, return_inverse=True)
     nodes = np.r_[a, b][first]
-    left, right = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while len(left):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[left] != root[right]
-        left, right = root[left][apart], root[right][apart]
+    root = lowest_reachable(len(nodes), *np.split(ends, 2))
     yield pa.record_batch({"node": nodes, "root": nodes[root]})

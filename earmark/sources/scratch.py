@@ -6,8 +6,12 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earmark.session import session_settings
 from earmark.sources.files import Folder
 
+# Once rows are stored, the shuffle files that led to them only take up the executors' disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names in ``spark.checkpoint.dir``.
@@ -43,7 +47,8 @@ class Scratch(Folder):
         a later join broadcasts them only if they really are small.
         """
         path = self.child(f"stage-{uuid.uuid4().hex}")
-        rows.write.parquet(path)
+        with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+            rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:
