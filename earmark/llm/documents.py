@@ -52,7 +52,8 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns inside the struct ``row``, with ``results`` replacing or following them."""
-    added = dict(results)
+    rows = rows.select("row", *(value.alias(name) for name, value in results.items()))
+    added = {name: F.col(name) for name in results}
     own = {name: added.pop(name.lower(), F.col("row")[name]) for name in _fields(rows)}
     return rows.select(*(value.alias(name) for name, value in (own | added).items()))
 

@@ -234,7 +234,8 @@ def _reassemble(group: pa.Table) -> pa.Table:
     segments.sort(key=lambda segment: segment["number"])
     first, blocks = segments[0], {segment["number"]: segment["block"] for segment in segments}
     declared = warc_format.number_in(segments[-1]["fields"], "warc-segment-total-length")
-    record = Record(first["fields"] | {"warc-record-id": first["origin"]}, b"".join(blocks.values()))
+    fields = first["fields"] | {"warc-record-id": first["origin"]}
+    record = Record(fields, b"".join(blocks.values()))
     fault = None
     if any(segment["block"] != blocks[segment["number"]] for segment in segments):
         fault = "conflicting_segments"
