@@ -170,7 +170,8 @@ def _screen_tile(tile: pa.Table, threshold: float) -> pa.Table:
         bound += errors * (1 + row_errors[strip].max())
         possible[strip] = bound >= (threshold - _ROUNDING_MARGIN - row_errors[strip, None])
     if len(blocks) == 1:
-        possible = np.triu(possible, 1)
+        # Off the diagonal, a lone block has nothing to meet: the other lacks this dimension.
+        possible = np.triu(possible, 1) & (blocks[0]["low"] == blocks[0]["high"])
     rows, columns = possible.any(axis=1), possible.any(axis=0)
     bits = [row.tobytes() for row in np.packbits(possible[rows][:, columns], axis=1)]
     found = np.r_[row_nodes[rows], nodes[columns]]
