@@ -15,19 +15,25 @@ _SALTS_PER_PARTITION = 16
 def lookup(rows: DataFrame, table: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be very common, to a ``table`` with few rows per key.
 
-    A side within the session's broadcast limit is broadcast. Otherwise a sketch finds the
-    hot keys. Their rows are dealt out over salts by the column ``by``, and the table's rows
-    for those keys are copied to each salt. The copies add up to a few per shuffle partition.
+    A side within the session's broadcast limit is broadcast; otherwise the join is salted.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if estimated_bytes(table) <= limit:
         return rows.join(F.broadcast(table), key, how)
     if how == "inner" and estimated_bytes(rows) <= limit:
         return F.broadcast(rows).join(table, key, how)
+    return salted_join(rows, table, key, by, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, by: str, how: str) -> DataFrame:
+    """Like :func:`lookup`, with one plan for inputs of every size.
+
+    A sketch finds the hot keys. Their rows are dealt out over salts by the column ``by``, and
+    the table's rows for those keys are copied to each salt. The copies add up to a few per
+    shuffle partition.
+    """
     hot = _salts_of_hot_keys(rows, F.xxhash64(key))
-    if not hot:
-        return rows.join(table, key, how)
-    by_key = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
+    by_key = F.create_map(*map(F.lit, chain.from_iterable(hot.items()))).cast("map<bigint, int>")
     salts = F.coalesce(by_key[F.xxhash64(key)], F.lit(1))
     dealt = rows.withColumn("_salt", F.pmod(F.hash(by), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
