@@ -5,21 +5,17 @@ that order comes from Burrows-Wheeler transforms of small shards, which are buil
 and then merged by interleave refinement (see :mod:`earmark.llm.bwt`).
 
 One merge over the whole corpus would shuffle every byte once per pass. So the corpus is first
-partitioned in a way that keeps equal windows together. Each window has an *anchor*, the
-substring with the lowest hash inside it, and neighbouring windows with the same anchor form a
-*piece*. Pieces are routed to buckets by their anchor, and each bucket's shards are merged in
-one task. Three exact steps keep the buckets small:
+cut into pieces whose anchors keep equal windows together (see :mod:`earmark.llm.pieces`). Pieces
+are routed to buckets by their anchor, and each bucket's shards are merged in one task. Three
+steps keep the buckets small without losing a repeat:
 
 * A piece whose anchor occurs nowhere else cannot repeat, and is left out.
 * Equal pieces are counted once; all but the first are repeats from end to end.
 * The pieces of an anchor that would fill a bucket on its own are cut again by longer anchors.
-
-Hashes only route the pieces. What is removed is always decided on the bytes.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earmark.llm import bwt
-from earmark.llm.arrays import absorb, bounded_batches, ranges, runs, starts_of
 from earmark.llm.documents import (
     KEY,
     keyed_texts,
@@ -38,6 +33,7 @@ from earmark.llm.documents import (
     unpacked,
     with_spans,
 )
+from earmark.llm.pieces import sifted_pieces
 from earmark.operators.joins import lookup
 from earmark.sources.scratch import Scratch, stage
 
@@ -83,19 +79,16 @@ def _repeats(
     strings: DataFrame, window: int, anchor: int, bucket_bytes: int, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame | None]:
     """The repeats in ``(doc, variant, start, data)``, and any pieces that need a longer anchor."""
-    places = scratch.stage(_places_with_shared_anchors(strings, window, anchor, scratch))
-    pieces = scratch.stage(_first_copies(strings, places))
-    copies = places.join(pieces, [*_PLACE, "end"], "left_anti").select(*_PLACE, "end")
-
+    places = scratch.stage(sifted_pieces(strings, window, anchor))
+    copies, contested = places.where("is_copy").select(*_PLACE, "end"), places.where("NOT is_copy")
     weight = F.sum(F.col("end") - F.col("start")).alias("weight")
-    anchors = pieces.groupBy("anchor").agg(weight, F.count("*").alias("pieces")).where("pieces > 1")
-    anchors = scratch.stage(anchors)
+    anchors = scratch.stage(contested.groupBy("anchor").agg(weight))
     is_hot = (F.col("weight") > bucket_bytes) & F.lit(anchor < window)
     needed = F.ceil(F.sum(F.when(~is_hot, F.col("weight"))) / bucket_bytes)
     n_hot, buckets = anchors.agg(F.count_if(is_hot), needed).first()
-    contested = lookup(pieces, anchors, "anchor", "doc")
-    later = _later_windows(contested.where(~is_hot), window, buckets or 1)
-    hot = scratch.stage(contested.where(is_hot).select(*_PLACE, "data")) if n_hot else None
+    pieces = scratch.stage(_with_bytes(lookup(contested, anchors, "anchor", "doc"), strings))
+    later = scratch.stage(_later_windows(pieces.where(~is_hot), window, buckets or 1))
+    hot = pieces.where(is_hot).select(*_PLACE, "data") if n_hot else None
     return copies.unionByName(later), hot
 
 
@@ -113,18 +106,7 @@ def _blocks(docs: DataFrame, window: int) -> DataFrame:
     return keyed_texts(docs).select(*KEY, F.inline(let(_utf8("text"), cut)))
 
 
-def _places_with_shared_anchors(
-    strings: DataFrame, window: int, anchor: int, scratch: Scratch
-) -> DataFrame:
-    columns = "doc long, variant int, string_start int, start int, end int, anchor long"
-    places = scratch.stage(strings.mapInArrow(partial(_cut, window, anchor), columns))
-    shared = places.groupBy("anchor").count().where("count > 1").select("anchor")
-    return lookup(places, scratch.stage(shared), "anchor", "doc", "left_semi")
-
-
-def _first_copies(strings: DataFrame, places: DataFrame) -> DataFrame:
-    """Fetch the pieces' bytes, and keep each distinct piece at its earliest place."""
-
+def _with_bytes(places: DataFrame, strings: DataFrame) -> DataFrame:
     def fetch(data: Column) -> Column:
         def filled(piece: Column) -> Column:
             inside = piece["start"] - F.col("string_start") + 1
@@ -133,15 +115,13 @@ def _first_copies(strings: DataFrame, places: DataFrame) -> DataFrame:
         return F.transform("pieces", filled)
 
     wanted = places.groupBy(*KEY, "string_start").agg(
-        F.collect_set(F.struct("anchor", "start", "end")).alias("pieces")
+        F.collect_set(F.struct("anchor", "weight", "start", "end")).alias("pieces")
     )
     return (
-        strings.withColumnRenamed("start", "string_start")
+        strings.dropDuplicates(_PLACE)
+        .withColumnRenamed("start", "string_start")
         .join(wanted, [*KEY, "string_start"])
         .select(*KEY, F.inline(let(F.col("data"), fetch)))
-        .groupBy("anchor", "data")
-        .agg(F.min(F.struct(*_PLACE, "end")).alias("first"))
-        .select("anchor", "data", "first.*")
     )
 
 
@@ -164,51 +144,6 @@ def _later_windows(pieces: DataFrame, window: int, buckets: int) -> DataFrame:
     )
 
 
-def _cut(window: int, anchor: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut strings into maximal runs of windows that have their anchor at the same place."""
-    for batch in bounded_batches(batches, "data", _BLOCK_BYTES):
-        strings = batch["data"].to_pylist()
-        lengths = np.array([len(string) for string in strings])
-        string_starts = starts_of(lengths)
-        hashes = _substring_hashes(b"".join(strings), anchor)
-        chosen = _lowest_ahead(hashes, window - anchor + 1)
-        chosen[ranges(string_starts + lengths - window + 1, np.full_like(lengths, window - 1))] = -1
-        starts, ends = runs(chosen)
-        starts, ends = starts[chosen[starts] >= 0], ends[chosen[starts] >= 0]
-        owner = np.searchsorted(string_starts, starts, side="right") - 1
-        shift = (batch["start"].to_numpy() - string_starts)[owner]
-        yield pa.record_batch(
-            {
-                **{name: batch[name].take(owner) for name in KEY},
-                "string_start": batch["start"].take(owner),
-                "start": (starts + shift).astype(np.int32),
-                "end": (ends + shift + window - 1).astype(np.int32),
-                "anchor": hashes[chosen[starts]].view(np.int64),
-            }
-        )
-
-
-def _substring_hashes(data: bytes, size: int) -> np.ndarray:
-    """The hash of the ``size`` bytes at each place, with zeros beyond the end."""
-    words = np.ndarray(len(data) + size, "<u8", data + bytes(size + 8), strides=(1,))
-    words = words & np.uint64(256 ** min(size, 8) - 1)
-    hashes = np.ones(len(data), dtype=np.uint64)
-    for offset in (*range(0, size - 8, 8), max(size - 8, 0)):
-        hashes = absorb(hashes, words[offset : offset + len(data)])
-    return hashes
-
-
-def _lowest_ahead(hashes: np.ndarray, span: int) -> np.ndarray:
-    """For each place, the first place of the lowest hash among the ``span`` from there on."""
-    lowest = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
-    covered = 1
-    while covered < span:
-        step = min(covered, span - covered)
-        lowest[:-step] = np.minimum(lowest[:-step], lowest[step:])
-        covered += step
-    return lowest.astype(np.int32)
-
-
 def _transform_shard(pieces: pa.Table) -> pa.Table:
     transform = bwt.transform(pieces["data"].to_pylist())
     shard = {"bucket": pieces["bucket"][:1], "transform": [transform]}
