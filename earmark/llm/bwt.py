@@ -33,31 +33,38 @@ def transform(strings: Sequence[bytes]) -> bytes:
 def merge(transforms: Sequence[bytes], depth: int) -> Merged:
     """Interleave the shards' rows until they are sorted by their first ``depth`` symbols.
 
-    The interleave starts as one shard after another. A pass deals its rows out by their symbol,
-    keeping their order, and steps each to the suffix that is one symbol longer. That extends the
-    sorted prefix by one symbol without comparing any suffixes. Neighbours that came from the
-    same block of equal prefixes and have the same symbol stay in one block, and the number of
-    passes for which they do is their common prefix.
+    The interleave starts as one shard after another, in one *block* of equal prefixes per first
+    symbol. A pass deals the rows out by the symbol before them, keeping their order, and steps
+    each to the suffix that is one symbol longer. That extends the sorted prefix by one symbol
+    without comparing any suffixes. A block splits between neighbours that came from different
+    blocks, and the pass in which that happens is their common prefix. A row that is alone in
+    its block has found its place, and later passes skip it.
     """
     shards = [np.frombuffer(shard, dtype=np.uint8) for shard in transforms]
     symbols = np.concatenate(shards)
     longer, ends = _steps(shards)
-    counts = np.bincount(symbols)
-    symbol_starts = (np.cumsum(counts) - counts)[counts > 0]
-
-    interleave = np.arange(len(symbols))
-    block = np.zeros(len(symbols), dtype=np.int32)
-    opens_block = np.ones(len(symbols), dtype=bool)
-    common_prefix = np.zeros(len(symbols), dtype=np.min_scalar_type(depth))
-    for _ in range(depth):
-        dealt = np.argsort(symbols.take(interleave), kind="stable")
-        interleave, block = longer.take(interleave.take(dealt)), block.take(dealt)
-        interleave[: len(ends)] = ends
-        np.not_equal(block[1:], block[:-1], out=opens_block[1:])
-        opens_block[: len(ends)] = opens_block[symbol_starts] = True
-        common_prefix += ~opens_block
-        block = opens_block.astype(np.int32)
-        np.cumsum(block, out=block)
+    shorter = np.empty_like(longer)
+    shorter[longer] = np.arange(len(symbols))
+
+    dealt = np.argsort(symbols, kind="stable")
+    interleave, initials = longer[dealt], symbols[dealt]
+    opens_block = np.r_[True, (initials[1:] != initials[:-1]) | (initials[1:] == 0), True]
+    common_prefix = np.where(opens_block[:-1], 0, depth)
+    rows, slots, hand = interleave.copy(), np.arange(len(symbols)), symbols.copy()
+    for length in range(1, depth):
+        block = np.cumsum(opens_block.view(np.uint8), dtype=np.int32)
+        is_alone = opens_block[:-1] & opens_block[1:]
+        alone = np.flatnonzero(is_alone)
+        interleave[slots[alone]] = rows[alone]
+        # Rows that lead to a settled one are dealt to the front, where they are dropped.
+        hand[shorter[rows[alone]]] = 0
+        slots, opens_block = slots[~is_alone], np.append(opens_block[:-1][~is_alone], True)
+        dealt = np.argsort(hand.take(rows), kind="stable")[len(alone) :]
+        rows, block = longer.take(rows.take(dealt)), block.take(dealt)
+        splits = np.flatnonzero((block[1:] != block[:-1]) > opens_block[1:-1]) + 1
+        common_prefix[slots[splits]] = length
+        opens_block[splits] = True
+    interleave[slots] = rows
     string, start = _locate(symbols, longer, ends)
     return Merged(string[interleave], start[interleave], common_prefix)
 
