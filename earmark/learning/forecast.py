@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from earmark.functions.numbers import total
 from earmark.functions.times import day_of, timestamp
+from earmark.operators.joins import lookup
 from earmark.sources.scratch import stage
 
-HISTORY_DAYS = 112
 RECENT_DAYS = 28
 SHARE_HALF_LIFE_DAYS = 42
 
@@ -22,11 +22,11 @@ SHARE_HALF_LIFE_DAYS = 42
 def forecast_volume(feedback: DataFrame, start: date, horizon: int = 7) -> DataFrame:
     """``(source, day, forecast, baseline)`` for ``horizon`` days from ``start``.
 
-    Only rows created before ``start`` are read. The sources are those active in the last
+    It learns from all rows created before ``start``. The sources are those active in the last
     ``RECENT_DAYS``, and ``baseline`` is their plain daily mean over that time.
     """
     rows, age = F.col("rows"), F.datediff(F.lit(start), "day")
-    history = stage(_daily_volume(feedback, start - timedelta(HISTORY_DAYS), start))
+    history = stage(_daily_volume(feedback, date.min, start))
     calendar = _expected_totals(history, start, horizon)
     normality = F.least(F.try_divide(F.col("expected") + 1, rows), F.lit(1.0))
     weight = F.pow(0.5, age / SHARE_HALF_LIFE_DAYS) * normality**2
@@ -35,8 +35,7 @@ def forecast_volume(feedback: DataFrame, start: date, horizon: int = 7) -> DataF
     )
     ahead = calendar.where(age <= 0).agg(F.collect_list(F.struct("day", "expected")))
     return (
-        # The weights have one row for each of HISTORY_DAYS.
-        history.join(F.broadcast(weights), "day")
+        lookup(history, stage(weights), "day", by="source")
         .groupBy("source")
         .agg(
             F.sum(F.col("weight") * rows).alias("share"),
@@ -70,10 +69,9 @@ def _daily_volume(feedback: DataFrame, first: date, end: date) -> DataFrame:
 
 def _expected_totals(history: DataFrame, start: date, horizon: int) -> DataFrame:
     """For every day of history and horizon: its weekday's median, scaled to the recent level."""
-    offset = F.col("id").cast("int")
-    days = history.sparkSession.range(-HISTORY_DAYS, horizon, numPartitions=1).select(
-        F.date_add(F.lit(start), offset).alias("day"), F.when(offset < 0, 0).alias("rows")
-    )
+    first, last = F.least(F.min("day"), F.lit(start)), F.lit(start + timedelta(horizon - 1))
+    days = history.agg(F.explode(F.sequence(first, last)).alias("day"))
+    days = days.withColumn("rows", F.when(F.col("day") < start, 0))
     is_recent = F.datediff(F.lit(start), "day") <= RECENT_DAYS
     all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.dayofweek("day"))
     median = F.median("rows")

@@ -133,3 +133,19 @@ def test_topics_account_for_every_row_and_none_swallows_the_rest(spark, request,
     size = Dataset(spark, folder).feedback.count()
     assert sum(row.row_count for row in result) == size
     assert all(row.keywords and row.row_count < size / 4 for row in result if row.topic is not None)
+
+
+def test_a_word_in_under_a_thousandth_of_the_rows_can_name_a_topic(spark):
+    texts = ["parcel courier late"] * 1500 + ["dark mode lovely"] * 1500 + ["battery smoke"] * 2
+    result = topics.feedback_topics(frame(spark, [record(0, text=t) for t in texts]), topics=3)
+    assert ("battery, smoke", 2) in tuples(result, "keywords", "row_count")
+
+
+def test_the_forecast_learns_from_days_long_past(spark):
+    start = at("2024-01-01")
+    sources = {back: "old" if back > 150 or back == 1 else "new" for back in range(1, 300)}
+    rows = [record(0, source=s, created_at=start - timedelta(back)) for back, s in sources.items()]
+    result = forecast.forecast_volume(frame(spark, rows), start.date(), horizon=1)
+    weights = {back: 0.5 ** (back / forecast.SHARE_HALF_LIFE_DAYS) for back in sources}
+    share = sum(weights[back] for back in sources if sources[back] == "old") / sum(weights.values())
+    assert dict(tuples(result, "source", "forecast"))["old"] == pytest.approx(share)
