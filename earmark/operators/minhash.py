@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from earmark.functions.numbers import is_similar, reaches
 from earmark.operators.joins import lookup
+from earmark.operators.prefixes import rare_signatures
 from earmark.operators.rows import first_per_key, last_per_key
 from earmark.sources.scratch import Scratch
 
@@ -24,7 +25,8 @@ def find_similar(
     probability ``recall``; better or more matches are found more surely.
 
     A probe first tries one member of each of its buckets, which settles large families of
-    near-copies at linear cost. Only probes left without a match try all other members.
+    near-copies at linear cost. Probes left without a match then try those other members with
+    which they also share a signature of rare words, as any real match does.
     """
     scratch = Scratch(probes.sparkSession)
     probes = scratch.stage(_hashed(probes)).where("size > 0")
@@ -37,7 +39,14 @@ def find_similar(
 
     first_pairs = lookup(wanted, first_per_key(members, "bucket", "match_id"), "bucket", by="id")
     settled = scratch.stage(_best_matches(first_pairs, probes, corpus, threshold))
-    other_pairs = lookup(wanted.join(settled, "id", "left_anti"), members, "bucket", by="id")
+    unsettled = probes.join(settled, "id", "left_anti")
+    signed = scratch.stage(_usable_signatures(unsettled, corpus, threshold, scratch))
+    cell = F.xxhash64("bucket", "signature").alias("cell")
+    asking = wanted.join(signed.where("is_probe").selectExpr("node AS id", "signature"), "id")
+    holding = signed.where("NOT is_probe").selectExpr("node AS match_id", "signature")
+    holding = members.join(holding, "match_id").select("match_id", "match_size", cell)
+    asking = scratch.stage(asking.select("id", "size", cell))
+    other_pairs = lookup(asking, holding, "cell", by="id")
     return settled.unionByName(_best_matches(other_pairs, probes, corpus, threshold))
 
 
@@ -75,6 +84,30 @@ def _as_seen_by(
     )
 
 
+def _usable_signatures(
+    probes: DataFrame, corpus: DataFrame, threshold: Fraction, scratch: Scratch
+) -> DataFrame:
+    """Both sides' signatures, without those that come too late in a set for any other holder.
+
+    That depends only on sizes and positions, so it is settled once for all sets of one shape.
+    """
+    sets = probes.selectExpr("true AS is_probe", "id AS node", "size", "words").union(
+        corpus.selectExpr("false", "match_id", "match_size", "match_words")
+    )
+    shape = F.struct("is_probe", "signature", "size", "skipped").alias("shape")
+    signed = scratch.stage(rare_signatures(sets, threshold, scratch)).select("*", shape)
+    shapes = scratch.stage(signed.select("signature", "shape").distinct())
+    one = shapes.where("shape.is_probe").toDF("signature", "one")
+    other = shapes.where("NOT shape.is_probe").toDF("signature", "other")
+    at_most = F.expr("least(one.size - one.skipped, other.size - other.skipped)")
+    usable = (
+        one.join(other, "signature")
+        .where(is_similar(at_most, F.col("one.size"), F.col("other.size"), threshold))
+        .select(F.explode(F.array("one", "other")).alias("shape"))
+    )
+    return lookup(signed, scratch.stage(usable.distinct()), "shape", "node", "left_semi")
+
+
 def _buckets(sets: str, bands: int, width: int) -> Column:
     """A row with a ``bucket`` number per band, for each non-empty hashed set in ``sets``."""
     multipliers = np.random.default_rng(0).integers(2**63, size=(bands, width), dtype=np.int64) | 1

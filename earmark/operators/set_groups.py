@@ -7,12 +7,13 @@ clique. Short sets, which is nearly all of them, need no comparison at all.
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earmark.functions.numbers import floor_div, is_similar
+from earmark.functions.numbers import is_similar
 from earmark.operators.components import connected_components
 from earmark.operators.joins import lookup
+from earmark.operators.prefixes import rare_signatures, spare_words
 from earmark.sources.scratch import Scratch
 
 # A set is short if it cannot have more than this many words that a similar set lacks.
@@ -45,7 +46,7 @@ def _subset_links(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> Dat
     subsets = level
     for dropped in range(1, _MAX_DROPPED + 1):
         level = (
-            level.where(_spare_words(F.col("size"), threshold) >= dropped)
+            level.where(spare_words(F.col("size"), threshold) >= dropped)
             .withColumn("word", F.explode("words"))
             .where(F.col("word") > F.col("last"))
             .withColumns({"words": F.array_remove("words", F.col("word")), "last": F.col("word")})
@@ -73,22 +74,22 @@ def _subset_links(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> Dat
 def _add_long_links(
     links: DataFrame, sets: DataFrame, long_size: int, threshold: Fraction, scratch: Scratch
 ) -> DataFrame:
-    """Add the links that involve a long set, by prefix filtering (Xiao et al., WWW 2008).
+    """Add the links that involve a long set.
 
-    Similar sets share one of their rarest words. Each set is first compared with just one
-    leader per such word, which connects families of near-copies at linear cost. After
-    that, the members of a word's largest component need not meet one another.
+    Similar sets share a signature of their rarest words. Each set is first compared with just
+    one leader per signature, which connects families of near-copies at linear cost. After
+    that, the members of a signature's largest component need not meet one another.
     """
-    prefixes = scratch.stage(_rarest_words(sets, threshold, scratch))
-    leaders = scratch.stage(prefixes.groupBy("word").agg(F.min_by("node", "size").alias("b")))
-    to_leader = lookup(prefixes, leaders, "word", by="node").select(F.col("node").alias("a"), "b")
+    signed = scratch.stage(_signatures(sets, threshold, scratch))
+    leaders = scratch.stage(signed.groupBy("signature").agg(F.min_by("node", "size").alias("b")))
+    to_leader = lookup(signed, leaders, "signature", by="node").withColumnRenamed("node", "a")
     links = scratch.stage(links.unionByName(_verified(to_leader, sets, threshold, scratch)))
 
-    placed = prefixes.join(connected_components(links), "node", "left")
+    placed = signed.join(connected_components(links), "node", "left")
     placed = scratch.stage(placed.withColumn("component", F.coalesce("component", "node")))
-    sizes = placed.groupBy("word", "component").count()
-    largest = scratch.stage(sizes.groupBy("word").agg(F.max_by("component", "count").alias("main")))
-    placed = scratch.stage(lookup(placed, largest, "word", by="node"))
+    sizes = placed.groupBy("signature", "component").count().groupBy("signature")
+    largest = scratch.stage(sizes.agg(F.max_by("component", "count").alias("main")))
+    placed = scratch.stage(lookup(placed, largest, "signature", by="node"))
     inside, outside = placed.where("component = main"), placed.where("component != main")
     is_long = F.col("size") >= long_size
     candidates = _candidates(outside.where(is_long), placed, threshold).unionByName(
@@ -98,35 +99,29 @@ def _add_long_links(
 
 
 def _candidates(larger: DataFrame, smaller: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs that share a rare word and pass two cheap upper bounds on their shared words."""
+    """Pairs that share a signature and pass two cheap upper bounds on their shared words."""
     # The smaller set of a pair has fewer words to spare, so fewer of its words are needed.
-    needed = _spare_words(F.col("size"), 2 * threshold / (1 + threshold)) + 1
-    smaller = smaller.where(F.col("rarity") <= needed)
+    spare = spare_words(F.col("size"), 2 * threshold / (1 + threshold))
+    smaller = smaller.where(F.col("skipped") <= spare)
     sizes = (F.col("a_size"), F.col("b_size"))
-    # From the rarest word that two sets share, only their commoner words can still match.
+    # After the rarest words that two sets share, only their commoner words can still match.
     by_position = F.least("a_remaining", "b_remaining")
     # Each bit in which the masks differ stands for a word that only one of the sets has.
     by_mask = (sum(sizes) - F.bit_count(F.col("a_mask").bitwiseXOR(F.col("b_mask")))) / 2
     return (
-        lookup(_as_side(larger, "a"), _as_side(smaller, "b"), "word", by="a")
+        lookup(_as_side(larger, "a"), _as_side(smaller, "b"), "signature", by="a")
         .where("a_size >= b_size AND a_component != b_component")
         .where(is_similar(F.least(by_position, by_mask), *sizes, threshold))
     )
 
 
-def _rarest_words(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """For each set, one more of its rarest words than a similar set could lack."""
+def _signatures(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """The signatures that more than one set has, with the size and a bit mask of each holder."""
     mask = F.expr("aggregate(words, 0L, (bits, word) -> bits | shiftleft(1L, hash(word) & 63))")
-    described = sets.withColumns({"size": F.size("words"), "mask": mask})
-    words = described.select("node", "size", "mask", F.explode("words").alias("word"))
-    rarity = F.row_number().over(Window.partitionBy("node").orderBy("count", "word"))
-    return (
-        lookup(words, scratch.stage(words.groupBy("word").count()), "word", by="node")
-        .withColumn("rarity", rarity)
-        .where(F.col("rarity") <= _spare_words(F.col("size"), threshold) + 1)
-        .where("count > 1")
-        .drop("count")
-    )
+    described = sets.select("node", "words", F.size("words").alias("size"), mask.alias("mask"))
+    signed = scratch.stage(rare_signatures(described, threshold, scratch))
+    shared = scratch.stage(signed.groupBy("signature").count().where("count > 1"))
+    return lookup(signed, shared, "signature", "node", "left_semi")
 
 
 def _verified(
@@ -143,10 +138,5 @@ def _verified(
 
 def _as_side(placed: DataFrame, side: str) -> DataFrame:
     details = (F.col(name).alias(f"{side}_{name}") for name in ("size", "mask", "component"))
-    remaining = (F.col("size") - F.col("rarity") + 1).alias(f"{side}_remaining")
-    return placed.select("word", F.col("node").alias(side), remaining, *details)
-
-
-def _spare_words(size: Column, share: Fraction) -> Column:
-    """How many words a set can lose while keeping at least ``share`` of them."""
-    return floor_div(size * (share.denominator - share.numerator), F.lit(share.denominator))
+    remaining = (F.col("size") - F.col("skipped")).alias(f"{side}_remaining")
+    return placed.select("signature", F.col("node").alias(side), remaining, *details)

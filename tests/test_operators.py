@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from earmark.operators import minhash, set_groups
 from earmark.operators.components import connected_components
 from earmark.operators.joins import lookup
 from earmark.operators.minhash import band_shape, find_similar
@@ -111,3 +112,35 @@ def test_matches_are_exact_and_nearly_all_are_found(spark):
 def test_bands_keep_the_recall_at_any_scale(corpus_size):
     bands, width = band_shape(corpus_size, Fraction(7, 10), 0.95)
     assert 1 - (1 - 0.7**width) ** bands >= 0.95
+
+
+@pytest.fixture
+def joined_pairs(monkeypatch):
+    """The sizes of the joins that pair sets with one another."""
+    sizes = []
+
+    def counting(rows, table, key, *others, **named):
+        joined = lookup(rows, table, key, *others, **named)
+        if key == "cell" or {"a_mask", "b_mask"} <= set(joined.columns):
+            sizes.append(joined.count())
+        return joined
+
+    for module in (minhash, set_groups):
+        monkeypatch.setattr(module, "lookup", counting)
+    return sizes
+
+
+def test_boilerplate_makes_no_candidates(spark, joined_pairs):
+    dice, template = random.Random(3), [f"common{n}" for n in range(12)]
+    sets = [template + [f"w{n}" for n in dice.sample(range(3000), 4)] for _ in range(2000)]
+    rows = frame(spark, list(enumerate(sets)), "id bigint, words array<string>")
+    find_similar(rows.where("id % 2 = 0"), rows.where("id % 2 = 1"), Fraction(7, 10))
+    assert sum(joined_pairs) < len(sets)
+
+
+def test_long_unrelated_sets_hardly_meet(spark, joined_pairs):
+    dice = random.Random(4)
+    sets = [sorted(f"w{n}" for n in dice.sample(range(2000), 20)) for _ in range(2000)]
+    rows = frame(spark, list(enumerate(sets)), "node bigint, words array<string>")
+    assert similarity_groups(rows, Fraction(4, 5)).isEmpty()
+    assert 0 < sum(joined_pairs) < 2 * len(sets)
