@@ -104,37 +104,41 @@ def outage_periods(calls: DataFrame, min_calls: int = 3) -> DataFrame:
 def peak_calls_in_flight(calls: DataFrame) -> DataFrame:
     """For each model and hour, the most calls in flight at the start of any call.
 
-    A call is +1 at its start and -1 at its end. Running sums are taken within each minute,
-    in parallel, and then offset by the balance of the minutes before; no task ever sorts
-    all calls of a model.
+    A call is +1 at its start and -1 at its end. Running sums are taken within each second, in
+    parallel, and then offset by the balance of the seconds and minutes before; no task ever
+    sorts more than a second's instants.
     """
     end = F.col("start") + F.col("latency_ms").cast("long") * 1000
     edges = F.create_map(F.lit(1), "start", F.lit(-1), end)
-    within_minute = Window.partitionBy("model_name", "minute").orderBy("instant")
-    minutes = (
+    spans = (
         calls.where(F.col("latency_ms") > 0)
         .withColumn("start", epoch_micros(F.col("called_at")))
         .select("model_name", F.explode(edges).alias("step", "instant"))
         .groupBy("model_name", "instant")
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("calls"))
-        .withColumn("minute", floor_div(F.col("instant"), F.lit(MICROS_PER_MINUTE)))
-        .withColumn("level", F.sum("change").over(within_minute))
-        .groupBy("model_name", "minute")
-        .agg(
-            F.sum("change").alias("change"),
-            F.sum("calls").alias("calls"),
-            F.max(F.when(F.col("calls") > 0, F.col("level"))).alias("peak"),
-        )
+        .withColumn("peak", F.when(F.col("calls") > 0, F.col("change")))
     )
-    balance = F.sum("change").over(Window.partitionBy("model_name").orderBy("minute"))
-    hour = hour_of(from_epoch_micros(F.col("minute") * MICROS_PER_MINUTE))
+    for length in (1_000_000, MICROS_PER_MINUTE):
+        spans = spans.withColumn("span", floor_div(F.col("instant"), F.lit(length)) * length)
+        spans = (
+            spans.withColumn("peak", _peak_within("model_name", "span"))
+            .groupBy("model_name", F.col("span").alias("instant"))
+            .agg(*(F.sum(n).alias(n) for n in ("change", "calls")), F.max("peak").alias("peak"))
+        )
+    hour = hour_of(from_epoch_micros(F.col("instant")))
     return (
-        minutes.withColumn("peak", F.col("peak") + balance - F.col("change"))
+        spans.withColumn("peak", _peak_within("model_name"))
         .where(F.col("calls") > 0)
         .groupBy("model_name", hour.alias("hour_start"))
         .agg(F.sum("calls").alias("calls"), F.max("peak").alias("peak_in_flight"))
     )
 
 
+def _peak_within(*group: str) -> Column:
+    """A span's own peak, raised by the balance of the spans before it in its group."""
+    balance = F.sum("change").over(Window.partitionBy(*group).orderBy("instant"))
+    return F.col("peak") + balance - F.col("change")
+
+
 def _ids_where(condition: Column) -> Column:
     return total(F.when(condition, F.col("ids")))
