@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 from earmark import schema
 from earmark.labelling.backends import ChatBackend, HttpChat, LoggingBackend, ReplayBackend
 from earmark.labelling.extraction import Labeller
-from earmark.plans import corrections, ingest, publish, scheduled, upkeep
+from earmark.plans import corrections, erasure, ingest, publish, scheduled, upkeep
 from earmark.reports.issues import issues
-from earmark.reports.summary import summary_last_days
+from earmark.reports.summary import recent_summaries
 from earmark.session import build_session
-from earmark.sources.table import Table, feedback_table
+from earmark.sources.database import FeedbackDatabase
+from earmark.sources.scratch import Scratch
+from earmark.sources.table import Table, feedback_table, queue_table
 from earmark.streaming.ingest import ingest_folder
 
 
@@ -23,19 +25,23 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if getattr(args, "endpoint", None) and not args.model:
         parser.error("--endpoint needs --model")
-    table = feedback_table(SparkSession.getActiveSession() or build_session(), args.table)
+    spark = SparkSession.getActiveSession() or build_session()
+    if getattr(args, "database", None):
+        table = FeedbackDatabase(spark, args.database, side_tables=args.table)
+    else:
+        table = feedback_table(spark, args.table)
     if not args.creates and not table.exists():
         parser.error(f"there is no table at {args.table}")
     args.run(table, args)
 
 
-def _ingest(table: Table, args: argparse.Namespace) -> None:
+def _ingest(table: ingest.Store, args: argparse.Namespace) -> None:
     """Load CSV files, skipping the ids that are stored already."""
     options = ingest.LoadOptions(strict=args.strict)
     print(ingest.ingest_csv(args.path, table, _labeller(table, args), options))
 
 
-def _seed(table: Table, args: argparse.Namespace) -> None:
+def _seed(table: ingest.Store, args: argparse.Namespace) -> None:
     """Create the table, and load CSV files only if it is empty."""
     print(ingest.seed_if_empty(args.path, table, _labeller(table, args)) or "nothing to seed")
 
@@ -46,9 +52,12 @@ def _watch(table: Table, args: argparse.Namespace) -> None:
 
 
 def _drain(table: Table, args: argparse.Namespace) -> None:
-    """Load the queue messages, in Parquet, that arrived since the last run."""
-    messages = table.spark.read.schema(schema.MESSAGES).parquet(args.path)
-    result = scheduled.ingest_until(args.until, messages, table, _labeller(table, args))
+    """Load the messages, in a queue table or plain Parquet, that arrived since the last run."""
+    queue = queue_table(table.spark, args.path)
+    if not queue.exists():
+        queue = queue_table(table.spark, Scratch(table.spark).path)
+        queue.adopt(args.path)
+    result = scheduled.ingest_until(args.until, queue, table, _labeller(table, args))
     print(result or "that time has been reached already")
 
 
@@ -64,12 +73,29 @@ def _review(table: Table, args: argparse.Namespace) -> None:
     print(f"decided by a review: {decided.count()}")
 
 
+def _relabel(table: Table, args: argparse.Namespace) -> None:
+    """Label the stored rows again with a newer model, except those that a review decided."""
+    corrections.relabel(table, _labeller(table, args), args.name).groupBy("outcome").count().show()
+
+
+def _erase(table: Table, args: argparse.Namespace) -> None:
+    """Erase the feedback that requests, in Parquet, name; prints the folders left to delete."""
+    requests = table.spark.read.schema(schema.ERASURE_REQUESTS).parquet(args.path)
+    ids = requests.withColumnRenamed("feedback_id", "id")
+    print(*erasure.erase(ids, table, args.exports, args.as_of), sep="\n")
+
+
+def _rollup(table: Table, args: argparse.Namespace) -> None:
+    """Bring the daily count table at the given path up to date."""
+    upkeep.refresh_rollup(table, upkeep.rollup_table(table.spark, args.path))
+
+
 def _compact(table: Table, _args: argparse.Namespace) -> None:
     """Rewrite the table so that reads by date, category or urgency skip most of it."""
     upkeep.relayout(table)
 
 
-def _export(table: Table, args: argparse.Namespace) -> None:
+def _export(table: ingest.Store, args: argparse.Namespace) -> None:
     """Write the six standard reports to a folder as JSON."""
     publish.export_reports(table, args.path, args.as_of)
 
@@ -80,7 +106,7 @@ def _show(table: Table, args: argparse.Namespace) -> None:
     if args.report == "issues":
         report = issues(feedback, args.urgency, args.category)
     elif args.report == "summary" and args.days:
-        report = summary_last_days(feedback, [args.days], args.as_of)
+        report = recent_summaries(table, [args.days], args.as_of)
     else:
         report = publish.served_reports(feedback, args.as_of)[args.report]
     report.show(args.rows, truncate=False)
@@ -111,6 +137,8 @@ def _parser() -> argparse.ArgumentParser:
     path.add_argument("path")
     clock = argparse.ArgumentParser(add_help=False)
     clock.add_argument("--as-of", type=datetime.fromisoformat, help="the time to take as now")
+    store = argparse.ArgumentParser(add_help=False)
+    store.add_argument("--database", help="JDBC URL for the rows; --table then holds side tables")
 
     parser = argparse.ArgumentParser(prog="earmark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -122,17 +150,22 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run, creates=creates)
         return command
 
-    load = add(_ingest, path, model, creates=True)
+    load = add(_ingest, path, model, store, creates=True)
     load.add_argument("--strict", action="store_true", help="fail on any unusable record")
-    add(_seed, path, model, creates=True)
+    add(_seed, path, model, store, creates=True)
     watch = add(_watch, path, model, creates=True)
     watch.add_argument("--every", default="1 minute", help="how often to look for new files")
     drain = add(_drain, path, model, creates=True)
     drain.add_argument("--until", type=datetime.fromisoformat, required=True, help="cut-off time")
     add(_retry, model)
     add(_review, path)
+    relabel = add(_relabel, model)
+    relabel.add_argument("--name", required=True, help="repeat it to resume this backfill")
+    erase = add(_erase, path, clock)
+    erase.add_argument("--exports", help="folder of exported reports to write anew")
+    add(_rollup, path)
     add(_compact)
-    add(_export, path, clock)
+    add(_export, path, clock, store)
     show = add(_show, clock)
     show.add_argument("report", choices=publish.REPORTS)
     show.add_argument("--urgency", help="for issues: only this urgency")

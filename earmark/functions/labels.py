@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from earmark.schema import LABELS, MAX_SUMMARY_LENGTH
+from earmark.schema import INSIGHT_COLUMNS, LABELS, MAX_SUMMARY_LENGTH
 
 
 def is_processed() -> Column:
@@ -36,3 +36,10 @@ def insight_faults() -> dict[str, Column]:
 def first_insight_fault() -> Column:
     """The name of the insight's first fault, or null if it is valid."""
     return F.coalesce(*(F.when(test, name) for name, test in insight_faults().items()))
+
+
+def invalid_fields() -> Column:
+    """The insight columns that are missing or not allowed, in their order, joined by commas."""
+    faults = insight_faults()
+    tests = {name: faults.get(f"bad_{name}", faults["bad_summary"]) for name in INSIGHT_COLUMNS}
+    return F.concat_ws(",", *(F.when(test, name) for name, test in tests.items()))

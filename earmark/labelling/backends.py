@@ -1,7 +1,9 @@
 """Model backends: what answers a frame of prompts."""
 
 import json
+import math
 import os
+import random
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -9,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
+from urllib.error import HTTPError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,11 +21,16 @@ from pyspark.sql.types import StructType
 
 from earmark.functions.times import utc
 from earmark.operators.rows import first_per_key
+from earmark.sources.scratch import Scratch
 from earmark.sources.table import Table
 
 # Takes a chat-completions request body and returns the response body; may raise.
 ChatClient = Callable[[dict], dict]
 
+# The HTTP statuses with which a service asks its callers to slow down.
+_BUSY = (429, 503)
+_LONGEST_WAIT_SECONDS = 300
+
 _USAGE = {"prompt_tokens": "prompt_tokens", "completion_tokens": "reply_tokens"}
 _OUTCOME = pa.schema(
     {
@@ -47,11 +55,14 @@ class Backend(Protocol):
 class ChatBackend:
     """Sends each prompt to a chat model as one user message and keeps the first choice.
 
-    ``connect`` is called once per task and returns a thread-safe client. At most
-    ``tasks * calls_per_task`` calls are in flight, which is the knob for a rate limit;
-    ``tasks`` defaults to the cluster's parallelism. A call that raises fills that row's
-    ``error`` and affects no other row. A failing ``connect`` is a setup mistake and fails
-    the job.
+    ``connect`` is called once per task and returns a thread-safe client. A task gets about
+    ``rows_per_task`` prompts at most, which is all that losing it can cost. If ``tasks`` is
+    given, only so many run at a time, and so at most ``tasks * calls_per_task`` calls are in
+    flight: the knob for a rate limit.
+
+    A busy service (HTTP 429 or 503) is asked again after each of ``busy_waits`` seconds, or as
+    late as it demands. Any other call that raises fills that row's ``error`` and affects no
+    other row. A failing ``connect`` is a setup mistake and fails the job.
     """
 
     connect: Callable[[], ChatClient]
@@ -60,16 +71,30 @@ class ChatBackend:
     temperature: float = 0.2
     tasks: int | None = None
     calls_per_task: int = 8
+    rows_per_task: int = 10_000
+    busy_waits: tuple[float, ...] = (1, 2, 4, 8, 16, 32)
 
     def answer(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
-        """The calls are made whenever the result is computed, so stage it before reuse."""
+        """The calls may be made whenever the result is computed, so stage it before reuse."""
         return self.call(requests).select(*requests.drop("prompt").columns, "reply", "error")
 
     def call(self, requests: DataFrame) -> DataFrame:
         """Like :meth:`answer`, with each call's start, duration and token usage as well."""
+        spark, needed = requests.sparkSession, math.ceil(requests.count() / self.rows_per_task)
+        tasks = self.tasks or max(needed, spark.sparkContext.defaultParallelism)
+        if needed <= tasks:
+            return self._call_in_tasks(requests, tasks)
+        waves, scratch = math.ceil(needed / tasks), Scratch(spark)
+        dealt = requests.repartition(waves).withColumn("_wave", F.spark_partition_id())
+        dealt = scratch.stage(dealt)
+        for wave in range(waves):
+            answers = self._call_in_tasks(dealt.where(F.col("_wave") == wave).drop("_wave"), tasks)
+            answers.write.parquet(scratch.child("answers"), mode="append")
+        return spark.read.parquet(scratch.child("answers"))
+
+    def _call_in_tasks(self, requests: DataFrame, tasks: int) -> DataFrame:
         outcome = from_arrow_schema(_OUTCOME, prefer_timestamp_ntz=True)
         columns = StructType([*requests.drop("prompt").schema, *outcome])
-        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
         return requests.repartition(tasks).mapInArrow(self._call_batches, columns)
 
     def _call_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,12 +115,25 @@ class ChatBackend:
         }
         called_at, started = utc(), time.monotonic()
         try:
-            outcome = _read_response(client(request))
+            outcome = _read_response(self._send_patiently(client, request))
         except Exception as error:
             outcome = {"error": f"{type(error).__name__}: {error}".encode(errors="replace")}
         latency_ms = int((time.monotonic() - started) * 1000)
         return outcome | {"called_at": called_at, "latency_ms": latency_ms}
 
+    def _send_patiently(self, client: ChatClient, request: dict) -> dict:
+        for wait in self.busy_waits:
+            try:
+                return client(request)
+            except HTTPError as error:
+                if error.code not in _BUSY:
+                    raise
+                demand = (error.headers or {}).get("Retry-After", "")
+                wait = max(wait, int(demand)) if demand.isdecimal() else wait
+                # Waits are spread, so that the callers do not all come back at once.
+                time.sleep(min(wait, _LONGEST_WAIT_SECONDS) * random.uniform(1, 1.5))
+        return client(request)
+
 
 @dataclass(frozen=True)
 class LoggingBackend:

@@ -19,6 +19,32 @@ from earmark.sources.scratch import Scratch, stage
 MAX_ATTEMPTS = 3
 
 
+@dataclass(frozen=True)
+class Attempts:
+    """Every attempt that was made for some rows, and the number of rows left without an insight.
+
+    ``log`` has ``id, attempt, verdict, error, invalid_fields``, the insight, and ``is_last``.
+    """
+
+    log: DataFrame
+    failed: int
+
+    def outcomes(self) -> DataFrame:
+        """Per id: its ``attempts``, ``last_verdict``, and either ``last_error`` or the insight."""
+        described = F.concat_ws(": ", "verdict", F.coalesce("error", "invalid_fields"))
+        return self.log.where("is_last").select(
+            "id",
+            F.col("attempt").alias("attempts"),
+            F.col("verdict").alias("last_verdict"),
+            F.when(~is_valid(), described).alias("last_error"),
+            *INSIGHT_COLUMNS,
+        )
+
+    def failures(self) -> DataFrame:
+        """The attempts that gave no insight, also if a later one did."""
+        return self.log.where(~is_valid()).withColumnRenamed("error", "transport_error")
+
+
 @dataclass(frozen=True)
 class Labeller:
     """A model backend together with the policy for using it.
@@ -32,34 +58,46 @@ class Labeller:
     backoff_seconds: float = 1.0
     run_time: datetime | None = None
 
-    def extract(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
-        """Add ``attempts``, ``last_verdict`` and the insight to rows with ``id`` and ``text``.
+    def ask(self, rows: DataFrame, scratch: Scratch) -> Attempts:
+        """Ask about the ``text`` of each unique ``id`` until it has an insight or no attempt left.
 
-        Each attempt is one Spark job over the rows that still lack a valid reply. Its
-        outcome is staged, so neither reading the result nor losing an executor afterwards
-        repeats a call. A row that exhausts its attempts has a null insight.
+        Each attempt is one Spark job over the rows that still lack a valid reply. Its outcome
+        is staged, without the texts, so neither reading the result nor losing an executor
+        afterwards repeats a call. ``rows`` is read once per attempt.
         """
-        pending, settled = rows, []
+        pending = texts = rows.select("id", "text")
+        made = []
         for attempt in itertools.count(1):
-            answers = scratch.stage(self._attempt(pending, attempt))
-            pending = answers.where(~is_valid("last_verdict")).select(*rows.columns)
-            if attempt >= self.max_attempts or pending.isEmpty():
-                return reduce(DataFrame.unionByName, [*settled, answers])
-            settled.append(answers.where(is_valid("last_verdict")))
+            answers, failed = scratch.stage_counting(self._attempt(pending, attempt), ~is_valid())
+            made.append(answers)
+            if attempt >= self.max_attempts or not failed:
+                return Attempts(reduce(DataFrame.union, made), failed)
+            pending = texts.join(answers.where(~is_valid()), "id", "left_semi")
             sleep(self.backoff_seconds * attempt)
 
+    def extract(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        """Add the :meth:`Attempts.outcomes` to rows with ``id`` and ``text``."""
+        return rows.join(self.ask(rows, scratch).outcomes(), "id")
+
     def label(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
         """Turn cleaned input rows into feedback records, processed or flagged as failed."""
-        extracted = self.extract(rows, scratch).drop("attempts", "last_verdict")
-        return assemble_records(extracted, self.run_time)
+        return self.records(rows, self.ask(rows, scratch))
+
+    def records(self, rows: DataFrame, attempts: Attempts) -> DataFrame:
+        """The feedback records that the ``attempts`` made for ``rows`` lead to."""
+        insights = attempts.outcomes().select("id", *INSIGHT_COLUMNS)
+        return assemble_records(rows.join(insights, "id"), self.run_time)
 
     def _attempt(self, rows: DataFrame, attempt: int) -> DataFrame:
-        replies = self.backend.answer(rows.withColumn("prompt", prompt_for("text")), attempt)
-        return validate_replies(replies).select(
-            *rows.columns,
-            F.lit(attempt).alias("attempts"),
-            F.col("verdict").alias("last_verdict"),
+        requests = rows.select("id", prompt_for("text").alias("prompt"))
+        return validate_replies(self.backend.answer(requests, attempt)).select(
+            "id",
+            F.lit(attempt).alias("attempt"),
+            "verdict",
+            "error",
+            "invalid_fields",
             *INSIGHT_COLUMNS,
+            (is_valid() | F.lit(attempt >= self.max_attempts)).alias("is_last"),
         )
 
 

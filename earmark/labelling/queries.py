@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from earmark.functions import text
 from earmark.labelling import extraction, replies
-from earmark.labelling.backends import Backend, ReplayBackend
+from earmark.labelling.backends import Backend, ChatBackend, HttpChat, ReplayBackend
 from earmark.labelling.call_log import judge_calls, logged_insights
 from earmark.labelling.prompts import prompt_for
 from earmark.labelling.reuse import known_labels
@@ -16,9 +16,23 @@ from earmark.sources.messages import distinct_messages, new_feedback
 from earmark.sources.scratch import Scratch
 
 
-def replay_labeller(data: Dataset) -> extraction.Labeller:
-    """A labeller that answers from the dataset's call log and never waits."""
-    return extraction.Labeller(ReplayBackend(data.calls), backoff_seconds=0, run_time=SNAPSHOT_TIME)
+def replay_labeller(data: Dataset, calls: DataFrame | None = None) -> extraction.Labeller:
+    """A labeller that answers from ``calls``, by default the dataset's log, and never waits."""
+    backend = ReplayBackend(data.calls if calls is None else calls)
+    return extraction.Labeller(backend, backoff_seconds=0, run_time=SNAPSHOT_TIME)
+
+
+def configured_labeller(spark: SparkSession) -> extraction.Labeller | None:
+    """A labeller for the service that ``spark.earmark.model.endpoint`` names, if that is set.
+
+    ``spark.earmark.model.name`` is the model, and ``spark.earmark.model.keyVariable`` the
+    environment variable that holds the API key.
+    """
+    endpoint = spark.conf.get("spark.earmark.model.endpoint", None)
+    if not endpoint:
+        return None
+    service = HttpChat(endpoint, spark.conf.get("spark.earmark.model.keyVariable", None))
+    return extraction.Labeller(ChatBackend(service, spark.conf.get("spark.earmark.model.name")))
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +59,8 @@ def live_model_labels(
     spark: SparkSession, data_dir: str, labeller: extraction.Labeller
 ) -> DataFrame:
     """The insight that ``labeller`` finds for each piece of queued feedback not yet stored."""
-    data = Dataset(spark, data_dir)
-    return labeller.extract(new_feedback(data.messages, data.feedback), Scratch(spark))
+    data, scratch = Dataset(spark, data_dir), Scratch(spark)
+    return labeller.extract(scratch.stage(new_feedback(data.messages, data.feedback)), scratch)
 
 
 def strip_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +86,8 @@ def extract_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     # The log holds no texts, and a replay needs none.
     asked = data.calls.select(F.col("feedback_id").alias("id"), F.lit("").alias("text")).distinct()
-    extracted = replay_labeller(data).extract(asked, Scratch(spark))
-    return extracted.drop("text").withColumnRenamed("id", "feedback_id")
+    outcomes = replay_labeller(data).ask(asked, Scratch(spark)).outcomes()
+    return outcomes.drop("last_error").withColumnRenamed("id", "feedback_id")
 
 
 def assemble_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earmark.functions.labels import first_insight_fault
+from earmark.functions.labels import first_insight_fault, invalid_fields
 from earmark.functions.text import strip
 from earmark.operators.rows import with_column_once
 from earmark.schema import INSIGHT, INSIGHT_COLUMNS
@@ -54,11 +54,12 @@ def validate_replies(replies: DataFrame) -> DataFrame:
 
     The verdict is ``no_reply`` after a transport error, ``bad_json`` unless the payload is
     one JSON object, ``bad_fields`` if that breaks the schema, and otherwise ``valid``. The
-    four insight columns are null unless it is ``valid``.
+    four insight columns are null unless it is ``valid``, and for ``bad_fields`` the column
+    ``invalid_fields`` names those at fault.
     """
-    verdict, insight = _judging_steps()
+    verdict, details = _judging_steps()
     judged = parse_replies(replies).withColumn("verdict", verdict)
-    return judged.select(*replies.columns, "verdict", *insight)
+    return judged.select(*replies.columns, "verdict", *details)
 
 
 def is_valid(verdict: str = "verdict") -> Column:
@@ -98,7 +99,9 @@ def _judging_steps() -> tuple[Column, list[Column]]:
         .when(first_insight_fault().isNotNull(), BAD_FIELDS)
         .otherwise(VALID)
     )
-    return verdict, [F.when(is_valid(), F.col(name)).alias(name) for name in INSIGHT_COLUMNS]
+    at_fault = F.when(F.col("verdict") == BAD_FIELDS, invalid_fields()).alias("invalid_fields")
+    insight = [F.when(is_valid(), F.col(name)).alias(name) for name in INSIGHT_COLUMNS]
+    return verdict, [at_fault, *insight]
 
 
 def _if_string(summary: Column, payload: Column) -> Column:

@@ -1,6 +1,7 @@
 """Choosing rows within groups, and controlling where per-row work happens."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,12 @@ def row_per_match(rows: DataFrame, name: str, tests: Mapping[str | int, Column])
     return rows.withColumn(name, F.explode(keys)).where(F.col(name).isNotNull())
 
 
+def stacked(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """All rows of ``frames``, each with its frame's key in ``name`` and null in foreign columns."""
+    named = (rows.select(F.lit(key).alias(name), "*") for key, rows in frames.items())
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row.
 

@@ -1,6 +1,6 @@
-"""Changing stored rows: another try for failures, manual reviews, and edits by the sender.
+"""Changing stored rows: another try for failures, reviews, edits, and a newer model's labels.
 
-Each job writes only the rows that change, in one commit, and nothing when run again.
+Each job writes only the rows that it concerns, and nothing when run again.
 """
 
 from pyspark.sql import DataFrame
@@ -13,9 +13,10 @@ from earmark.labelling.extraction import Labeller
 from earmark.labelling.reviews import deciding_reviews, is_usable
 from earmark.operators.joins import lookup, stored_rows
 from earmark.operators.rows import last_per_key
-from earmark.schema import INPUT_COLUMNS, INSIGHT_COLUMNS
+from earmark.plans.ingest import id_ranges
+from earmark.schema import FEEDBACK_COLUMNS, INPUT_COLUMNS, INSIGHT_COLUMNS
 from earmark.sources.messages import as_input, distinct_messages
-from earmark.sources.scratch import Scratch
+from earmark.sources.scratch import Scratch, stage
 from earmark.sources.table import Table
 
 
@@ -23,7 +24,7 @@ def retry_failed(table: Table, labeller: Labeller) -> int:
     """Ask the model again about the failed rows, and return how many now have an insight."""
     failed = table.read().where(is_failed()).select(*INPUT_COLUMNS)
     with Scratch(table.spark) as scratch:
-        recovered = labeller.label(failed, scratch).where(is_processed())
+        recovered = labeller.label(scratch.stage(failed), scratch).where(is_processed())
         count = recovered.count()
         if count:
             table.upsert(recovered)
@@ -36,25 +37,29 @@ def merge_reviews(reviews: DataFrame, table: Table) -> DataFrame:
     Unusable reviews and those of unknown ids go to :func:`rejected_reviews`. Returns the
     table afterwards, with the deciding ``review_id`` that is stored beside each merged row.
     """
-    table = table.widened("review_id bigint")
     outcome = F.struct(*INSIGHT_COLUMNS, "processed_at", "processing_failed", "review_id")
     with Scratch(table.spark) as scratch:
         deciding = scratch.stage(deciding_reviews(reviews))
         decided = scratch.stage(
             deciding.withColumnRenamed("reviewed_at", "processed_at")
             .withColumn("processing_failed", F.lit(0))
-            .join(table.read().select(*INPUT_COLUMNS, outcome.alias("before")), "id")
-        )
-        known = decided.select(F.col("id").alias("feedback_id"))
-        orphans = lookup(reviews.where(is_usable()), known, "feedback_id", "review_id", "left_anti")
-        reason = F.coalesce(first_insight_fault(), F.lit("unknown_id"))
-        rejected_reviews(table).append_missing(
-            reviews.where(~is_usable()).unionByName(orphans).withColumn("reject_reason", reason)
+            .join(table.read(notes=True).select(*INPUT_COLUMNS, outcome.alias("before")), "id")
         )
+        quarantine_reviews(reviews, decided, table)
         changed = decided.where(~outcome.eqNullSafe(F.col("before")))
         if not changed.isEmpty():
             table.upsert(changed)
-    return table.read()
+    return table.read(notes=True).select(*FEEDBACK_COLUMNS, "review_id")
+
+
+def quarantine_reviews(reviews: DataFrame, stored: DataFrame, table: Table) -> None:
+    """Set aside the reviews that are unusable, or whose feedback id is not in ``stored``."""
+    known = stored.select(F.col("id").alias("feedback_id"))
+    orphans = lookup(reviews.where(is_usable()), known, "feedback_id", "review_id", "left_anti")
+    reason = F.coalesce(first_insight_fault(), F.lit("unknown_id"))
+    rejected_reviews(table).append_missing(
+        reviews.where(~is_usable()).unionByName(orphans).withColumn("reject_reason", reason)
+    )
 
 
 def rejected_reviews(table: Table) -> Table:
@@ -67,10 +72,8 @@ def upsert_edited(messages: DataFrame, table: Table, labeller: Labeller) -> Data
     """Insert new ids, and replace and relabel stored rows whose text has been edited.
 
     Each id's latest complete message counts, and white space alone is no edit. Returns the
-    table afterwards, with the ``action``, ``inserted`` or ``updated``, that is stored beside
-    each row written by this job; all other rows are ``kept``.
+    table afterwards, with this run's ``action`` on each row: ``inserted``, ``updated`` or ``kept``.
     """
-    table = table.widened("action string")
     complete = messages.dropna(subset=["id", "text", "created_at"])
     latest = as_input(last_per_key(complete, "id", "message_id"))
     stored = stored_rows(latest, table.read()).select("id", clean_text("text").alias("old_text"))
@@ -81,7 +84,32 @@ def upsert_edited(messages: DataFrame, table: Table, labeller: Labeller) -> Data
         edits = scratch.stage(compared.dropna(subset="action"))
         if not edits.isEmpty():
             table.upsert(labeller.label(edits, scratch))
-    return table.read().fillna("kept", subset="action")
+        actions = stage(edits.select("id", "action"))
+    return table.read().join(actions, "id", "left").fillna("kept", subset="action")
+
+
+def relabel(table: Table, labeller: Labeller, backfill: str, parts: int | None = None) -> DataFrame:
+    """Ask a newer model about every row that no review has decided.
+
+    A row takes the new insight if there is one, and otherwise stays as it is. The rows are
+    committed in ``parts`` and noted with the name of the ``backfill``, so a run under the same
+    name asks only about those that are left. Returns the table afterwards, with each row's
+    ``outcome``: ``reviewed``, ``relabelled`` or ``kept``.
+    """
+    is_reviewed, succeeded = F.col("review_id").isNotNull(), F.col("new.processing_failed") == 0
+    due = table.read(notes=True).where(~is_reviewed & ~F.col("backfill").eqNullSafe(backfill))
+    labels = [name for name in FEEDBACK_COLUMNS if name not in INPUT_COLUMNS]
+    changes = {n: F.when(succeeded, F.col("new")[n]).otherwise(F.col(n)) for n in labels}
+    changes["backfill"] = F.lit(backfill)
+    changes["backfill_outcome"] = F.when(succeeded, "relabelled").otherwise("kept")
+    with Scratch(table.spark) as ranges:
+        for part in id_ranges(due, due.count(), ranges, parts):
+            with Scratch(table.spark) as scratch:
+                new = labeller.label(part.select("id", "text"), scratch)
+                new = new.select("id", F.struct(*labels).alias("new"))
+                table.upsert(part.join(new, "id").withColumns(changes))
+    outcome = F.when(is_reviewed, "reviewed").otherwise(F.col("backfill_outcome"))
+    return table.read(notes=True).select(*FEEDBACK_COLUMNS, outcome.alias("outcome"))
 
 
 def ignored_edits(messages: DataFrame, feedback: DataFrame) -> DataFrame:

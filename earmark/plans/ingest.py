@@ -7,8 +7,9 @@ so running a load again, or after a crash, does only the work that is still miss
 import logging
 import math
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from earmark import schema
 from earmark.functions.text import clean_text
 from earmark.labelling.extraction import Labeller
-from earmark.plans.admission import ADD, BAD_FILE, REJECTED, SKIPPED, triage, typed_rows
+from earmark.plans.admission import ADD, BAD_FILES, REJECTED, SKIPPED, triage, typed_rows
 from earmark.sources.csv_files import scan_csv
+from earmark.sources.database import FeedbackDatabase
 from earmark.sources.files import Folder
 from earmark.sources.messages import distinct_messages, new_feedback, reject_reason
 from earmark.sources.scratch import Scratch
@@ -27,11 +29,18 @@ log = logging.getLogger(__name__)
 
 # A large load is labelled and committed in parts, so a crash wastes at most one part's calls.
 ROWS_PER_COMMIT = 100_000_000
+# So many of a part's commonest errors are counted by name, and the rest as "other".
+NAMED_ERRORS = 20
+
+Store = Table | FeedbackDatabase
 
 _REJECTED_RECORDS = (
     "file string, row_no bigint, raw_id string, source string, text string, "
     "raw_created_at string, reject_reason string, missing_columns string"
 )
+_FAILED_ATTEMPTS = (
+    "id bigint, attempt int, verdict string, transport_error string, invalid_fields string"
+)
 
 
 class RejectedInput(ValueError):
@@ -54,29 +63,30 @@ class LoadOptions:
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What one load did. ``added`` holds its new rows, as read from the table."""
+    """What one load did: its new rows, its counts, and the failed rows by their last error."""
 
     added: DataFrame = field(repr=False)
     processed: int
     failed: int
     skipped: int
     rejected: int
-    rejected_files: int = 0
+    rejected_files: int
+    errors: dict[str, int]
 
 
 def ingest_csv(
-    path: str, table: Table, labeller: Labeller, options: LoadOptions = LoadOptions()
+    path: str, table: Store, labeller: Labeller, options: LoadOptions = LoadOptions()
 ) -> LoadResult:
     """Load the CSV files at ``path``, in name order, creating the table if it is absent.
 
-    Rows that cannot be labelled are stored with ``processing_failed`` 1. Unusable records
-    and files go to :func:`rejected_records`.
+    Rows that cannot be labelled are stored with ``processing_failed`` 1, and the reasons go
+    to :func:`failed_attempts`. Unusable records and files go to :func:`rejected_records`.
     """
     with Scratch(table.spark) as scratch:
         return load_scan(scan_csv(table.spark, path, scratch), table, labeller, options)
 
 
-def seed_if_empty(path: str, table: Table, labeller: Labeller) -> LoadResult | None:
+def seed_if_empty(path: str, table: Store, labeller: Labeller) -> LoadResult | None:
     """Create the table, and load ``path`` only if it exists and the table has no row at all."""
     table.create()
     if table.read().isEmpty() and Folder(table.spark, path).glob():
@@ -86,31 +96,33 @@ def seed_if_empty(path: str, table: Table, labeller: Labeller) -> LoadResult | N
 
 def dry_run(scan: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
     """The typed rows of a CSV scan with the ``outcome`` that a load would give each."""
-    return triage(scratch.stage(typed_rows(scan)), stored)
+    return triage(scratch.stage(typed_rows(scan)), stored, scratch)
 
 
 def load_scan(
-    scan: DataFrame, table: Table, labeller: Labeller, options: LoadOptions = LoadOptions()
+    scan: DataFrame, table: Store, labeller: Labeller, options: LoadOptions = LoadOptions()
 ) -> LoadResult:
     """Load an already scanned set of CSV files; see :func:`ingest_csv`."""
     outcome = F.col("outcome")
     with Scratch(table.spark) as scratch:
-        outcomes = scratch.stage(dry_run(scan, table.read(), scratch))
+        outcomes = dry_run(scan, table.read(), scratch)
         counts = _tally(outcomes, "outcome")
-        rejected = sum(counts[reason] for reason in REJECTED)
-        if rejected or counts[BAD_FILE]:
+        skipped, rejected, bad_files = (
+            sum(counts[reason] for reason in reasons) for reasons in (SKIPPED, REJECTED, BAD_FILES)
+        )
+        if rejected or bad_files:
             if options.strict:
-                raise RejectedInput(f"{rejected} bad records and {counts[BAD_FILE]} bad files")
-            rejects = outcomes.where(outcome.isin(*REJECTED, BAD_FILE))
-            rejected_records(table).append_missing(rejects)
+                raise RejectedInput(f"{rejected} bad records and {bad_files} bad files")
+            rejects = outcomes.where(outcome.isin(*REJECTED, *BAD_FILES))
+            rejected_records(table).append_missing(rejects.dropna(subset="reject_reason"))
         new = outcomes.where(outcome == ADD).select(*schema.INPUT_COLUMNS)
         new = new.withColumn("text", clean_text("text"))
-        parts = _id_ranges(new, counts[ADD], scratch, options.parts)
-        added = [_store(part, table, labeller) for part in parts[: options.stop_after]]
-    table.create()
-    skipped = sum(counts[reason] for reason in SKIPPED)
-    result = LoadResult(*_account(table, added), skipped, rejected, counts[BAD_FILE])
-    log.info("loaded files into %s: %s", table.location, result)
+        parts = id_ranges(new, counts[ADD], scratch, options.parts)
+        added, errors = _store(parts[: options.stop_after], table, table.append, labeller)
+    stored = counts[ADD] if options.stop_after is None else added.count()
+    failed = errors.total()
+    result = LoadResult(added, stored - failed, failed, skipped, rejected, bad_files, dict(errors))
+    log.info("loaded files: %s", result)
     return result
 
 
@@ -130,16 +142,22 @@ def load_messages(
         if rejected:
             rejected_messages(table).append_missing(judged.dropna(subset="reject_reason"))
         new = scratch.stage(new_feedback(judged, table.read()))
-        parts = _id_ranges(new, new.count(), scratch)
-        added = [_store(part, table, labeller, tag) for part in parts]
-    table.create()
-    rows, processed, failed = _account(table, [table.appended(tag)] if tag else added)
-    result = LoadResult(rows, processed, failed, counts[None] - processed - failed, rejected)
+        parts = id_ranges(new, new.count(), scratch)
+        added, errors = _store(parts, table, partial(table.append, tag=tag), labeller)
+    added = table.appended(tag) if tag else added
+    flags = _tally(added, "processing_failed")
+    skipped = counts[None] - flags.total()
+    result = LoadResult(added, flags[0], flags[1], skipped, rejected, 0, dict(errors))
     log.info("loaded messages into %s: %s", table.location, result)
     return result
 
 
-def rejected_records(table: Table) -> Table:
+def failed_attempts(table: Store) -> Table:
+    """Why the model attempts of loads failed. A flagged row's highest attempt is its last error."""
+    return table.companion("failed_attempts", _FAILED_ATTEMPTS, ("id", "attempt"))
+
+
+def rejected_records(table: Store) -> Table:
     """The quarantine of CSV records and files, each listed once with its reason."""
     key = ("file", "row_no", "raw_id", "raw_created_at")
     return table.companion("rejected_records", _REJECTED_RECORDS, key)
@@ -151,7 +169,7 @@ def rejected_messages(table: Table) -> Table:
     return table.companion("rejected_messages", columns, ("message_id",))
 
 
-def _id_ranges(
+def id_ranges(
     rows: DataFrame, size: int, scratch: Scratch, parts: int | None = None
 ) -> list[DataFrame]:
     """All ``size`` rows, cut by id into parts of about equal size."""
@@ -165,16 +183,26 @@ def _id_ranges(
     return [ordered.where(F.col("id").between(low, high)) for low, high in ranges if low <= high]
 
 
-def _store(new: DataFrame, table: Table, labeller: Labeller, tag: str | None = None) -> DataFrame:
-    with Scratch(table.spark) as scratch:
-        return table.append(labeller.label(new, scratch), tag)
-
-
-def _account(table: Table, parts: list[DataFrame]) -> tuple[DataFrame, int, int]:
-    """All added rows, and how many of them are processed and failed."""
-    added = reduce(DataFrame.unionByName, parts) if parts else table.read().limit(0)
-    flags = _tally(added, "processing_failed")
-    return added, flags[0], flags[1]
+def _store(
+    parts: list[DataFrame],
+    table: Store,
+    append: Callable[[DataFrame], DataFrame],
+    labeller: Labeller,
+) -> tuple[DataFrame, Counter]:
+    """Label and append part after part; return the added rows, and the failed ones by error."""
+    added, errors = [], Counter()
+    for part in parts:
+        with Scratch(table.spark) as scratch:
+            attempts = labeller.ask(part, scratch)
+            # The reasons go first, so that no crash leaves a flagged row without them.
+            failed_attempts(table).append_missing(attempts.failures())
+            added.append(append(labeller.records(part, attempts)))
+            if attempts.failed:
+                counts = attempts.outcomes().groupBy("last_error").count().dropna()
+                named = dict(counts.orderBy(F.desc("count"), "last_error").take(NAMED_ERRORS))
+                errors += Counter(named, other=attempts.failed - sum(named.values()))
+    table.create()
+    return reduce(DataFrame.union, added) if added else table.read().limit(0), errors
 
 
 def _tally(rows: DataFrame, column: str) -> Counter:

@@ -3,20 +3,24 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from earmark.functions.times import timestamp
 from earmark.labelling.call_log import logged_insights
 from earmark.labelling.queries import replay_labeller
-from earmark.plans import admission, corrections, ingest, publish, scheduled, upkeep
+from earmark.operators.rows import stacked
+from earmark.plans import admission, corrections, history, ingest, publish, scheduled, upkeep
 from earmark.reports.summary import summary
 from earmark.sources.csv_files import records_of, scan_csv
+from earmark.sources.database import FeedbackDatabase, embedded_database
 from earmark.sources.dataset import SNAPSHOT_TIME, Dataset
-from earmark.sources.scratch import Scratch
+from earmark.sources.scratch import Scratch, stage
 from earmark.sources.uploads import file_id_of
 
 SCHEDULE = (datetime(2024, 1, 15), datetime(2024, 1, 25), datetime.max)
-FIRST_ROLLUP = datetime(2024, 1, 29, 14)
+
+_REPORT_COLUMNS = (
+    "report id week day source text issue_summary category urgency sentiment created_at age_days "
+    "category_count total negative_count negative_ratio negative_ratio_3day_avg"
+).split()
 
 
 def typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +52,31 @@ def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.added
 
 
+def ingest_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the uploads, and return why each attempt failed, beside the flag that its row got."""
+    data = Dataset(spark, data_dir)
+    table = data.working_table()
+    load = ingest.ingest_csv(data.upload_folder(), table, replay_labeller(data))
+    flags = load.added.select("id", "processing_failed")
+    return ingest.failed_attempts(table).read().join(flags, "id")
+
+
+def database_ingest_report(
+    spark: SparkSession, data_dir: str, database: FeedbackDatabase | None = None
+) -> DataFrame:
+    """Load the uploads twice into ``database``, by default an embedded one, and report from it."""
+    data = Dataset(spark, data_dir)
+    database, folder = database or embedded_database(spark), data.upload_folder()
+    database.create()
+    database.insert_missing(data.feedback)
+    for _ in range(2):
+        ingest.ingest_csv(folder, database, replay_labeller(data))
+    reports = publish.standard_reports(stage(database.read()), SNAPSHOT_TIME)
+    reports["insights_summary"] = reports.pop("summary")
+    reports["issues_newest_first"] = reports.pop("issues")
+    return stacked(reports, "report").select(*_REPORT_COLUMNS, *reports["insights_summary"].columns)
+
+
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load of the uploads half-way, start it again, and return the whole table."""
     data = Dataset(spark, data_dir)
@@ -80,9 +109,9 @@ def analytics_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the queue in three scheduled runs, and return the run log."""
     data = Dataset(spark, data_dir)
-    table = data.working_table()
+    queue, table = data.queue(), data.working_table()
     for cutoff in SCHEDULE:
-        scheduled.ingest_until(cutoff, data.messages, table, replay_labeller(data))
+        scheduled.ingest_until(cutoff, queue, table, replay_labeller(data))
     return scheduled.run_log(table).read().drop("cutoff")
 
 
@@ -119,14 +148,38 @@ def table_relayout(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.control_totals(table.read())
 
 
-def daily_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the daily count table, refresh it with the rows processed later, and return it."""
-    feedback = Dataset(spark, data_dir).feedback
+def rollup_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily count table as refreshed after retries, then after reviews, then after edits."""
+    data = Dataset(spark, data_dir)
+    table, labeller = data.working_table(), replay_labeller(data)
     rollup = upkeep.rollup_table(spark, Scratch(spark).child("rollup"))
-    for until in (FIRST_ROLLUP, datetime.max):
-        upkeep.refresh_rollup(feedback, rollup, until)
-    refreshed = F.col("counted_until") > timestamp(FIRST_ROLLUP)
-    return rollup.read().withColumn("refreshed", refreshed).drop("counted_until")
+    jobs = {
+        "retry": lambda: corrections.retry_failed(table, labeller),
+        "review": lambda: corrections.merge_reviews(data.reviews, table),
+        "edit": lambda: corrections.upsert_edited(data.messages, table, labeller),
+    }
+    upkeep.refresh_rollup(table, rollup)
+    counts = {}
+    for name, correct in jobs.items():
+        correct()
+        upkeep.refresh_rollup(table, rollup)
+        counts[name] = rollup.read().drop("version")
+    return stacked(counts, "stage")
+
+
+def relabel_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviewed table after a newer model has relabelled it, with each row's outcome."""
+    data = Dataset(spark, data_dir)
+    table = data.working_table()
+    corrections.merge_reviews(data.reviews, table)
+    return corrections.relabel(table, replay_labeller(data, data.backfill_calls), "newer-model")
+
+
+def insight_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each insight that a row has had, from the model's to the last review's, and when it held."""
+    data = Dataset(spark, data_dir)
+    versions = history.history_table(data.working_table())
+    return history.record_history(data.feedback, data.reviews, versions)
 
 
 def _outcomes(data: Dataset) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earmark.functions.times import timestamp, utc
@@ -22,9 +21,9 @@ def run_log(table: Table) -> Table:
 
 
 def ingest_until(
-    cutoff: datetime, messages: DataFrame, table: Table, labeller: Labeller
+    cutoff: datetime, queue: Table, table: Table, labeller: Labeller
 ) -> LoadResult | None:
-    """Load the messages received from the last run's cut-off until just before ``cutoff``.
+    """Load what ``queue`` received from the last run's cut-off until just before ``cutoff``.
 
     A cut-off that has been reached already does nothing and returns None. The log entry is
     written last, so a run that dies is simply made again, and reports the same figures.
@@ -34,9 +33,7 @@ def ingest_until(
     last_run, reached = runs.read().agg(F.max("run_no"), F.max("cutoff")).first()
     if reached and cutoff <= reached:
         return None
-    due = messages.where(F.col("received_at") < timestamp(cutoff))
-    if reached:
-        due = due.where(F.col("received_at") >= timestamp(reached))
+    due = queue.read_period(reached or datetime.min, cutoff)
     result = load_messages(due, table, labeller, tag=f"until-{cutoff:%Y%m%dT%H%M%S%f}")
     figures = {name: vars(result)[name] for name in ("rejected", "skipped", "processed", "failed")}
     figures["messages"] = sum(figures.values())

@@ -1,15 +1,15 @@
 """Keeping a growing table quick to read: its file layout and a daily count table."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earmark.functions.labels import is_negative, is_processed, is_urgent
-from earmark.functions.times import day_of, month_of, timestamp, utc, week_of
+from earmark.functions.numbers import total
+from earmark.functions.times import day_of, month_of, week_of
 from earmark.operators.joins import with_keys
 from earmark.reports.categories import weekly_winners
 from earmark.reports.sentiment import with_moving_average
+from earmark.schema import CATEGORIES
 from earmark.sources.scratch import Scratch
 from earmark.sources.table import Table
 
@@ -19,22 +19,22 @@ _ROLLUP_KEY = ("day", "source", "category")
 _ROLLUP_COUNTS = ("total", "negative_count", "high_urgency_count")
 _ROLLUP = (
     "day date, source string, category string, total bigint, negative_count bigint, "
-    "high_urgency_count bigint, counted_until timestamp_ntz"
+    "high_urgency_count bigint, version bigint"
 )
 
 
 def relayout(table: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite the table as one commit, arranged so that selective reads skip most of it.
 
-    Each month gets a folder, with its urgent rows apart, sorted by label and time. A file
-    then covers a narrow range of ``created_at``, ``category`` and ``urgency``, and Parquet's
-    statistics let a plain filter on any of them skip the rest. The id is part of the range
-    key, so a dominant month or category is still written in parallel.
+    Each month gets a folder per known category, with its urgent rows apart, sorted by urgency
+    and time. ``Table.read_period`` then skips the other months and days, and Parquet's
+    statistics let a plain filter on ``category`` or ``urgency`` skip the other files.
     """
-    folders = {"created_month": month_of("created_at"), "urgent": is_urgent().eqNullSafe(True)}
-    order = (*folders, "category", "urgency", "created_at", "id")
-    rows = table.read().withColumns(folders).repartitionByRange(*order).sortWithinPartitions(*order)
-    table.replace(rows, partition_by=tuple(folders), rows_per_file=rows_per_file)
+    folders = {
+        "known_category": F.when(F.col("category").isin(*CATEGORIES), F.col("category")),
+        "urgent": is_urgent().eqNullSafe(True),
+    }
+    table.compact(folders, ("category", "urgency"), rows_per_file)
 
 
 def control_totals(feedback: DataFrame) -> DataFrame:
@@ -50,38 +50,37 @@ def control_totals(feedback: DataFrame) -> DataFrame:
 def rollup_table(spark: SparkSession, location: str) -> Table:
     """Counts of processed feedback by day, source and category.
 
-    ``counted_until`` is the limit of the last refresh that added to the row.
+    ``version`` is that of the feedback table when the row's counts last changed.
     """
     return Table(spark, location, _ROLLUP, _ROLLUP_KEY)
 
 
-def refresh_rollup(feedback: DataFrame, rollup: Table, until: datetime | None = None) -> None:
-    """Add the rows processed since the last refresh and before ``until``, by default now.
+def refresh_rollup(table: Table, rollup: Table) -> None:
+    """Make the counts equal those of the feedback table, whatever was written to it meanwhile.
 
-    Rows are picked by ``processed_at`` but counted on the day they were written, so late
-    ones correct past days. Rows without a ``processed_at`` belong to the first build. The
-    position is stored with the counts in one commit, so nothing is ever counted twice.
-    The rollup follows loads only; after correcting stored rows, build a new one.
+    New versions of rows are added to their counts and old ones taken off, so late rows and
+    corrections reach past days. The position is the table's version, not a time, and is stored
+    with the counts in one commit. The counts are built from all rows only the first time, or if
+    the table's changes can no longer be told.
     """
-    until = utc(until)
-    processed_at = F.col("processed_at")
-    stored = rollup.read()
-    (reached,) = stored.agg(F.max("counted_until")).first()
-    if reached is None:
-        due = processed_at.isNull() | (processed_at < timestamp(until))
-        counts = _daily_counts(feedback.where(due))
-        rollup.replace(counts.withColumn("counted_until", timestamp(until)))
-    elif reached < until:
-        due = (processed_at >= timestamp(reached)) & (processed_at < timestamp(until))
-        with Scratch(rollup.spark) as scratch:
-            fresh = scratch.stage(_daily_counts(feedback.where(due)))
-            touched = with_keys(stored, fresh, _ROLLUP_KEY).drop("counted_until")
-            merged = (
-                fresh.unionByName(touched)
-                .groupBy(*_ROLLUP_KEY)
-                .agg(*(F.sum(name).alias(name) for name in _ROLLUP_COUNTS))
-            )
-            rollup.upsert(merged.withColumn("counted_until", timestamp(until)))
+    version, reached = table.version(), rollup.last_tag()
+    if reached == str(version):
+        return
+    changes = table.changes(int(reached), version) if reached else None
+    stamp = F.lit(version).cast("long").alias("version")
+    if changes is None:
+        counts = _daily_counts(table.read(version).withColumn("sign", F.lit(1)))
+        rollup.replace(counts.select("*", stamp), tag=str(version))
+        return
+    differs = F.greatest(*(F.col(name) != 0 for name in _ROLLUP_COUNTS))
+    with Scratch(rollup.spark) as scratch:
+        steps = scratch.stage(_daily_counts(changes).where(differs))
+        merged = (
+            steps.unionByName(with_keys(rollup.read(), steps, _ROLLUP_KEY).drop("version"))
+            .groupBy(*_ROLLUP_KEY)
+            .agg(*(F.sum(name).alias(name) for name in _ROLLUP_COUNTS), stamp)
+        )
+        rollup.upsert(merged, remove=F.col("total") == 0, tag=str(version))
 
 
 def reports_from_rollup(rollup: DataFrame) -> dict[str, DataFrame]:
@@ -98,13 +97,14 @@ def reports_from_rollup(rollup: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _daily_counts(feedback: DataFrame) -> DataFrame:
+def _daily_counts(signed: DataFrame) -> DataFrame:
+    sign = F.col("sign")
     return (
-        feedback.where(is_processed())
+        signed.where(is_processed())
         .groupBy(day_of("created_at").alias("day"), "source", "category")
         .agg(
-            F.count("*").alias("total"),
-            F.count_if(is_negative()).alias("negative_count"),
-            F.count_if(is_urgent()).alias("high_urgency_count"),
+            total(sign).alias("total"),
+            total(F.when(is_negative(), sign)).alias("negative_count"),
+            total(F.when(is_urgent(), sign)).alias("high_urgency_count"),
         )
     )

@@ -25,8 +25,8 @@ def insights_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_last_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary over the last day, week and 30 days."""
-    feedback = Dataset(spark, data_dir).feedback
-    return summary.summary_last_days(feedback, LOOK_BACK_DAYS, SNAPSHOT_TIME)
+    table = Dataset(spark, data_dir).working_table()
+    return summary.recent_summaries(table, LOOK_BACK_DAYS, SNAPSHOT_TIME)
 
 
 def summary_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

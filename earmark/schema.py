@@ -16,6 +16,8 @@ INPUT = "id bigint, source string, text string, created_at timestamp_ntz"
 INSIGHT = "sentiment string, category string, issue_summary string, urgency string"
 
 FEEDBACK = f"{INPUT}, {INSIGHT}, processed_at timestamp_ntz, processing_failed int"
+# Kept beside a feedback row: the review that decided it, and the last backfill that tried it.
+FEEDBACK_NOTES = "review_id bigint, backfill string, backfill_outcome string"
 UPLOADS = "file_id bigint, file_name string, content string"
 MESSAGES = f"message_id bigint, received_at timestamp_ntz, {INPUT}"
 CALLS = (
@@ -24,3 +26,4 @@ CALLS = (
     "latency_ms int, prompt_tokens int, reply_tokens int"
 )
 REVIEWS = f"review_id bigint, feedback_id bigint, reviewed_at timestamp_ntz, {INSIGHT}"
+ERASURE_REQUESTS = "request_id bigint, feedback_id bigint, requested_at timestamp_ntz"

@@ -1,4 +1,4 @@
-"""A dataset: one folder holding a snapshot of the five Parquet tables.
+"""A dataset: one folder holding a snapshot of the Parquet tables.
 
 The ``queries`` module of each package runs the library's jobs over such a folder. They
 never write to it; jobs that change a table work on a scratch table that starts from it.
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earmark import schema
 from earmark.sources.scratch import Scratch
-from earmark.sources.table import Table, feedback_table
+from earmark.sources.table import Table, feedback_table, queue_table
 from earmark.sources.uploads import unpack_uploads
 
 # The moment that dataset queries take as "now", which makes their results repeatable.
@@ -50,6 +50,22 @@ class Dataset:
         """Insights typed in by people."""
         return self._read("manual_reviews", schema.REVIEWS)
 
+    @property
+    def backfill_calls(self) -> DataFrame:
+        """The log of a newer model's calls about the stored feedback."""
+        return self._read("backfill_replies", schema.CALLS)
+
+    @property
+    def erasure_requests(self) -> DataFrame:
+        """Requests to delete feedback."""
+        return self._read("erasure_requests", schema.ERASURE_REQUESTS)
+
+    def queue(self) -> Table:
+        """The messages as a scratch table, without copying them."""
+        queue = queue_table(self.spark, Scratch(self.spark).child("queue"))
+        queue.adopt(self._path("feedback_inbox"))
+        return queue
+
     def working_table(self) -> Table:
         """A writable scratch table that starts as the stored feedback, without copying it."""
         table = feedback_table(self.spark, Scratch(self.spark).child("feedback"))

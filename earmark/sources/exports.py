@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from earmark.functions.times import utc
 from earmark.sources.files import Folder
@@ -29,3 +29,8 @@ def export_json(reports: dict[str, DataFrame], output: str) -> dict[str, DataFra
         name: spark.read.schema(report.schema).options(**_JSON_OPTIONS).json(folder.child(name))
         for name, report in reports.items()
     }
+
+
+def superseded_exports(spark: SparkSession, output: str) -> list[str]:
+    """The folders below ``output`` that hold replaced or unfinished exports."""
+    return Folder(spark, output).glob("{_previous,_pending}/*")

@@ -2,12 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores files that are a week older than the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "100000d"}
+
 
 class Folder:
     """A location on the session's file systems: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._resolve().getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,8 +25,12 @@ class Folder:
 
     def glob(self, pattern: str = "") -> list[str]:
         """The full paths matching ``pattern``, sorted."""
-        found = self._system.globStatus(self._resolve(pattern)) or []
-        return sorted(status.getPath().toString() for status in found)
+        found = self._system.globStatus(self._resolve(pattern))
+        if not found:
+            return []
+        # One call for all names, since each call into the JVM has its price.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return sorted(self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
     def read_text(self, name: str) -> str:
         """The content of a small metadata file."""

@@ -3,13 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earmark.operators.joins import skip_stored
 from earmark.schema import INPUT_COLUMNS
-from earmark.sources.csv_files import records_of, rejected_files, scan_csv
+from earmark.sources.csv_files import headers_only, read_text, records_of, rejected_files, scan_text
 from earmark.sources.database import FeedbackDatabase, embedded_database
 from earmark.sources.dataset import Dataset
-from earmark.sources.exports import export_json
 from earmark.sources.messages import distinct_messages, first_messages
 from earmark.sources.scratch import Scratch
 from earmark.sources.table import feedback_table
@@ -23,17 +23,19 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Files that lack a required column give no records; a warning says where they are listed.
     """
-    scratch = Scratch(spark)
-    scan = scan_csv(spark, Dataset(spark, data_dir).upload_folder(), scratch)
-    report = export_json({"rejected_files": rejected_files(scan)}, scratch.path)["rejected_files"]
-    if count := report.count():
-        log.warning("%d files lack a column; see %s", count, scratch.child("rejected_files"))
+    scratch, text = Scratch(spark), read_text(spark, Dataset(spark, data_dir).upload_folder())
+    unusable = rejected_files(scan_text(headers_only(text), scratch))
+    _, count = scratch.stage_counting(unusable, F.lit(True))
+    if count:
+        log.warning("%d files lack a column; they are listed below %s", count, scratch.path)
+    scan = scan_text(text, Scratch(spark))
     return records_of(scan).select(file_id_of("file").alias("file_id"), "row_no", *INPUT_COLUMNS)
 
 
 def unreadable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads whose header lacks required columns, and which ones, to tell their senders."""
-    rejected = rejected_files(scan_csv(spark, Dataset(spark, data_dir).upload_folder()))
+    text = read_text(spark, Dataset(spark, data_dir).upload_folder())
+    rejected = rejected_files(scan_text(headers_only(text), Scratch(spark)))
     return rejected.select(file_id_of("file").alias("file_id"), "missing_columns")
 
 

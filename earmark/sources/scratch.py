@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from earmark.session import session_settings
 from earmark.sources.files import Folder
@@ -51,6 +52,12 @@ class Scratch(Folder):
             rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def stage_counting(self, rows: DataFrame, test: Column) -> tuple[DataFrame, int]:
+        """Stage ``rows``, and count on the way how many of them pass ``test``."""
+        seen = Observation()
+        staged = self.stage(rows.observe(seen, F.count_if(test).alias("passed")))
+        return staged, seen.get["passed"]
+
     def __enter__(self) -> Self:
         return self
 

@@ -6,6 +6,11 @@ a job that dies leaves the table as it was. Nothing is rewritten in place or del
 frame returned by ``read`` never changes afterwards. A table supports one writer at a time.
 """
 
+import json
+import uuid
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,14 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earmark import schema
-from earmark.operators.joins import without_keys
-from earmark.sources.files import Folder
+from earmark.functions.times import day_of, month_of, timestamp
+from earmark.operators.joins import with_keys, without_keys
+from earmark.sources.files import FILES_OF_ANY_AGE, Folder
 
 _MARKER = "_COMMITTED"
-_ADOPT, _REPLACE, _APPEND, _UPSERT = "adopt", "replace", "append", "upsert"
+_COMMIT_NAMES = "[0-9]" * 10 + ".*.*"
+_APPEND, _UPSERT = "append", "upsert"
+# A fold is a full copy and a pack a copy of some appends; neither changes any row.
+_ADOPT, _REPLACE, _FOLD = _FULL_COPIES = ("adopt", "replace", "fold")
+_PACK = "pack"
+_UNTAGGED = "untagged"
 
 # Upserts are merged on read; after this many they are folded into a fresh copy.
 MAX_PENDING_UPSERTS = 64
+# So many appends are packed into one, and so many such packs into a larger one.
+APPENDS_PER_PACK = 32
 
 
 class Commit(NamedTuple):
@@ -36,15 +49,34 @@ class Commit(NamedTuple):
         number, kind, tag = name.split(".", 2)
         return cls(int(number), kind, tag, name)
 
+    @property
+    def coverage(self) -> tuple[int, ...]:
+        """For an append or a pack: the first append that it holds, and how many."""
+        return tuple(map(int, self.tag.split("-"))) if self.kind == _PACK else (self.number, 1)
 
-class Table:
-    """The rows at ``location``, with the given columns (a DDL string) and key."""
 
-    def __init__(self, spark: SparkSession, location: str, columns: str, key: tuple[str, ...] = ()):
+class Table:
+    """The rows at ``location``, with the given columns (a DDL string) and key.
+
+    ``notes`` declares further columns that jobs may keep beside a row; they are read only on
+    request. ``clock`` names the timestamp column that :meth:`read_period` selects by.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        columns: str,
+        key: tuple[str, ...] = (),
+        notes: str = "",
+        clock: str | None = None,
+    ):
         self.spark = spark
         self.columns = columns
         self.schema = StructType.fromDDL(columns)
         self.key = key
+        self._notes = StructType.fromDDL(notes) if notes else StructType()
+        self._clock = clock
         self._folder = Folder(spark, location)
         self.location = self._folder.path
 
@@ -63,30 +95,74 @@ class Table:
             raise FileExistsError(f"{self.location} already holds a table")
         self._folder.write_text(f"{self._next(_ADOPT).name}/{_MARKER}", parquet_path.rstrip("/"))
 
-    def read(self) -> DataFrame:
-        """The current rows; an absent table reads as empty."""
-        live = self._live()
-        rows = self._scan([commit for commit in live if commit.kind != _UPSERT], self.schema)
-        upserts = [commit for commit in live if commit.kind == _UPSERT]
-        if not upserts:
-            return rows
-        changed = StructType(list(self.schema)).add("_removed", "boolean").add("_commit", "long")
-        changes = latest = self._scan(upserts, changed)
-        if len(upserts) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_commit"))
-            latest = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        kept = without_keys(rows, changes, self.key)
-        return kept.unionByName(latest.where("NOT _removed").select(*self.schema.names))
-
-    def stream(self) -> DataFrame:
-        """The adopted and appended rows as a stream. Later changes to them are not included."""
-        reader = self.spark.readStream.schema(self.schema)
-        rows = reader.parquet(self._folder.child(f"*.{_APPEND}.*"))
-        for commit in self._begun():
-            if commit.kind == _ADOPT and self._is_committed(commit):
-                # A file source accepts a single file only if its path is a pattern.
-                parent, _, name = self._data_path(commit).rpartition("/")
-                rows = rows.unionByName(reader.parquet(f"{parent}/{{{name}}}"))
+    def version(self) -> int:
+        """The number of the last write that is over, or 0. Later writes have higher numbers."""
+        begun = self._begun()
+        return begun[-1].number - (not self._is_marked(begun[-1])) if begun else 0
+
+    def last_tag(self) -> str | None:
+        """The tag of the latest write that counts, if it has one."""
+        tags = [commit.tag for commit in self._live() if commit.kind != _PACK]
+        return tags[-1] if tags and tags[-1] != _UNTAGGED else None
+
+    def read(self, version: int | None = None, notes: bool = False) -> DataFrame:
+        """The current rows, or those of an earlier ``version``; an absent table reads as empty."""
+        names = self.schema.names + (self._notes.names if notes else [])
+        return self._merged(self._live(version)).select(*names)
+
+    def read_all_writes(self) -> DataFrame:
+        """Every row in the files that are in use, also those changed or removed since."""
+        return self._scan(self._live()).select(*self.schema.names)
+
+    def read_period(self, since: datetime, before: datetime) -> DataFrame:
+        """The current rows whose clock is at or after ``since`` and before ``before``.
+
+        Spark skips nothing for a filter on a timestamp without a zone, so the day and month are
+        stored beside it. They rule out folders and row groups, except in adopted data.
+        """
+        first, end = timestamp(since), timestamp(before)
+        rows = self._merged(self._live())
+        for name, period_of in self._periods().items():
+            is_inside = F.col(name).between(period_of(first), period_of(end))
+            rows = rows.where(F.col(name).isNull() | is_inside)
+        clock = F.col(self._clock)
+        return rows.where((clock >= first) & (clock < end)).select(*self.schema.names)
+
+    def changes(self, since: int, until: int) -> DataFrame | None:
+        """The rows that came, with ``sign`` 1, and went, with -1, between two versions.
+
+        Appends cost no read of older rows. Returns None if the table was replaced meanwhile,
+        or if writes that would be needed have been expired.
+        """
+        before, begun = self._live(since), self._begun()
+        recent = [commit for commit in begun if since < commit.number <= until]
+        first = before[0].number if before and before[0].kind in _FULL_COPIES else 1
+        is_intact = sum(first <= commit.number <= until for commit in begun) == until - first + 1
+        if not is_intact or _of_kind(recent, _ADOPT, _REPLACE):
+            return None
+        appends, upserts = _of_kind(recent, _APPEND), _of_kind(recent, _UPSERT)
+        signed = [(self._merged(appends + upserts), 1)]
+        if upserts:
+            signed.append((with_keys(self._merged(before), self._scan(upserts), self.key), -1))
+        parts = (rows.select(*self.schema.names, F.lit(n).alias("sign")) for rows, n in signed)
+        return reduce(DataFrame.union, parts)
+
+    def stream(self, reader: str) -> DataFrame:
+        """The rows as they were when ``reader`` first asked, then all that are appended.
+
+        Give each consumer its own name and keep it across restarts. Changes to rows that the
+        stream has already delivered are not included.
+        """
+        if not self._folder.exists(f"readers/{reader}"):
+            self._folder.write_text(f"readers/{reader}", json.dumps(self._snapshot()))
+        version, paths = json.loads(self._folder.read_text(f"readers/{reader}"))
+        source = self.spark.readStream.schema(self.schema).options(**FILES_OF_ANY_AGE)
+        number = F.regexp_extract("_metadata.file_path", rf"(\d+)\.{_APPEND}\.[^/]*/[^/]*\z", 1)
+        appended = source.parquet(self._folder.child(f"*.{_APPEND}.*"))
+        rows = appended.where(number.cast("long") > version).select(*self.schema.names)
+        for parent, _, name in (path.rpartition("/") for path in paths):
+            # A file source accepts a single or expired file only if its path is a pattern.
+            rows = rows.union(source.parquet(f"{parent}/{{{name}}}", recursiveFileLookup=True))
         return rows
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
@@ -95,88 +171,154 @@ class Table:
         A ``tag`` lets :meth:`appended` find them again, for instance after a crash.
         """
         commit = self._next(_APPEND, tag)
-        self._write(rows.select(*self.schema.names), commit)
-        return self._scan([commit], self.schema)
+        self._write(self._as_stored(rows), commit)
+        self._pack_appends()
+        return self._scan([commit]).select(*self.schema.names)
 
     def append_missing(self, rows: DataFrame) -> DataFrame:
         """Append those of ``rows`` whose key the table lacks, and return them as stored."""
-        return self.append(without_keys(rows, self.read(), self.key))
+        return self.append(without_keys(rows, self.read(), self.key) if self.exists() else rows)
 
-    def upsert(self, rows: DataFrame, remove: Column | None = None) -> None:
+    def upsert(self, rows: DataFrame, remove: Column | None = None, tag: str | None = None) -> None:
         """Let ``rows`` take the place of whatever is stored under their keys.
 
         Rows for which ``remove`` holds delete their key instead. Only the changes are
         written, however large the table is.
         """
-        commit = self._next(_UPSERT)
-        changes = rows.select(
-            *self.schema.names,
-            (F.lit(False) if remove is None else remove.eqNullSafe(True)).alias("_removed"),
-            F.lit(commit.number).cast("long").alias("_commit"),
-        )
-        self._write(changes, commit)
-        if sum(commit.kind == _UPSERT for commit in self._live()) >= MAX_PENDING_UPSERTS:
-            self.replace(self.read().hint("rebalance"))
-
-    def replace(
-        self, rows: DataFrame, partition_by: tuple[str, ...] = (), rows_per_file: int = 0
+        commit = self._next(_UPSERT, tag)
+        removed = (F.lit(False) if remove is None else remove.eqNullSafe(True)).alias("_removed")
+        number = F.lit(commit.number).cast("long").alias("_commit")
+        self._write(self._as_stored(rows, removed, number), commit)
+        if len(_of_kind(self._live(), _UPSERT)) >= MAX_PENDING_UPSERTS:
+            self.compact()
+
+    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(self._as_stored(rows), self._next(_REPLACE, tag))
+
+    def compact(
+        self,
+        folders: Mapping[str, Column] | None = None,
+        order: Sequence[str] = (),
+        rows_per_file: int = 0,
     ) -> None:
-        """Make ``rows`` the whole table. ``partition_by`` names extra columns for folders."""
-        self._write(
-            rows.select(*self.schema.names, *partition_by),
-            self._next(_REPLACE),
-            partitionBy=list(partition_by),
-            maxRecordsPerFile=rows_per_file,
-        )
+        """Fold all writes into one copy of the same rows and notes.
+
+        It has a folder per month of the clock and per value of ``folders``, each sorted by
+        ``order``, the clock and the key. So a dominant folder is still written in parallel.
+        """
+        folders = folders or {}
+        levels = [*list(self._periods())[:1], *folders]
+        order = [*levels, *order, *filter(None, [self._clock]), *self.key]
+        rows = self._as_stored(self.read(notes=True)).withColumns(folders)
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
+        commit = self._next(_FOLD, self.last_tag())
+        self._write(rows, commit, partitionBy=levels, maxRecordsPerFile=rows_per_file)
 
     def appended(self, tag: str | None = None) -> DataFrame:
         """The rows of all appends, or of those with this ``tag``, as they were written."""
-        appends = [commit for commit in self._begun() if commit.kind == _APPEND]
-        return self._scan([commit for commit in appends if tag in (None, commit.tag)], self.schema)
+        appends = [one for one in _of_kind(self._begun(), _APPEND) if tag in (None, one.tag)]
+        return self._scan(appends).select(*self.schema.names)
 
     def superseded(self) -> list[str]:
         """Subfolders that the current rows no longer need, for a retention job to expire."""
-        first = min((commit.number for commit in self._live()), default=0)
-        return [self._folder.child(old.name) for old in self._begun() if old.number < first]
-
-    def widened(self, columns: str) -> "Table":
-        """The same table with extra ``columns``, which are null for rows written without them."""
-        return Table(self.spark, self.location, f"{self.columns}, {columns}", self.key)
+        live = self._live()
+        first, last = (live[0].number, live[-1].number) if live else (0, 0)
+        names = [old.name for old in self._begun() if old.number < last and old not in live]
+        copies = (path.rpartition("/")[2] for path in self._folder.glob("snapshots/*"))
+        names += [f"snapshots/{name}" for name in copies if int(name.partition("-")[0]) < first]
+        return [self._folder.child(name) for name in names]
 
     def companion(self, name: str, columns: str, key: tuple[str, ...] = ()) -> "Table":
         """A side table stored inside this one's location, such as a quarantine or a log."""
         return Table(self.spark, self._folder.child(name), columns, key)
 
     def _begun(self) -> list[Commit]:
-        return [Commit.named(path.split("/")[-1]) for path in self._folder.glob("[0-9]*.*.*")]
-
-    def _is_committed(self, commit: Commit) -> bool:
-        return commit.kind == _APPEND or self._folder.exists(f"{commit.name}/{_MARKER}")
-
-    def _live(self) -> list[Commit]:
-        """The commits that make up the current rows: the last full copy and all since."""
-        live = []
-        for commit in filter(self._is_committed, reversed(self._begun())):
+        return [Commit.named(path.split("/")[-1]) for path in self._folder.glob(_COMMIT_NAMES)]
+
+    def _is_marked(self, commit: Commit) -> bool:
+        return self._folder.exists(f"{commit.name}/{_MARKER}")
+
+    def _live(self, version: int | None = None) -> list[Commit]:
+        """The commits that make up the rows: the last full copy and all since, unless packed."""
+        live, packed = [], range(0)
+        for commit in reversed(self._begun()):
+            is_later = version is not None and commit.number > version
+            is_packed = commit.kind in (_APPEND, _PACK) and commit.number in packed
+            if is_later or is_packed or not (commit.kind == _APPEND or self._is_marked(commit)):
+                continue
             live.insert(0, commit)
-            if commit.kind in (_ADOPT, _REPLACE):
+            if commit.kind in _FULL_COPIES:
                 break
+            if commit.kind == _PACK:
+                packed = range(commit.coverage[0], commit.number)
         return live
 
     def _next(self, kind: str, tag: str | None = None) -> Commit:
         # Unfinished writes keep their number, so their files are never mixed with new ones.
         number = max((commit.number for commit in self._begun()), default=0) + 1
-        return Commit.named(f"{number:010d}.{kind}.{tag or 'untagged'}")
+        return Commit.named(f"{number:010d}.{kind}.{tag or _UNTAGGED}")
+
+    def _pack_appends(self) -> None:
+        recent = _of_kind(self._live(), _APPEND, _PACK)[-APPENDS_PER_PACK:]
+        sizes = [commit.coverage[1] for commit in recent]
+        if sizes == sizes[:1] * APPENDS_PER_PACK:
+            pack = self._next(_PACK, f"{recent[0].coverage[0]}-{sum(sizes)}")
+            self._write(self._as_stored(self._scan(recent)), pack)
+            self._pack_appends()
+
+    def _snapshot(self) -> tuple[int, list[str]]:
+        """The version, and paths that hold just its rows. Pending upserts call for a copy."""
+        version = self.version()
+        live = self._live(version)
+        if not _of_kind(live, _UPSERT):
+            return version, [self._data_path(commit) for commit in live]
+        copy = self._folder.child(f"snapshots/{version}-{uuid.uuid4().hex}")
+        self.read(version).write.parquet(copy)
+        return version, [copy]
+
+    def _periods(self) -> dict:
+        names = (f"{self._clock}_month", f"{self._clock}_day") if self._clock else ()
+        return dict(zip(names, (month_of, day_of)))
+
+    def _as_stored(self, rows: DataFrame, *more: Column) -> DataFrame:
+        absent = [note for note in self._notes if note.name not in rows.columns]
+        added = {note.name: F.lit(None).cast(note.dataType) for note in absent}
+        added |= {name: period_of(self._clock) for name, period_of in self._periods().items()}
+        names = (*self.schema.names, *self._notes.names, *self._periods())
+        return rows.withColumns(added).select(*names, *more)
 
     def _write(self, rows: DataFrame, commit: Commit, **options) -> None:
         rows.write.save(self._folder.child(commit.name), format="parquet", **options)
-        if commit.kind != _APPEND:
-            self._folder.write_text(f"{commit.name}/{_MARKER}", "")
+        self._folder.write_text(f"{commit.name}/{_MARKER}", "")
 
-    def _scan(self, commits: list[Commit], columns: StructType) -> DataFrame:
+    def _merged(self, commits: list[Commit]) -> DataFrame:
+        upserts = _of_kind(commits, _UPSERT)
+        rows = self._scan([commit for commit in commits if commit.kind != _UPSERT])
+        if not upserts:
+            return rows
+        changes = latest = self._scan(upserts)
+        if len(upserts) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_commit"))
+            latest = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+        kept = without_keys(rows, changes, self.key)
+        return kept.unionByName(latest.where("NOT _removed").drop("_age"))
+
+    def _scan(self, commits: list[Commit]) -> DataFrame:
+        """The files of ``commits`` with every column that a write may have stored."""
+        stored = StructType([*self.schema, *self._notes])
+        own = {"_removed": "boolean", "_commit": "long"} | dict.fromkeys(self._periods(), "date")
+        for name, kind in own.items():
+            stored.add(name, kind)
         if not commits:
-            return self.spark.createDataFrame([], columns).limit(0)
-        paths = [self._data_path(commit) for commit in commits]
-        return self.spark.read.schema(columns).parquet(*paths, recursiveFileLookup=True)
+            return self.spark.createDataFrame([], stored).limit(0)
+        if commits[0].kind != _FOLD:
+            paths = map(self._data_path, commits)
+            return self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True)
+        # A fold is read on its own, so that Spark sees its folders as partitions.
+        fold = self.spark.read.schema(stored).parquet(self._data_path(commits[0]))
+        fold = fold.select(*stored.names)
+        return fold.union(self._scan(commits[1:])) if commits[1:] else fold
 
     def _data_path(self, commit: Commit) -> str:
         if commit.kind == _ADOPT:
@@ -186,4 +328,13 @@ class Table:
 
 def feedback_table(spark: SparkSession, location: str) -> Table:
     """The ten-column feedback table at ``location``, keyed by id."""
-    return Table(spark, location, schema.FEEDBACK, key=("id",))
+    return Table(spark, location, schema.FEEDBACK, ("id",), schema.FEEDBACK_NOTES, "created_at")
+
+
+def queue_table(spark: SparkSession, location: str) -> Table:
+    """Queue messages at ``location``, which can be read by the time that they were received."""
+    return Table(spark, location, schema.MESSAGES, clock="received_at")
+
+
+def _of_kind(commits: list[Commit], *kinds: str) -> list[Commit]:
+    return [commit for commit in commits if commit.kind in kinds]

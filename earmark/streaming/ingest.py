@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from earmark.labelling.extraction import Labeller
 from earmark.plans.ingest import load_messages, load_scan
 from earmark.session import FEW_LISTING_TASKS
-from earmark.sources.csv_files import read_text, scan_text
+from earmark.sources.csv_files import read_text, scan_text, with_hidden_files
 from earmark.sources.scratch import Scratch
 from earmark.sources.table import Table
 from earmark.streaming.job import StreamJob
@@ -29,7 +29,7 @@ def ingest_folder(path: str, table: Table, labeller: Labeller) -> StreamJob:
 
     def load(batch: DataFrame) -> None:
         with Scratch(table.spark) as scratch:
-            load_scan(scan_text(batch, scratch), table, labeller)
+            load_scan(with_hidden_files(scan_text(batch, scratch), path), table, labeller)
 
     text = read_text(table.spark, path, streaming=True)
     return StreamJob("folder", text, "append", load, table, FEW_LISTING_TASKS)

@@ -9,15 +9,11 @@ from earmark.sources.table import Table
 from earmark.streaming.job import StreamJob
 
 
-def intake_windows(
-    messages: DataFrame, location: str, forget_after: str | None = None
-) -> StreamJob:
+def intake_windows(messages: DataFrame, location: str) -> StreamJob:
     """Keep counts per source for one-hour windows that start every half hour.
 
     A redelivered message counts once. It is ``late`` if it was written more than a day
-    before it was received. By default no message is ever dropped, at the price of one state
-    entry each; ``forget_after``, such as ``"14 days"``, bounds the state for a queue that
-    cannot deliver later than that.
+    before it was received. No message is ever dropped, at the price of one state entry each.
     """
     rejected = reject_reason().isNotNull()
     delay = F.col("received_at") - F.col("created_at")
@@ -28,8 +24,6 @@ def intake_windows(
         rejected.alias("rejected"),
         (~rejected & (delay > F.expr("INTERVAL 24 HOURS"))).alias("late"),
     )
-    if forget_after:
-        arrivals = arrivals.withWatermark("received", forget_after)
     counts = (
         arrivals.dropDuplicates(["message_id", "received"])
         .groupBy(F.window("received", "1 hour", "30 minutes"), "source")

@@ -37,7 +37,8 @@ def unanswered_messages(
             fresh = timeline.append(skip_stored(scratch.stage(batch), stored, by="event_id"))
             # The range lets Parquet skip the older files of the timeline.
             reach = fresh.agg(F.min("at") - 2 * patience, F.max("at") + 2 * patience).first()
-            nearby = timeline.read().where(F.col("at").between(*reach)).distinct()
+            nearby = timeline.read().where(F.col("at").between(*reach))
+            nearby = scratch.stage(_around(nearby, fresh, patience, scratch).distinct())
             counts = scratch.stage(_sweep(_steps(nearby, patience), _steps(fresh, patience)))
             arrivals = nearby.where("NOT is_call").select(
                 F.col("event_id").alias("message_id"),
@@ -63,6 +64,15 @@ def _events(messages: DataFrame, calls: DataFrame) -> DataFrame:
     return arrivals.toDF(*columns).unionByName(answers.toDF(*columns))
 
 
+def _around(events: DataFrame, fresh: DataFrame, patience: int, scratch: Scratch) -> DataFrame:
+    """The events that share an id with a ``fresh`` one, in its slot or in a neighbouring slot."""
+    slot = floor_div(F.col("at"), F.lit(patience))
+    touched = fresh.select("id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+    cells = scratch.stage(touched.select(F.array("id", "slot").alias("cell")).distinct())
+    placed = events.withColumn("cell", F.array("id", slot))
+    return lookup(placed, cells, "cell", "event_id", "left_semi").drop("cell")
+
+
 def _steps(events: DataFrame, patience: int) -> DataFrame:
     """Messages as points, and each call as the span of arrival times that it is in time for.
 

@@ -43,7 +43,7 @@ RAW_TIMES = [
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list]:
-    """The five tables, by name."""
+    """The tables, by name."""
     dice = random.Random(seed)
     return {
         "feedback": [_feedback(dice, id) for id in [*range(0, 900, 2), -3, 2**62]],
@@ -51,6 +51,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         "feedback_inbox": _messages(dice),
         "model_replies": [_call(dice, call_id) for call_id in range(1500)],
         "manual_reviews": [_review(dice, review_id) for review_id in range(400)],
+        "backfill_replies": [_call(dice, call_id) for call_id in range(900)],
+        "erasure_requests": [(n, _id(dice) if n else None, _moment(dice)) for n in range(200)],
     }
 
 

@@ -22,6 +22,8 @@ TABLES = {
     "feedback_inbox": schema.MESSAGES,
     "model_replies": schema.CALLS,
     "manual_reviews": schema.REVIEWS,
+    "backfill_replies": schema.CALLS,
+    "erasure_requests": schema.ERASURE_REQUESTS,
 }
 INSIGHT = {"sentiment": "negative", "category": "bug", "issue_summary": "s", "urgency": "high"}
 
@@ -123,8 +125,8 @@ class RecordingBackend:
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 

@@ -13,6 +13,7 @@ def test_from_upload_to_export(spark, tmp_path, capsys):
         model_replies=[call(1, 1), call(2, 3)],
         feedback_inbox=[message(1, 3)],
         manual_reviews=[review(1, 2, urgency="low", issue_summary="typed by hand")],
+        erasure_requests=[(1, 3, None)],
     )
     upload = tmp_path / "upload.csv"
     upload.write_text("id,source,text,created_at\n1,web,a,2024-01-01\n2,web,b,2024-01-02\n")
@@ -34,6 +35,10 @@ def test_from_upload_to_export(spark, tmp_path, capsys):
     assert "|3 " in run("show", "summary")
     run("export", tmp_path / "out")
     assert all((tmp_path / "out" / name / "_SUCCESS").exists() for name in REPORTS)
+    assert "relabelled" in run("relabel", "--name", "v2", *replay)
+    run("rollup", tmp_path / "rollup")
+    assert ".append." in run("erase", f"{data}/erasure_requests.parquet")
+    assert "|2 " in run("show", "summary", "--days", 40, "--as-of", "2024-02-01")
 
 
 @pytest.mark.parametrize(

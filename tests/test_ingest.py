@@ -3,10 +3,11 @@
 import pytest
 
 from earmark import schema
-from earmark.plans import ingest, scheduled
+from earmark.plans import ingest, publish, scheduled
 from earmark.plans.ingest import LoadOptions
-from earmark.sources.table import Table, feedback_table
-from tests.support import RecordingBackend, at, call, frame, message, record, tuples
+from earmark.sources.database import embedded_database
+from earmark.sources.table import Table, feedback_table, queue_table
+from tests.support import RecordingBackend, at, call, frame, message, record, reply, tuples
 
 # Made-up uploads with one example of each outcome.
 FILES = {
@@ -112,18 +113,20 @@ def test_scheduled_runs_keep_their_position_across_a_crash(spark, table, model,
     early = [message(9, 2), message(9, 2), message(8, None), message(7, 1)]
     later = [message(1, 2, received_at=first), message(2, 3, received_at=first)]
     messages = frame(spark, [*early, *later, message(3, 4, received_at=second)], schema.MESSAGES)
+    queue = queue_table(spark, f"{table.location}-queue")
+    queue.append(messages)
     append = Table.append
 
-    def append_except_to_the_log(self, *arguments):
+    def append_except_to_the_log(self, *arguments, **named):
         if self.location.endswith("run_log"):
             raise ConnectionError
-        return append(self, *arguments)
+        return append(self, *arguments, **named)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "append", append_except_to_the_log)
-        scheduled.ingest_until(first, messages, table, model.labeller())
+        scheduled.ingest_until(first, queue, table, model.labeller())
     for cutoff in (first, first, second, first):
-        scheduled.ingest_until(cutoff, messages, table, model.labeller())
+        scheduled.ingest_until(cutoff, queue, table, model.labeller())
     assert sorted(tuples(scheduled.run_log(table).read())) == [
         (1, first, 3, 1, 1, 1, 0, 2),
         (2, second, 2, 0, 1, 0, 1, 3),
@@ -131,3 +134,35 @@ def test_scheduled_runs_keep_their_position_across_a_crash(spark, table, model,
     assert model.asked == [[2], [3]]
     quarantined = ingest.rejected_messages(table).read()
     assert tuples(quarantined, "message_id", "reject_reason") == [(8, "bad_id")]
+
+
+def test_a_file_that_spark_would_hide_is_quarantined(absent, model, tmp_path):
+    (tmp_path / "in" / "deep").mkdir(parents=True)
+    for name in ("a.csv", "_export.csv", "deep/_more.csv", "_SUCCESS"):
+        (tmp_path / "in" / name).write_text(FILES["2.csv"])
+    with pytest.raises(ingest.RejectedInput, match="2 bad files"):
+        ingest.ingest_csv(str(tmp_path / "in"), absent, model.labeller(), LoadOptions(strict=True))
+    assert ingest.ingest_csv(str(tmp_path / "in"), absent, model.labeller()).rejected_files == 2
+    assert tuples(ingest.rejected_records(absent).read(), "reject_reason") == [("hidden_name",)] * 2
+
+
+def test_the_reason_for_every_failed_attempt_is_kept(spark, uploads, table):
+    wrong = reply(sentiment=None, issue_summary=7)
+    calls = [call(1, 2, reply=wrong), call(2, 2, 2), call(3, 3, 2, error="HTTP 401"), call(4, 4)]
+    labeller = RecordingBackend(spark, calls).labeller(max_attempts=2)
+    assert ingest.ingest_csv(uploads, table, labeller).errors == {"no_reply: HTTP 401": 1}
+    assert ingest.ingest_csv(uploads, table, labeller).errors == {}
+    assert sorted(tuples(ingest.failed_attempts(table).read())) == [
+        (2, 1, "bad_fields", None, "sentiment,issue_summary"),
+        (3, 1, "no_reply", None, None),
+        (3, 2, "no_reply", "HTTP 401", None),
+    ]
+
+
+def test_a_load_into_a_database_and_its_rerun(spark, uploads, model, tmp_path):
+    database, output = embedded_database(spark), str(tmp_path / "out")
+    assert figures(ingest.ingest_csv(uploads, database, model.labeller())) == (2, 1, 1, 3, 1)
+    reports = publish.ingest_and_publish(uploads, database, model.labeller(), output)
+    assert model.asked == [[2, 3, 4]] and database.read().count() == 3
+    assert tuples(reports["failed_records"], "id") == [(3,)]
+    assert ingest.rejected_records(database).read().count() == 4

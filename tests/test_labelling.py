@@ -3,6 +3,11 @@
 import io
 import json
 import threading
+import uuid
+from collections import Counter
+from urllib.error import HTTPError
+
+import pytest
 
 from earmark import schema
 from earmark.labelling import extraction, queries
@@ -137,3 +142,36 @@ def test_only_unlabelled_rows_are_asked_again_after_a_growing_wait(spark, monkey
         assert backend.asked == [[1, 2, 3, 4], [2, 3, 4], [3, 4]] and waits == [1.5, 3.0]
         Labeller(backend).extract(rows.where("id = 1"), scratch)
         assert backend.asked[3:] == [[1]] and len(waits) == 2
+
+
+def test_a_busy_service_is_asked_again_and_a_wrong_key_is_named(spark):
+    good = reply()
+
+    def connect():
+        statuses = [429, 503]
+
+        def client(request):
+            if "locked" in request["messages"][0]["content"]:
+                raise HTTPError("https://model.invalid", 401, "Unauthorized", {}, None)
+            if statuses:
+                raise HTTPError("https://model.invalid", statuses.pop(), "", {}, None)
+            return {"choices": [{"message": {"content": good}}]}
+
+        return client
+
+    rows = frame(spark, [(1, "fine"), (2, "locked")], "id bigint, text string")
+    labeller = Labeller(ChatBackend(connect, "m", busy_waits=(0, 0)), max_attempts=1)
+    errors = dict(tuples(labeller.extract(rows, Scratch(spark)), "id", "last_error"))
+    assert errors == {1: None, 2: "no_reply: HTTPError: HTTP Error 401: Unauthorized"}
+
+
+@pytest.mark.parametrize("tasks", [None, 4])
+def test_tasks_are_sized_by_rows_whatever_the_rate_limit(spark, tasks):
+    def connect():
+        task = uuid.uuid4().hex
+        return lambda request: {"choices": [{"message": {"content": task}}]}
+
+    requests = spark.range(120, numPartitions=1).selectExpr("id", "'p' AS prompt")
+    answers = ChatBackend(connect, "m", tasks=tasks, rows_per_task=10).answer(requests).collect()
+    assert sorted(row.id for row in answers) == list(range(120))
+    assert max(Counter(row.reply for row in answers).values()) <= 10

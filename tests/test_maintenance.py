@@ -1,14 +1,14 @@
 """Corrections, layout, the rollup and publishing: what they write, and that reruns are safe."""
 
 import json
-from datetime import timedelta
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from earmark import schema
-from earmark.plans import corrections, publish, upkeep
+from earmark.plans import corrections, erasure, history, ingest, publish, upkeep
 from earmark.sources.dataset import Dataset
 from earmark.sources.table import feedback_table
 from earmark.statements import statement
@@ -20,6 +20,7 @@ from tests.support import (
     frame,
     message,
     record,
+    reply,
     review,
     tuples,
 )
@@ -65,44 +66,123 @@ def test_only_new_and_edited_rows_are_relabelled(spark, table):
     assert actions == ["kept", "updated", "kept", "kept", "inserted"]
     before = writes(table)
     again = corrections.upsert_edited(messages, table, model.labeller())
-    assert set(tuples(again)) == set(tuples(edited))
+    assert set(tuples(again, "action")) == {("kept",)}
+    assert set(tuples(again.drop("action"))) == set(tuples(edited.drop("action")))
     assert model.asked == [[2, 5]] and writes(table) == before
 
 
-def test_after_relayout_file_statistics_rule_out_most_rows(spark, sample_dir, tmp_path):
+def rows_scanned(rows) -> int:
+    """How many rows Spark takes from the files for a query without a shuffle."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_after_relayout_selective_reads_skip_most_rows(spark, sample_dir, tmp_path):
     table = feedback_table(spark, str(tmp_path))
     table.adopt(f"{sample_dir}/feedback.parquet")
     before = table.read()
-    upkeep.relayout(table, rows_per_file=40)
+    upkeep.relayout(table)
     assert table.read().orderBy("id").toArrow() == before.orderBy("id").toArrow()
-    groups = [pq.read_metadata(file).row_group(0) for file in tmp_path.rglob("*.parquet")]
-
-    def share_to_read(column, value) -> float:
-        index = schema.FEEDBACK_COLUMNS.index(column)
-        ranges = [group.column(index).statistics for group in groups]
-        needed = sum(r.num_values for r in ranges if r.has_min_max and r.min <= value <= r.max)
-        return needed / sum(group.num_rows for group in groups)
-
-    assert share_to_read("created_at", at("2023-06-15")) < 0.1
-    assert share_to_read("category", "billing") < 0.3
-    assert share_to_read("urgency", "high") < 0.5
-
-
-def test_the_rollup_adds_late_rows_to_their_day_exactly_once(spark, tmp_path):
-    first, second = at("2024-01-11"), at("2024-01-12")
-    stamps = [None, first - timedelta(microseconds=1), first, second]
-    rows = [record(id, category=None, processed_at=stamp) for id, stamp in enumerate(stamps)]
-    rollup = upkeep.rollup_table(spark, str(tmp_path))
-    totals = []
-    for until in (first, second, second, first):
-        upkeep.refresh_rollup(frame(spark, rows), rollup, until)
-        totals += tuples(rollup.read(), "total")
-    assert totals == [(2,), (3,), (3,), (3,)]
+    week, size = table.read_period(at("2023-06-12"), at("2023-06-19")), before.count()
+    in_week = before.where("to_date(created_at) BETWEEN '2023-06-12' AND '2023-06-18'")
+    assert sorted(tuples(week, "id")) == sorted(tuples(in_week, "id"))
+    assert 0 < rows_scanned(week) < 0.1 * size
+    assert rows_scanned(table.read().where("category = 'billing'")) < 0.3 * size
+    assert rows_scanned(table.read().where("urgency = 'high'")) < 0.5 * size
+
+
+def test_a_period_skips_the_appends_of_other_days(spark, table):
+    table.append(frame(spark, [record(5, created_at=at("2024-01-20"))]))
+    assert rows_scanned(table.read_period(at("2024-01-15"), at("2024-01-25"))) == 1
+
+
+def test_the_deciding_review_survives_a_fold_and_a_relayout(spark, table):
+    corrections.merge_reviews(frame(spark, [review(7, 2)], schema.REVIEWS), table)
+    table.compact()
+    upkeep.relayout(table)
+    assert tuples(table.read(notes=True).dropna(subset="review_id"), "id", "review_id") == [(2, 7)]
+
+
+def test_the_rollup_follows_loads_and_corrections_exactly_once(spark, table, tmp_path):
+    rollup = upkeep.rollup_table(spark, str(tmp_path / "rollup"))
+
+    def totals() -> dict:
+        upkeep.refresh_rollup(table, rollup)
+        return dict(tuples(rollup.read(), "category", "total"))
+
+    assert totals() == {"bug": 1}
+    # A load that is under way: its folder is there, but not yet its files.
+    begun = Path(table.location) / "0000000002.append.untagged"
+    begun.mkdir()
+    assert totals() == {"bug": 1}
+    late = record(5, category=None, processed_at=at("2020-01-01"))
+    frame(spark, [late]).write.parquet(str(begun), mode="append")
+    corrections.retry_failed(table, RecordingBackend(spark, [call(1, 2)]).labeller())
+    assert totals() == {"bug": 2, None: 1}
+    corrections.merge_reviews(frame(spark, [review(1, 5, category="other")], schema.REVIEWS), table)
+    upkeep.relayout(table)
+    edit = frame(spark, [message(1, 1, text="edited")], schema.MESSAGES)
+    corrections.upsert_edited(edit, table, RecordingBackend(spark, []).labeller())
+    assert totals() == totals() == {"bug": 1, "other": 1}
+    assert [write.name.split(".")[1] for write in writes(rollup)] == ["replace", "upsert", "upsert"]
+
+
+def test_a_stopped_backfill_resumes_and_spares_reviewed_rows(spark, table):
+    corrections.merge_reviews(frame(spark, [review(1, 2)], schema.REVIEWS), table)
+    calls = [call(id, id, reply=reply(urgency="low")) for id in (2, 3, 4)]
+    crashing, model = RecordingBackend(spark, calls, crash_after=1), RecordingBackend(spark, calls)
+    with pytest.raises(ConnectionError):
+        corrections.relabel(table, crashing.labeller(), "v2", parts=2)
+    for _ in range(2):
+        result = corrections.relabel(table, model.labeller(), "v2").orderBy("id")
+    assert crashing.asked + model.asked == [[1, 3], [4]]
+    unchanged = [("kept", "high", 0), ("reviewed", "high", 0)]
+    outcomes = tuples(result, "outcome", "urgency", "processing_failed")
+    assert outcomes == unchanged + [("relabelled", "low", 0)] * 2
+
+
+def test_the_history_grows_only_with_a_review_that_changes_something(spark, table):
+    given = [review(1, 1), review(2, 1, urgency="low", reviewed_at=at("2020-01-01")), review(3, 1)]
+    versions = history.history_table(table)
+    for known in (given[:1], given, given):
+        result = history.record_history(table.read(), frame(spark, known, schema.REVIEWS), versions)
+    labelled, reviewed = at("2024-01-10 01:00"), at("2024-01-12")
+    assert tuples(result.orderBy("version"), "review_id", "valid_from", "valid_to") == [
+        (None, labelled, labelled),
+        (2, labelled, reviewed),
+        (1, reviewed, None),
+    ]
+    assert len(writes(versions)) == 2
+
+
+def test_after_an_erasure_only_the_listed_folders_hold_the_record(spark, table, tmp_path_factory):
+    upload = tmp_path_factory.mktemp("uploads") / "new.csv"
+    upload.write_text("id,source,text,created_at\n+8,web,PRIVATE,bad\n8,web,PRIVATE,20240101\n,,,")
+    model, output = RecordingBackend(spark, []), f"{table.location}/exports"
+    publish.ingest_and_publish(str(upload), table, model.labeller(), output)
+    reviews = [review(1, 8, issue_summary="PRIVATE", urgency=None), review(2, 1)]
+    corrections.merge_reviews(frame(spark, reviews, schema.REVIEWS), table)
+
+    def holds_the_record() -> bool:
+        files = Path(table.location).rglob("part-*")
+        texts = (f.read_text() if f.suffix == ".json" else str(pq.read_table(f)) for f in files)
+        return any("PRIVATE" in text for text in texts)
+
+    ids = frame(spark, [(8,), (8,), (None,), (99,)], "id bigint")
+    leftovers = erasure.erase(ids, table, output)
+    assert holds_the_record()
+    for folder in leftovers:
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert not holds_the_record() and erasure.erase(ids, table) == []
+    kept = dict(tuples(table.read(notes=True), "id", "review_id"))
+    assert kept == {1: 2, 2: None, 3: None, 4: None}
+    assert tuples(ingest.rejected_records(table).read(), "row_no") == [(3,)]
 
 
 def test_the_rollup_gives_the_same_reports_as_the_table(spark, awkward_dir, tmp_path):
     rollup = upkeep.rollup_table(spark, str(tmp_path))
-    upkeep.refresh_rollup(Dataset(spark, awkward_dir).feedback, rollup)
+    upkeep.refresh_rollup(Dataset(spark, awkward_dir).working_table(), rollup)
     for name, report in upkeep.reports_from_rollup(rollup.read()).items():
         assert_matches_sql(report, statement(name), awkward_dir, ordered=True)
 

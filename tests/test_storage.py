@@ -1,6 +1,7 @@
 """Tables, scratch folders, JSON exports and the database store."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -124,3 +125,30 @@ def test_the_database_gets_only_missing_ids_and_enforces_its_key(spark):
 def test_a_table_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError):
         FeedbackDatabase(spark, "jdbc:derby:memory:unused", table="t; DROP TABLE t")
+
+
+def test_appends_are_packed_so_that_a_read_opens_few_folders(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "APPENDS_PER_PACK", 3)
+    for value in range(10):
+        table.append(frame(spark, [(str(value), value)], PAIRS))
+        if value == 4:
+            table.upsert(frame(spark, [("1", -1)], PAIRS))
+    assert contents(table) == {str(value): value for value in range(10)} | {"1": -1}
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(folders) == 3 and table.appended().count() == 10
+    assert len(table.superseded()) == 12
+    assert not folders & {Path(folder).name for folder in table.superseded()}
+
+
+def test_changes_are_told_across_a_fold_but_not_a_replacement_or_expiry(spark, table):
+    table.append(frame(spark, [("a", 1), ("b", 1)], PAIRS))
+    start = table.version()
+    table.append(frame(spark, [("c", 1)], PAIRS))
+    table.upsert(frame(spark, [("a", 2), ("b", -1), ("c", 2)], PAIRS), remove=F.col("value") < 0)
+    table.compact()
+    changes = sorted(tuples(table.changes(start, table.version())))
+    assert changes == [("a", 1, -1), ("a", 2, 1), ("b", 1, -1), ("c", 2, 1)]
+    shutil.rmtree(table.superseded()[0])
+    assert table.changes(start, folded := table.version()) is None
+    table.replace(table.read())
+    assert table.changes(folded, table.version()) is None

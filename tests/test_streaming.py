@@ -1,5 +1,8 @@
-"""Streams under crashes and unlucky arrival orders. Their final results are checked against SQL."""
+"""Streams under crashes and unlucky arrival orders."""
 
+import os
+import shutil
+import time
 from dataclasses import replace
 
 import pytest
@@ -7,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from earmark import schema
 from earmark.plans.ingest import rejected_messages, rejected_records
+from earmark.reports.summary import summary
 from earmark.sources.table import Table, feedback_table
 from earmark.streaming import bursts, ingest, intake, reports, tracking, unanswered
 from tests.support import (
@@ -53,7 +57,7 @@ def crash_after_writing(job) -> None:
 def test_a_repeated_batch_is_neither_asked_about_nor_stored_twice(spark, feed, tmp_path):
     queue, model = feed(schema.MESSAGES), RecordingBackend(spark, [call(1, 1)])
     table = feedback_table(spark, str(tmp_path))
-    job = ingest.ingest_queue(queue.stream(), table, model.labeller())
+    job = ingest.ingest_queue(queue.stream("job"), table, model.labeller())
     queue.send(message(1, 1), message(2, None))
     crash_after_writing(job)
     queue.send(message(2, None), message(3, 1, text="edited"), message(4, 2))
@@ -72,10 +76,35 @@ def test_a_bad_file_does_not_stop_the_folder_watch(spark, tmp_path):
     assert tuples(rejected_records(table).read(), "reject_reason") == [("missing_columns",)]
 
 
+def test_an_old_file_that_lands_during_a_stop_is_loaded(spark, tmp_path):
+    drop, table = tmp_path / "drop", feedback_table(spark, str(tmp_path / "table"))
+    drop.mkdir()
+    job = ingest.ingest_folder(str(drop), table, RecordingBackend(spark, []).labeller())
+    for id, days_old in ((1, 0), (2, 30)):
+        (drop / f"{id}.csv").write_text(f"id,source,text,created_at\n{id},web,a,2024-01-01\n")
+        os.utime(drop / f"{id}.csv", (time.time() - days_old * 86_400,) * 2)
+        assert len(current(job)) == id
+
+
+@pytest.mark.parametrize("is_compacted", [False, True])
+def test_a_new_stream_starts_from_the_table_as_it_is(spark, tmp_path, is_compacted):
+    table = feedback_table(spark, str(tmp_path / "table"))
+    table.append(frame(spark, [record(1), record(2, processing_failed=1)]))
+    table.upsert(frame(spark, [record(2, sentiment="mixed")]))
+    if is_compacted:
+        table.compact()
+        shutil.rmtree(table.superseded()[0])
+    for id in (3, 4):
+        table.append(frame(spark, [record(id)]))
+        job = reports.live_summary(table.stream("summary"), str(tmp_path / "summary"))
+        assert current(job) == tuples(summary(table.read()))
+        table.compact()
+
+
 def test_late_rows_overturn_a_winner_while_the_job_runs(spark, feed, tmp_path):
     feedback = feed(schema.FEEDBACK)
     feedback.adopt(f"{write_dataset(tmp_path, feedback=[record(1)])}/feedback.parquet")
-    job = reports.live_top_categories(feedback.stream(), str(tmp_path / "winners"))
+    job = reports.live_top_categories(feedback.stream("job"), str(tmp_path / "winners"))
     query = job.start("100 milliseconds")
     try:
         query.processAllAvailable()
@@ -89,7 +118,7 @@ def test_late_rows_overturn_a_winner_while_the_job_runs(spark, feed, tmp_path):
 
 def test_a_late_row_joins_two_bursts(feed, tmp_path):
     feedback = feed(schema.FEEDBACK)
-    job = bursts.urgent_bursts(feedback.stream(), str(tmp_path))
+    job = bursts.urgent_bursts(feedback.stream("job"), str(tmp_path))
     feedback.send(*(record(day, created_at=at(f"2024-01-0{day}")) for day in (1, 2, 4, 5, 9)))
     assert current(job, "first_id", "urgent_count") == [(1, 2), (4, 2)]
     feedback.send(record(3, created_at=at("2024-01-03")))
@@ -97,9 +126,9 @@ def test_a_late_row_joins_two_bursts(feed, tmp_path):
     assert current(job) == [("web", "bug", at("2024-01-01"), at("2024-01-05"), 5, 1)]
 
 
-def test_intake_counts_a_redelivery_once_with_bounded_state(feed, tmp_path):
+def test_intake_counts_a_redelivery_once(feed, tmp_path):
     queue = feed(schema.MESSAGES)
-    job = intake.intake_windows(queue.stream(), str(tmp_path), forget_after="1 day")
+    job = intake.intake_windows(queue.stream("job"), str(tmp_path))
     queue.send(message(1, 1))
     crash_after_writing(job)
     queue.send(message(1, 1), message(2, None))
@@ -109,7 +138,7 @@ def test_intake_counts_a_redelivery_once_with_bounded_state(feed, tmp_path):
 
 def test_an_earlier_call_that_arrives_later_takes_back_a_label(feed, tmp_path):
     calls = feed(schema.CALLS)
-    job = tracking.retry_tracker(calls.stream(), str(tmp_path))
+    job = tracking.retry_tracker(calls.stream("job"), str(tmp_path))
     calls.send(call(5, 1))
     assert current(job, "state", "attempt", "calls") == [("labelled", 1, 1)]
     calls.send(call(4, 1, error="timeout"))
@@ -118,7 +147,7 @@ def test_an_earlier_call_that_arrives_later_takes_back_a_label(feed, tmp_path):
 
 def test_a_review_may_come_before_or_after_its_failure(feed, tmp_path):
     feedback, reviews = feed(schema.FEEDBACK), feed(schema.REVIEWS)
-    job = tracking.review_queue(feedback.stream(), reviews.stream(), str(tmp_path))
+    job = tracking.review_queue(feedback.stream("job"), reviews.stream("job"), str(tmp_path))
     feedback.send(record(1, processing_failed=1))
     reviews.send(review(1, 2), review(2, 3, urgency=None))
     assert current(job, "id", "unusable_reviews") == [(1, 0)]
@@ -130,7 +159,8 @@ def test_a_review_may_come_before_or_after_its_failure(feed, tmp_path):
 def test_a_reply_may_be_logged_before_or_after_its_message(spark, feed, tmp_path):
     queue, calls = feed(schema.MESSAGES), feed(schema.CALLS)
     stored = frame(spark, [record(9)])
-    job = unanswered.unanswered_messages(queue.stream(), calls.stream(), stored, str(tmp_path))
+    streams = (queue.stream("job"), calls.stream("job"))
+    job = unanswered.unanswered_messages(*streams, stored, str(tmp_path))
     queue.send(message(1, 1), message(3, 3), message(9, 9))
     calls.send(call(1, 2))
     assert current(job, "id", "calls") == [(1, 0), (3, 0)]
