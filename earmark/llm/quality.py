@@ -72,6 +72,8 @@ MEASURES: dict[str, Callable[[Column], Column]] = {
     "n_dup_lines": _duplicate_lines,
     # Words inside a window of eight that the text holds more than once, the first included.
     "n_repeat_words": _repeated_words,
+    # Words that the next word repeats.
+    "n_stutters": lambda text: _count(r"\s(\S++)(?=\s++\1(?!\S))")(F.concat(F.lit(" "), text)),
     "n_lines": lambda text: F.size(F.split(text, "\n")),
     "n_code_points": F.length,
     "n_capitals": _count(r"\p{Lu}"),
@@ -101,6 +103,7 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     share_rule("repeated_lines", "n_dup_lines", "n_lines", 50),
+    share_rule("stuttering", "n_stutters", "n_words", 40),
     share_rule("symbols", "n_symbols", "n_code_points", 4),
     share_rule("shouting", "n_capitals", "n_code_points", 30),
     share_rule("digits", "n_digits", "n_code_points", 40),

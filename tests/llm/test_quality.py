@@ -43,6 +43,7 @@ def test_each_rule_and_the_limits_of_the_base_rules(spark):
         f"{twice} {prose(3, 70)}": None,
         f"{twice} {prose(3, 69)}": "repeated_words",
         prose(4, 50) + "\nmenu" * 5: "repeated_lines",
+        " ".join(sorted(prose(7, 15).split() * 3)): "stuttering",
         prose(5, 50).replace(" ", " | "): "symbols",
         prose(6, 50).upper(): "shouting",
         " ".join(map(str, range(1000, 1050))): "digits",
