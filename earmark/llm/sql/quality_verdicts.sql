@@ -27,6 +27,8 @@ SELECT doc_id,
     NOT (
         base_failed
         OR 100 * n_dup_lines > 50 * len(lines)
+        OR 100 * len(list_filter(list_zip(words, words[2:]), lambda pair: pair[1] = pair[2]))
+            > 40 * n_words
         OR 100 * n_symbols > 4 * length(body)
         OR 100 * len(regexp_extract_all(body, '\p{Lu}')) > 30 * length(body)
         OR 100 * len(regexp_extract_all(body, '[0-9]')) > 40 * length(body)
