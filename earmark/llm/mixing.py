@@ -44,8 +44,8 @@ def plan_mix(
     Sizes are in words. The sources share ``budget`` times the size of the corpus by their
     ``weights(source, weight)``. No target exceeds ``max_copies`` times its source's size; the
     excess is shared again by weight. Chances in the sample rise with ``priority``, by default
-    the square root of the size. Returns ``doc_id, source, size, source_size, target``, the
-    ``chance`` of one copy beyond the certain ones, ``copies`` and the words ``taken``.
+    the square root of the size. Returns ``doc_id, size, source_size, target``, the words
+    ``taken``, the ``source``, the ``copies``, and the ``chance`` of one beyond the certain ones.
 
     Every row takes part on its own, also if it is repeated or has no id. Null is a source like
     any other, and a source without a positive weight gets nothing. A row without words is never
@@ -54,8 +54,8 @@ def plan_mix(
     """
     plan = _plan(docs, weights, budget, max_copies, priority, seed)
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    shown = ("doc_id", "origin.source", "size", "source_size", "target", "chance", "copies")
-    return plan.select(*shown, taken)
+    details = ("origin.source", "copies", "chance")
+    return plan.select("doc_id", "size", "source_size", "target", taken, *details)
 
 
 def mix_sources(
@@ -68,15 +68,14 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as :func:`plan_mix` takes it.
 
-    Of rows that agree in id, text and source, one stands for the copies of them all.
+    Rows that agree in id, text and source cannot be told apart, so each gets their rounded mean.
     """
     key = [*KEY, "origin"]
-    plan = _plan(docs, weights, budget, max_copies, priority, seed).where("copies > 0")
-    plan = stage(plan.select(F.struct(*key).alias("key"), "number", "copies"))
+    plan = _plan(docs, weights, budget, max_copies, priority, seed)
+    taken = plan.groupBy(key).agg(F.round(F.avg("copies")).cast("long").alias("copies"))
     rows = keyed_rows(docs).withColumn("origin", _origin(F.col("row.source")))
-    rows = rows.select(F.struct(*key).alias("key"), "row").dropDuplicates(["key"])
-    repeats = F.explode(F.sequence(F.lit(1), "copies"))
-    return unpacked(lookup(plan, rows, "key", "number").select("row", repeats))
+    rows = rows.join(stage(taken.where("copies > 0")), key)
+    return unpacked(rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
 def source_targets(sources: DataFrame, budget: float, max_copies: float) -> DataFrame:
