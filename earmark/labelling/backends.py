@@ -20,7 +20,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from earmark.functions.times import utc
-from earmark.operators.rows import first_per_key
 from earmark.sources.scratch import Scratch
 from earmark.sources.table import Table
 
@@ -196,13 +195,22 @@ class ReplayBackend:
     calls: DataFrame
 
     def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
-        """Join the requests to the log; the prompts are never rendered."""
-        logged = self.calls.where(F.col("attempt") == attempt).select(
-            F.col("feedback_id").alias("id"), "call_id", "reply", "error"
+        """Match requests with unique ids to the log; the prompts are never rendered."""
+        requests = requests.drop("prompt").select("id", F.struct("*").alias("request"))
+        logged = (
+            self.calls.where(F.col("attempt") == attempt)
+            .selectExpr("feedback_id AS id", "call_id", "struct(reply, error) AS answer")
+            .join(requests, "id", "left_semi")
+        )
+        return (
+            requests.unionByName(logged, allowMissingColumns=True)
+            .groupBy("id")
+            .agg(
+                F.first("request", ignorenulls=True).alias("request"),
+                F.min_by("answer", "call_id").alias("answer"),
+            )
+            .select("request.*", "answer.*")
         )
-        # For a small batch Spark moves this filter ahead of the aggregate and its shuffle.
-        answers = first_per_key(logged, "id", "call_id").join(requests, "id", "left_semi")
-        return requests.drop("prompt").join(answers.drop("call_id").hint("merge"), "id", "left")
 
 
 def _read_response(response: dict) -> dict:

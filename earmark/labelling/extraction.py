@@ -13,6 +13,7 @@ from earmark.functions.times import timestamp
 from earmark.labelling.backends import Backend
 from earmark.labelling.prompts import prompt_for
 from earmark.labelling.replies import is_valid, validate_replies
+from earmark.operators.rows import counting, first_per_key
 from earmark.schema import INSIGHT_COLUMNS
 from earmark.sources.scratch import Scratch, stage
 
@@ -68,11 +69,12 @@ class Labeller:
         pending = texts = rows.select("id", "text")
         made = []
         for attempt in itertools.count(1):
-            answers, failed = scratch.stage_counting(self._attempt(pending, attempt), ~is_valid())
-            made.append(answers)
+            answers, seen = counting(self._attempt(pending, attempt), failed=~is_valid())
+            made.append(answers := scratch.stage(answers))
+            failed = seen.get["failed"]
             if attempt >= self.max_attempts or not failed:
                 return Attempts(reduce(DataFrame.union, made), failed)
-            pending = texts.join(answers.where(~is_valid()), "id", "left_semi")
+            pending = _with_texts(answers.where(~is_valid()).select("id"), texts)
             sleep(self.backoff_seconds * attempt)
 
     def extract(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
@@ -118,3 +120,8 @@ def ask_once(requests: DataFrame, backend: Backend) -> DataFrame:
     The outcome is staged, so reading it again makes no further calls.
     """
     return stage(backend.answer(requests, 1)).withColumn("failed", F.col("error").isNotNull())
+
+
+def _with_texts(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """A left join to unique keys, which Spark drops for a backend that reads no prompt."""
+    return ids.join(first_per_key(texts.join(ids, "id", "left_semi"), "id", "id"), "id", "left")

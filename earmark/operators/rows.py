@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 _SPLIT_BYTES = 128 * 2**20
@@ -40,6 +40,12 @@ def row_per_match(rows: DataFrame, name: str, tests: Mapping[str | int, Column])
     return rows.withColumn(name, F.explode(keys)).where(F.col(name).isNotNull())
 
 
+def counting(rows: DataFrame, **tests: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and for when they have been written once, how many of them passed each test."""
+    seen = Observation()
+    return rows.observe(seen, *(F.count_if(test).alias(name) for name, test in tests.items())), seen
+
+
 def stacked(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
     """All rows of ``frames``, each with its frame's key in ``name`` and null in foreign columns."""
     named = (rows.select(F.lit(key).alias(name), "*") for key, rows in frames.items())

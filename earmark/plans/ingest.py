@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from earmark import schema
 from earmark.functions.text import clean_text
 from earmark.labelling.extraction import Labeller
+from earmark.operators.rows import counting
 from earmark.plans.admission import ADD, BAD_FILES, REJECTED, SKIPPED, triage, typed_rows
 from earmark.sources.csv_files import scan_csv
 from earmark.sources.database import FeedbackDatabase
@@ -106,20 +107,19 @@ def load_scan(
     outcome = F.col("outcome")
     with Scratch(table.spark) as scratch:
         outcomes = dry_run(scan, table.read(), scratch)
-        counts = _tally(outcomes, "outcome")
-        skipped, rejected, bad_files = (
-            sum(counts[reason] for reason in reasons) for reasons in (SKIPPED, REJECTED, BAD_FILES)
-        )
+        kinds = {"new": [ADD], "skipped": SKIPPED, "rejected": REJECTED, "bad_files": BAD_FILES}
+        counted, seen = counting(outcomes, **{kind: outcome.isin(*kinds[kind]) for kind in kinds})
+        rejects = scratch.stage(counted.where(outcome.isin(*REJECTED, *BAD_FILES)))
+        n_new, skipped, rejected, bad_files = (seen.get[kind] for kind in kinds)
         if rejected or bad_files:
             if options.strict:
                 raise RejectedInput(f"{rejected} bad records and {bad_files} bad files")
-            rejects = outcomes.where(outcome.isin(*REJECTED, *BAD_FILES))
-            rejected_records(table).append_missing(rejects.dropna(subset="reject_reason"))
+            rejected_records(table).append_missing(rejects)
         new = outcomes.where(outcome == ADD).select(*schema.INPUT_COLUMNS)
         new = new.withColumn("text", clean_text("text"))
-        parts = id_ranges(new, counts[ADD], scratch, options.parts)
+        parts = id_ranges(new, n_new, scratch, options.parts)
         added, errors = _store(parts[: options.stop_after], table, table.append, labeller)
-    stored = counts[ADD] if options.stop_after is None else added.count()
+    stored = n_new if options.stop_after is None else added.count()
     failed = errors.total()
     result = LoadResult(added, stored - failed, failed, skipped, rejected, bad_files, dict(errors))
     log.info("loaded files: %s", result)

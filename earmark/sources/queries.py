@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earmark.operators.joins import skip_stored
+from earmark.operators.rows import counting
 from earmark.schema import INPUT_COLUMNS
 from earmark.sources.csv_files import headers_only, read_text, records_of, rejected_files, scan_text
 from earmark.sources.database import FeedbackDatabase, embedded_database
@@ -24,9 +25,9 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     Files that lack a required column give no records; a warning says where they are listed.
     """
     scratch, text = Scratch(spark), read_text(spark, Dataset(spark, data_dir).upload_folder())
-    unusable = rejected_files(scan_text(headers_only(text), scratch))
-    _, count = scratch.stage_counting(unusable, F.lit(True))
-    if count:
+    unusable, seen = counting(rejected_files(scan_text(headers_only(text), scratch)), n=F.lit(True))
+    scratch.stage(unusable)
+    if count := seen.get["n"]:
         log.warning("%d files lack a column; they are listed below %s", count, scratch.path)
     scan = scan_text(text, Scratch(spark))
     return records_of(scan).select(file_id_of("file").alias("file_id"), "row_no", *INPUT_COLUMNS)
