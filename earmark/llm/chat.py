@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earmark.functions.numbers import floor_div
 from earmark.llm.documents import let, text_of
 
 PART = (
@@ -21,6 +22,7 @@ PART = (
     "width: int, height: int, seconds: double, pages: int>"
 )
 TRAINED_ROLE = "assistant"
+TURNS_PER_SECTION = 256
 
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 _OPEN, _AFTER_ROLE, _CLOSE = "<turn ", ">\n", "</turn>\n"
@@ -80,10 +82,15 @@ class PartVisitor:
         return _attachment("unknown", part, F.lit(0))
 
 
-def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor()) -> DataFrame:
+def format_conversations(
+    turns: DataFrame,
+    visitor: PartVisitor = PartVisitor(),
+    turns_per_section: int = TURNS_PER_SECTION,
+) -> DataFrame:
     """Format rows ``(conv_id, turn, role, parts)``, where ``parts`` is an array of ``PART``.
 
-    Returns one row per conversation:
+    Returns a row per ``conv_id`` and ``section``. A section covers ``turns_per_section`` turn
+    numbers, so a very long conversation is formatted by many tasks and is its sections in order.
 
     * ``formatted``: the text;
     * ``loss_spans``: the ``(start, end)`` of each text part that the assistant wrote;
@@ -92,24 +99,26 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor())
 
     Offsets count UTF-8 bytes. Turns are ordered by ``turn``, null last, then by role and parts.
     Every row is a turn, repeated ones too. Rows without a ``conv_id`` form one conversation.
-    A null role, text or list of parts is empty. Nothing is cut short, so a conversation must
-    fit in one value. Other columns are ignored, and an empty table gives an empty one.
+    A null role, text or list of parts is empty, and nothing is cut short. Other columns are
+    ignored, and an empty table gives an empty one.
     """
-    conversation = Window.partitionBy("conv_id")
-    number = F.row_number().over(conversation.orderBy(F.asc_nulls_last("turn"), "role", "parts"))
+    key = ("conv_id", "section")
+    turns = turns.withColumn("section", floor_div(F.col("turn"), F.lit(turns_per_section)))
+    section = Window.partitionBy(*key)
+    number = F.row_number().over(section.orderBy(F.asc_nulls_last("turn"), "role", "parts"))
     opening = _marker(F.concat(F.lit(_OPEN), escape(text_of("role")), F.lit(_AFTER_ROLE)))
     visited = F.transform("parts", lambda part: _content(visitor.visit(part)))
     pieces = F.concat(opening, F.coalesce(visited, F.array()), _marker(F.lit(_CLOSE)))
     length = F.octet_length("markup")
-    so_far = conversation.orderBy("number", "place").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = section.orderBy("number", "place").rowsBetween(Window.unboundedPreceding, 0)
     is_trained = F.col("is_text") & (F.col("role") == TRAINED_ROLE)
     return (
-        turns.select("conv_id", "role", "parts", number.alias("number"))
-        .select("conv_id", "role", "number", F.posexplode(pieces).alias("place", "piece"))
-        .select("conv_id", "role", "number", "place", "piece.*")
+        turns.select(*key, "role", "parts", number.alias("number"))
+        .select(*key, "role", "number", F.posexplode(pieces).alias("place", "piece"))
+        .select(*key, "role", "number", "place", "piece.*")
         .withColumn("end", F.sum(length).over(so_far))
         .withColumn("start", F.col("end") - length)
-        .groupBy("conv_id")
+        .groupBy(*key)
         .agg(
             F.array_join(_listed(F.lit(True), "markup")["markup"], "").alias("formatted"),
             _listed(is_trained, "end").alias("loss_spans"),
@@ -160,21 +169,31 @@ def unescape(text: Column) -> Column:
     return text
 
 
-def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Counts and SHA-256 digests read back from formatted conversations, to audit a dataset."""
+def conversation_digests(sections: DataFrame) -> DataFrame:
+    """Counts and SHA-256 digests read back from formatted conversations, to audit a dataset.
+
+    Sections are parsed on their own, but what one digest covers has to fit in one value.
+    """
     formatted, line_break = F.col("formatted"), F.lit("\n")
     plain = F.transform("turns", lambda t: F.concat(t["role"], line_break, t["text"], line_break))
-    return conversations.withColumns(
-        {"turns": parse_turns(formatted), "trained": text_under(formatted, F.col("loss_spans"))}
-    ).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(plain, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
-        F.size("attachments").cast("long").alias("n_attachments"),
-        "attachment_tokens",
+
+    def digest(text: Column) -> Column:
+        placed = F.struct(F.isnull("section"), "section", text.alias("text"))
+        return F.sha2(F.array_join(F.sort_array(F.collect_list(placed))["text"], ""), 256)
+
+    read = {"turns": parse_turns(formatted), "trained": text_under(formatted, F.col("loss_spans"))}
+    return (
+        sections.withColumns(read)
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            digest(F.array_join(plain, "")).alias("turns_sha256"),
+            F.sum(F.length("trained")).alias("loss_chars"),
+            digest(F.col("trained")).alias("loss_sha256"),
+            F.sum(F.length(formatted)).alias("formatted_chars"),
+            F.sum(F.size("attachments")).alias("n_attachments"),
+            F.sum("attachment_tokens").alias("attachment_tokens"),
+        )
     )
 
 

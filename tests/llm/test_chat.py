@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from earmark.llm import chat
@@ -16,11 +17,13 @@ def formatted(spark, rows):
     return chat.format_conversations(chat.with_text_parts(table(spark, rows, PLAIN)))
 
 
-def read_back(conversations):
-    text = F.col("formatted")
+def read_back(sections):
+    text, found = F.col("formatted"), {}
     parts = ("conv_id", chat.parse_turns(text), chat.text_under(text, F.col("loss_spans")))
-    rows = conversations.select(*parts).collect()
-    return {id: (list(map(tuple, turns)), trained) for id, turns, trained in rows}
+    for id, turns, trained in sections.sort(F.asc_nulls_last("section")).select(*parts).collect():
+        earlier_turns, earlier_text = found.get(id, ([], ""))
+        found[id] = (earlier_turns + list(map(tuple, turns)), earlier_text + trained)
+    return found
 
 
 def test_parts_become_ordered_placeholders(spark):
@@ -79,8 +82,9 @@ def test_odd_rows(spark):
     }
 
 
-def test_digests(spark):
-    rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "é&")]
+@pytest.mark.parametrize("last_turn", [1, 100_000, None])
+def test_digests_cover_all_sections(spark, last_turn):
+    rows = [(1, 0, "user", "hi"), (1, last_turn, "assistant", "é&")]
     (row,) = chat.conversation_digests(formatted(spark, rows)).collect()
     hashed = ("user\nhi\nassistant\né&\n", "é&")
     turns, loss = (hashlib.sha256(text.encode()).hexdigest() for text in hashed)
