@@ -135,7 +135,7 @@ class Table:
         or if writes that would be needed have been expired.
         """
         before, begun = self._live(since), self._begun()
-        recent = [commit for commit in begun if since < commit.number <= until]
+        recent = [one for one in begun if since < one.number <= until and self._counts(one)]
         first = before[0].number if before and before[0].kind in _FULL_COPIES else 1
         is_intact = sum(first <= commit.number <= until for commit in begun) == until - first + 1
         if not is_intact or _of_kind(recent, _ADOPT, _REPLACE):
@@ -239,13 +239,16 @@ class Table:
     def _is_marked(self, commit: Commit) -> bool:
         return self._folder.exists(f"{commit.name}/{_MARKER}")
 
+    def _counts(self, commit: Commit) -> bool:
+        return commit.kind == _APPEND or self._is_marked(commit)
+
     def _live(self, version: int | None = None) -> list[Commit]:
         """The commits that make up the rows: the last full copy and all since, unless packed."""
         live, packed = [], range(0)
         for commit in reversed(self._begun()):
             is_later = version is not None and commit.number > version
             is_packed = commit.kind in (_APPEND, _PACK) and commit.number in packed
-            if is_later or is_packed or not (commit.kind == _APPEND or self._is_marked(commit)):
+            if is_later or is_packed or not self._counts(commit):
                 continue
             live.insert(0, commit)
             if commit.kind in _FULL_COPIES:

@@ -143,6 +143,9 @@ def test_appends_are_packed_so_that_a_read_opens_few_folders(spark, table, monke
 def test_changes_are_told_across_a_fold_but_not_a_replacement_or_expiry(spark, table):
     table.append(frame(spark, [("a", 1), ("b", 1)], PAIRS))
     start = table.version()
+    table.upsert(frame(spark, [("died before its marker", 1)], PAIRS))
+    next(Path(table.location).glob("*.upsert.*/_COMMITTED")).unlink()
+    assert table.version() == start
     table.append(frame(spark, [("c", 1)], PAIRS))
     table.upsert(frame(spark, [("a", 2), ("b", -1), ("c", 2)], PAIRS), remove=F.col("value") < 0)
     table.compact()
