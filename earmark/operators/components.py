@@ -63,11 +63,10 @@ def lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
 
 def _contract_slices(edges: DataFrame, level: int, slices: int) -> DataFrame:
     ranks = {f"rank_{end}": F.xxhash64(F.lit(level), end) for end in ("a", "b")}
-    return (
-        edges.withColumns(ranks)
-        .repartitionByRange(slices, F.greatest(*ranks), F.least(*ranks))
-        .mapInArrow(_contract, "node bigint, root bigint")
-    )
+    ranked = edges.withColumns(ranks)
+    order = (F.greatest(*ranks), F.least(*ranks))
+    sliced = ranked.repartitionByRange(slices, *order) if slices > 1 else ranked.coalesce(1)
+    return sliced.mapInArrow(_contract, "node bigint, root bigint")
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
