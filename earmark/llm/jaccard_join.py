@@ -82,16 +82,9 @@ def _groups(docs: DataFrame, width: int, threshold: float, block_nodes: int) ->
     exact = Fraction(threshold).limit_denominator()
     texts = keyed_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
-        columns = "doc long, variant int, size long, digest binary, opening array<long>, spare long"
-        rows = texts.mapInArrow(partial(_sketch, width, exact), columns)
-        rows = scratch.stage(rows.withColumn("number", F.monotonically_increasing_id()))
-        nodes = scratch.stage(
-            rows.where("size > 0")
-            .groupBy("digest")
-            .agg(F.min(F.struct(*KEY, F.col("number").alias("node"), "spare")).alias("first"))
-            .select("digest", "first.*")
-        )
-        sets = _planned_sets(texts, scratch.stage(_contenders(rows, nodes)), width, exact, scratch)
+        rows, nodes = _nodes(texts, width, exact, scratch)
+        contenders = scratch.stage(nodes.where("may_link").select(*KEY, "node"))
+        sets = _planned_sets(texts, contenders, width, exact, scratch)
         components = _components(sets, exact, block_nodes, scratch)
         label = F.coalesce("component", "node").alias("label")
         nodes = scratch.stage(nodes.join(components, "node", "left").select("*", label))
@@ -102,20 +95,29 @@ def _groups(docs: DataFrame, width: int, threshold: float, block_nodes: int) ->
         return stage(grouped.select(*KEY, "size", first))
 
 
-def _contenders(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The nodes whose prefix in hash order has few enough tokens that no other prefix holds."""
-    unshared = (
-        rows.select(F.col("number").alias("node"), "opening")
-        .join(nodes, "node", "left_semi")
-        .select("node", F.explode("opening").alias("token"))
-        .groupBy("token")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-        .where("holders = 1")
-        .groupBy("node")
-        .count()
-    )
-    counted = nodes.join(unshared, "node", "left").fillna(0, "count")
-    return counted.where("count <= spare").select(*KEY, "node")
+def _nodes(
+    texts: DataFrame, width: int, threshold: Fraction, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's set ``digest``; per digest, its first key, ``node`` and whether it ``may_link``.
+
+    It may if its prefix in hash order has few enough tokens that only its own copies hold.
+    """
+    columns = "doc long, variant int, size long, digest binary, opening array<long>, spare long"
+    holders = (F.min("number").alias("node"), F.count("*").alias("copies"))
+    with Scratch(texts.sparkSession) as brief:
+        rows = texts.mapInArrow(partial(_sketch, width, threshold), columns)
+        rows = brief.stage(rows.withColumn("number", F.monotonically_increasing_id()))
+        tokens = rows.select("number", F.explode("opening").alias("token"))
+        held = tokens.groupBy("token").agg(*holders).groupBy("node", "copies").count()
+        may_link = (F.zeroifnull("count") <= F.col("spare")).alias("may_link")
+        nodes = (
+            rows.where("size > 0")
+            .groupBy("digest", "spare")
+            .agg(F.min(F.struct(*KEY)).alias("first"), *holders)
+            .join(held, ["node", "copies"], "left")
+            .select("digest", "first.*", "node", may_link)
+        )
+        return scratch.stage(rows.drop("opening")), scratch.stage(nodes)
 
 
 def _planned_sets(
