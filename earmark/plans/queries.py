@@ -94,9 +94,7 @@ def ingest_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     published = publish.ingest_and_publish(
         data.upload_folder(), table, replay_labeller(data), Scratch(spark).path, SNAPSHOT_TIME
     )
-    return before.select(F.lit("before").alias("stage"), "*").unionByName(
-        published["summary"].withColumn("stage", F.lit("after"))
-    )
+    return stacked({"before": before, "after": published["summary"]}, "stage")
 
 
 def analytics_export(spark: SparkSession, data_dir: str) -> DataFrame:
