@@ -90,7 +90,7 @@ def _groups(docs: DataFrame, width: int, threshold: float, block_nodes: int) ->
         nodes = scratch.stage(nodes.join(components, "node", "left").select("*", label))
         firsts = scratch.stage(nodes.groupBy("label").agg(F.min(F.struct(*KEY)).alias("first")))
         nodes = scratch.stage(lookup(nodes, firsts, "label", "node").select("digest", "first"))
-        grouped = lookup(rows.drop("opening"), nodes, "digest", "number", "left")
+        grouped = lookup(rows, nodes, "digest", "number", "left")
         first = F.coalesce("first", F.struct(*KEY)).alias("first")
         return stage(grouped.select(*KEY, "size", first))
 

@@ -86,14 +86,13 @@ def _sift(pieces: np.ndarray) -> np.ndarray:
     shared = pieces.compress(~is_alone)
     order = ["anchor", "fingerprint", "doc", "variant", "start"]
     shared = shared.take(np.lexsort([shared[name] for name in reversed(order)]))
-    # Repeated rows give the same piece at the same place, which is no copy.
-    shared = shared.take(runs(shared[order])[0])
-    follows_equal = shared[order[:2]][1:] == shared[order[:2]][:-1]
-    shared["is_copy"][1:] |= follows_equal
     starts, ends = runs(shared["anchor"])
     differs = shared["fingerprint"][starts] != shared["fingerprint"][ends - 1]
     is_contested = differs | np.logical_or.reduceat(shared["is_contested"], starts)
     shared["is_contested"] = np.repeat(is_contested, ends - starts)
+    # Repeated rows give the same piece at the same place, which is no copy.
+    shared = shared.take(runs(shared[order])[0])
+    shared["is_copy"][1:] |= shared[order[:2]][1:] == shared[order[:2]][:-1]
     return np.concatenate([pieces.compress(is_alone), shared])
 
 

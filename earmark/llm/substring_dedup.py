@@ -40,6 +40,8 @@ from earmark.sources.scratch import Scratch, stage
 WINDOW_BYTES = 100
 BUCKET_BYTES = 2**17
 
+# Shorter anchors give fewer pieces, but more of them meet by chance.
+_ANCHOR_SHARE = 0.32
 _SHARDS_PER_BUCKET = 4
 _BLOCK_BYTES = 2**16
 _PLACE = [*KEY, "start"]
@@ -60,7 +62,7 @@ def remove_repeats(
     empty table gives an empty one.
     """
     with Scratch(docs.sparkSession) as scratch:
-        strings, anchor, found = _blocks(docs, window), math.ceil(window * 0.32), []
+        strings, anchor, found = _blocks(docs, window), math.ceil(window * _ANCHOR_SHARE), []
         while strings is not None:
             spans, strings = _repeats(strings, window, anchor, bucket_bytes, scratch)
             found.append(spans)

@@ -77,6 +77,13 @@ def test_null_ids_tied_ids_and_repeated_rows(spark):
     assert keeps_extra_columns(result) and result.columns.count("removed") == 1
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_row_repeated_in_another_partition_hides_no_repeat(spark, step):
+    text = prose(2, 300)
+    rows = [(1, text), (2, f"<{text[500:700]}>"), (3, ""), (1, text)][::step]
+    assert outcomes(spark, rows) == brute_force(set(rows), 100)
+
+
 def test_empty_table(spark):
     assert outcomes(spark, []) == {}
 
