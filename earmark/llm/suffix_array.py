@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earmark.llm.documents import KEY
-from earmark.operators.joins import lookup
+from earmark.operators.joins import lookup, salted_join
 from earmark.sources.scratch import Scratch
 
 PLACE = [*KEY, "start"]
@@ -107,7 +107,7 @@ class SuffixArray:
         pair = F.struct("rank", "ahead").alias("pair")
         shifts = self._scratch.stage(counts.select(pair, _rows_before().alias("shift"), "count"))
         is_open = (F.col("count") > 1) & (F.col("length") >= width)
-        return lookup(level.where("goes_on"), shifts, "pair", "doc", "left").withColumns(
+        return salted_join(level.where("goes_on"), shifts, "pair", "doc", "left").withColumns(
             {
                 "rank": F.col("rank") + F.coalesce("shift", F.lit(0)),
                 "is_open": is_open.eqNullSafe(True),
