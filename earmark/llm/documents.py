@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's regular expressions, white space is the blank and the characters 9 to 13.
+WORD = r"\S+"
 KEY = ["doc", "variant"]
 
 _LAST_ID = 2**63 - 1

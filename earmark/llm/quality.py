@@ -10,11 +10,12 @@ the executors.
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earmark.llm.documents import WORD, indexes, let, text_of, total, unpacked, words_of
+from earmark.llm.documents import WORD, let, text_of, total, unpacked, words_of
 from earmark.operators.rows import with_column_once
 from earmark.sources.scratch import Scratch
 
@@ -31,26 +32,43 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(text: Column) -> Column:
-    def windows_of(words: Column) -> Column:
-        starts = indexes(F.size(words) - REPEAT_WINDOW + 1)
-        return F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i + 1, REPEAT_WINDOW)))
+    """Cheap hashes rule out most windows, and only the others are compared word for word."""
 
-    def covered(windows: Column) -> Column:
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        placed = F.transform(windows, lambda words, i: F.struct(words.alias("words"), i.alias("i")))
-        starts = let(F.sort_array(placed), _starts_of_twins)
-        return F.when(all_differ, 0).otherwise(let(starts, _words_covered))
+    def starts_of_repeats(words: Column) -> Column:
+        def spelled(start: Column) -> Column:
+            window = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+            return F.struct(window.alias("window"), start.alias("start"))
 
-    return let(let(words_of(text), windows_of), covered)
+        hashed = F.transform(_window_hashes(words), lambda code, i: F.shiftleft(code, 31) + i)
+        suspects = _twins(hashed, lambda entry: F.shiftright(entry, 31))
+        windows = F.transform(suspects, lambda entry: spelled(entry.bitwiseAND(2**31 - 1)))
+        return F.sort_array(_twins(windows, lambda entry: entry["window"])["start"])
 
+    return let(let(words_of(text), starts_of_repeats), _words_covered)
 
-def _starts_of_twins(windows: Column) -> Column:
-    """The sorted starts of those sorted ``windows`` that equal a neighbour."""
 
-    def has_twin(window: Column, i: Column) -> Column:
-        return window["words"].isin(F.get(windows, i - 1)["words"], F.get(windows, i + 1)["words"])
+def _window_hashes(words: Column) -> Column:
+    def widened(step: int, codes: Column) -> Column:
+        count = F.greatest(F.size(codes) - step, F.lit(0))
+        here, ahead = F.slice(codes, 1, count), F.slice(codes, step + 1, count)
+        return F.zip_with(here, ahead, lambda a, b: F.shiftleft(a, step).bitwiseXOR(b))
 
-    return F.sort_array(F.filter(windows, has_twin)["i"])
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while step := min(width, REPEAT_WINDOW - width):
+        hashes, width = let(hashes, partial(widened, step)), width + step
+    return hashes
+
+
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key`` with another; they must sort by it first."""
+
+    def beside_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, i: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), beside_twin)
 
 
 def _words_covered(starts: Column) -> Column:
@@ -66,7 +84,7 @@ def _count(pattern: str) -> Callable[[Column], Column]:
 
 MEASURES: dict[str, Callable[[Column], Column]] = {
     "n_words": _count(WORD),
-    "word_chars": lambda text: F.length(text) - _count(r"[\x20\x09-\x0D]")(text),
+    "word_chars": lambda text: F.length(text) - _count(r"\s")(text),
     "n_symbols": _count(r"[#*$%&|<>]"),
     # Lines that have a word and equal an earlier line.
     "n_dup_lines": _duplicate_lines,
