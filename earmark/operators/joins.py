@@ -10,6 +10,8 @@ from earmark.operators.rows import estimated_bytes
 # So many of the commonest keys are salted; Spark's adaptive execution splits milder skew.
 _HOT_KEYS = 100
 _SALTS_PER_PARTITION = 16
+# A sieve has at most so many words of 64 bits, which bounds its broadcast at 16 MB of rows.
+_SIEVE_WORDS = 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
@@ -50,6 +52,20 @@ def without_keys(rows: DataFrame, others: DataFrame, key: tuple[str, ...]) -> Da
     return _filter_by_key(rows, others, key, "left_anti")
 
 
+def sieved(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose key occurs in ``others`` and some more, without shuffling ``rows``.
+
+    Use it on wide rows ahead of an exact join. Each key sets one of a fixed number of bits, so
+    a million keys let 1.5% of the unwanted rows through, and a billion all of them.
+    """
+    hashed = F.xxhash64(key)
+    word = hashed.bitwiseAND(_SIEVE_WORDS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58))
+    sieve = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    passes = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def stored_rows(batch: DataFrame, table: DataFrame) -> DataFrame:
     """The rows of ``table`` whose id occurs in ``batch``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earmark.operators import minhash, set_groups
 from earmark.operators.components import connected_components
-from earmark.operators.joins import lookup
+from earmark.operators.joins import lookup, sieved
 from earmark.operators.minhash import band_shape, find_similar
 from earmark.operators.numbering import number_rows
 from earmark.operators.set_groups import similarity_groups
@@ -144,3 +144,9 @@ def test_long_unrelated_sets_hardly_meet(spark, joined_pairs):
     rows = frame(spark, list(enumerate(sets)), "node bigint, words array<string>")
     assert similarity_groups(rows, Fraction(4, 5)).isEmpty()
     assert 0 < sum(joined_pairs) < 2 * len(sets)
+
+
+def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(-100_000, 100_000)
+    passed = {id for (id,) in tuples(sieved(rows, rows.where("id % 50 = 0"), "id"))}
+    assert passed >= set(range(-100_000, 100_000, 50)) and len(passed) < 4_100
