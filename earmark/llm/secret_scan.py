@@ -3,8 +3,9 @@
 A text is addressed by its SHA-256, its *blob*, and a rule by a digest of its definition, its
 *rule version*. The ledger records which rule versions each blob has been scanned with and what
 they found. A run scans only the pairs that the ledger lacks, so an unchanged file, a copy, a
-rename or a revert costs one hash, and editing a rule rescans with that rule alone. The ledger
-holds positions, never the secrets themselves. No Python runs on the executors.
+rename or a revert is only hashed, and editing a rule rescans with that rule alone. What is due is
+settled on addresses, and texts that are not due are sieved out before any text is shuffled. The
+ledger holds positions, never the secrets themselves. No Python runs on the executors.
 """
 
 import hashlib
@@ -15,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earmark.llm.documents import let, text_of, unpacked
-from earmark.operators.joins import lookup
-from earmark.sources.scratch import stage
+from earmark.operators.joins import lookup, sieved
+from earmark.sources.scratch import Scratch, stage
 from earmark.sources.table import Table
 
 _LEDGER = (
@@ -84,9 +85,9 @@ def scan_history(
     points, end exclusive, by start and then in the order of ``rules``. Texts are scanned
     whole; a null text is empty and has no findings. An empty table gives an empty one.
     """
-    update_ledger(versions, ledger, rules)
     paths = versions.withColumn("blob", _address()).drop("text")
     paths = stage(paths.select("blob", F.struct("*").alias("row"), _row_number()))
+    _catch_up(versions, paths.select("blob"), ledger, rules)
     found = lookup(paths, stage(_findings(ledger, rules)), "blob", "number", "left")
     return unpacked(found, findings=F.coalesce("findings", F.array()))
 
@@ -95,12 +96,26 @@ def update_ledger(
     versions: DataFrame, ledger: Table, rules: Sequence[SecretRule] = RULES
 ) -> DataFrame:
     """Scan the pairs of blob and rule version that the ledger lacks; return its new rows."""
-    blobs = versions.groupBy(_address().alias("blob")).agg(F.first(text_of()).alias("text"))
+    return _catch_up(versions, versions.select(_address().alias("blob")), ledger, rules)
+
+
+def _catch_up(
+    versions: DataFrame, addresses: DataFrame, ledger: Table, rules: Sequence[SecretRule]
+) -> DataFrame:
+    texts = versions.select(_address().alias("blob"), text_of().alias("text"))
+    with Scratch(versions.sparkSession) as scratch:
+        due = scratch.stage(_due(addresses, ledger, rules))
+        blobs = sieved(texts, due, "blob").groupBy("blob").agg(F.first("text").alias("text"))
+        return ledger.append(_scan(blobs.join(due, "blob"), rules))
+
+
+def _due(addresses: DataFrame, ledger: Table, rules: Sequence[SecretRule]) -> DataFrame:
+    """``(blob, rule_versions)`` for each blob that some of the rules have yet to scan."""
     seen = ledger.read().groupBy("blob").agg(F.collect_list("rule_versions").alias("seen"))
     wanted = F.lit([rule.version for rule in rules])
     unseen = F.array_except(wanted, F.coalesce(F.flatten("seen"), F.array()))
-    due = blobs.join(seen, "blob", "left").withColumn("rule_versions", unseen)
-    return ledger.append(_scan(due.where(F.size("rule_versions") > 0), rules))
+    blobs = addresses.distinct().join(seen, "blob", "left")
+    return blobs.select("blob", unseen.alias("rule_versions")).where("size(rule_versions) > 0")
 
 
 def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
