@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from earmark.llm.arrays import bounded_batches
 from earmark.llm.documents import KEY, keyed_rows, keyed_texts, original_id, unpacked
-from earmark.llm.prefix_filter import choose_matches, least_overlap, spanning_links
+from earmark.llm.prefix_filter import choose_matches, least_overlap, link_counts, spanning_links
 from earmark.llm.shingles import shingle_sets
 from earmark.operators.components import connected_components
 from earmark.operators.joins import lookup
@@ -75,16 +75,66 @@ def drop_near_duplicates(
     return unpacked(keyed_rows(docs).dropDuplicates(KEY).join(later, KEY, "left_anti"))
 
 
-def _groups(docs: DataFrame, width: int, threshold: float, block_nodes: int) -> DataFrame:
-    """``(doc, variant, size, first)``, where ``first`` is the key of the group's first document."""
+def count_links(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    block_nodes: int = BLOCK_NODES,
+) -> DataFrame:
+    """``(doc_id, n_shingles, n_links)``: how many other rows each row is directly similar to.
+
+    Equal sets are compared once and tiles return only counts, but every candidate pair is
+    verified. So unlike :func:`near_duplicate_groups`, this takes work that grows with the square
+    of the distinct texts in a group. Odd rows are treated as there; repeated rows link with each
+    other, unless they have no words.
+    """
+    exact = _exact(threshold, shingle_words)
+    with Scratch(docs.sparkSession) as scratch:
+        rows, nodes, sets = _prepared(docs, shingle_words, exact, scratch)
+        copies = rows.groupBy("digest").agg(F.count("*").alias("copies"))
+        nodes = scratch.stage(nodes.select("digest", "node").join(copies, "digest"))
+        sets = scratch.stage(sets.join(nodes.drop("digest"), "node"))
+        no_components = nodes.selectExpr("node", "node AS component").limit(0)
+        links = (
+            _remaining_tiles(sets, no_components, block_nodes, scratch)
+            .select("tile", "block", "copies", *_SET)
+            .groupBy("tile")
+            .applyInArrow(lambda tile: link_counts(tile, exact), "node long, links long")
+            .groupBy("node")
+            .agg(F.sum("links").alias("links"))
+        )
+        n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+        totals = scratch.stage(nodes.join(links, "node", "left").select("digest", n_links))
+        return stage(
+            lookup(rows, totals, "digest", "number", "left").select(
+                original_id("doc").alias("doc_id"),
+                F.col("size").alias("n_shingles"),
+                F.zeroifnull("n_links").alias("n_links"),
+            )
+        )
+
+
+def _exact(threshold: float, width: int) -> Fraction:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must be in (0, 1], and a shingle needs a word")
-    exact = Fraction(threshold).limit_denominator()
+    return Fraction(threshold).limit_denominator()
+
+
+def _prepared(
+    docs: DataFrame, width: int, threshold: Fraction, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows and nodes of :func:`_nodes`, and the :func:`_planned_sets` among them."""
     texts = keyed_texts(docs)
+    rows, nodes = _nodes(texts, width, threshold, scratch)
+    contenders = scratch.stage(nodes.where("may_link").select(*KEY, "node"))
+    return rows, nodes, _planned_sets(texts, contenders, width, threshold, scratch)
+
+
+def _groups(docs: DataFrame, width: int, threshold: float, block_nodes: int) -> DataFrame:
+    """``(doc, variant, size, first)``, where ``first`` is the key of the group's first document."""
+    exact = _exact(threshold, width)
     with Scratch(docs.sparkSession) as scratch:
-        rows, nodes = _nodes(texts, width, exact, scratch)
-        contenders = scratch.stage(nodes.where("may_link").select(*KEY, "node"))
-        sets = _planned_sets(texts, contenders, width, exact, scratch)
+        rows, nodes, sets = _prepared(docs, width, exact, scratch)
         components = _components(sets, exact, block_nodes, scratch)
         label = F.coalesce("component", "node").alias("label")
         nodes = scratch.stage(nodes.join(components, "node", "left").select("*", label))

@@ -42,28 +42,31 @@ def spanning_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     ``label`` are connected already, and a tile of two ``block``s compares only across them.
     """
     tile = tile.sort_by([("unshared", "ascending"), ("node", "ascending")])
-    names = ("node", "size", "prefix", "matches", "block", "label")
-    node, size, prefix, matches, block, label = (tile[name].to_numpy().copy() for name in names)
-    sets = _TokenSets(tile["tokens"], prefix)
-    is_one_block = block.min() == block.max()
+    node, label = tile["node"].to_numpy(), tile["label"].to_numpy().copy()
+    sets = _TokenSets(tile)
     links = []
     for x in range(len(tile) - 1):
-        is_open = (label != label[x]) & (is_one_block | (block != block[x]))
-        is_open[:x] = False
+        is_open = sets.to_meet(x) & (label != label[x])
         if not is_open.any():
             continue
-        is_candidate = sets.prefix_matches(x) >= np.minimum(matches, matches[x])
-        others = np.flatnonzero(is_open & is_candidate)
-        sizes = size[others] + size[x]
-        may_link = _is_similar(np.minimum(sets.lengths[others], sets.lengths[x]), sizes, threshold)
-        others, sizes = others[may_link], sizes[may_link]
-        similar = others[_is_similar(sets.overlaps(x, others), sizes, threshold)]
+        similar = sets.similar(x, is_open, threshold)
         joined, first = np.unique(label[similar], return_index=True)
         links += [(node[x], node[y]) for y in similar[first]]
         label[np.isin(label, joined)] = label[x]
     return pa.table(list(np.array(links, dtype=np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
+def link_counts(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """``(node, links)``: the summed ``copies`` of the sets of a tile that each is similar to."""
+    copies, sets = tile["copies"].to_numpy(), _TokenSets(tile)
+    links = np.zeros(len(tile), dtype=np.int64)
+    for x in range(len(tile) - 1):
+        similar = sets.similar(x, sets.to_meet(x), threshold)
+        links[x] += copies[similar].sum()
+        links[similar] += copies[x]
+    return pa.table({"node": tile["node"], "links": links}).filter(links > 0)
+
+
 def _is_similar(overlaps: np.ndarray, summed_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return overlaps * threshold.denominator >= (summed_sizes - overlaps) * threshold.numerator
 
@@ -71,23 +74,42 @@ def _is_similar(overlaps: np.ndarray, summed_sizes: np.ndarray, threshold: Fract
 class _TokenSets:
     """The sets of one tile, with an inverted index of their prefixes."""
 
-    def __init__(self, tokens: pa.ChunkedArray, prefix: np.ndarray):
-        flat, lengths = flat_lists(tokens)
+    def __init__(self, tile: pa.Table):
+        names = ("size", "matches", "block", "prefix")
+        self._size, self._matches, self._block, prefix = (tile[name].to_numpy() for name in names)
+        self._is_one_block = self._block.min() == self._block.max()
+        flat, lengths = flat_lists(tile["tokens"])
         vocabulary, self._tokens = np.unique(flat, return_inverse=True)
-        self.lengths = lengths.astype(np.int64)
+        self._lengths = lengths.astype(np.int64)
         self._starts, self._prefix = starts_of(lengths), prefix
         indexed = self._tokens[ranges(self._starts, prefix)]
         self._holders = np.repeat(np.arange(len(lengths)), prefix)[np.argsort(indexed)]
         self._list_lengths = np.bincount(indexed, minlength=len(vocabulary))
         self._list_starts = starts_of(self._list_lengths)
 
-    def prefix_matches(self, x: int) -> np.ndarray:
+    def to_meet(self, x: int) -> np.ndarray:
+        """A mask of the sets after ``x`` that this tile has to compare it with."""
+        is_due = self._is_one_block | (self._block != self._block[x])
+        is_due[: x + 1] = False
+        return is_due
+
+    def similar(self, x: int, is_open: np.ndarray, threshold: Fraction) -> np.ndarray:
+        """The open sets that pass the prefix filter, the length filter and the verification."""
+        is_candidate = self._prefix_matches(x) >= np.minimum(self._matches, self._matches[x])
+        others = np.flatnonzero(is_open & is_candidate)
+        sizes = self._size[others] + self._size[x]
+        at_most = np.minimum(self._lengths[others], self._lengths[x])
+        may_link = _is_similar(at_most, sizes, threshold)
+        others, sizes = others[may_link], sizes[may_link]
+        return others[_is_similar(self._overlaps(x, others), sizes, threshold)]
+
+    def _prefix_matches(self, x: int) -> np.ndarray:
         """For every set, how many tokens its prefix has in common with that of ``x``."""
         probes = self._own(x)[: self._prefix[x]]
         met = self._holders[ranges(self._list_starts[probes], self._list_lengths[probes])]
-        return np.bincount(met, minlength=len(self.lengths))
+        return np.bincount(met, minlength=len(self._lengths))
 
-    def overlaps(self, x: int, others: np.ndarray) -> np.ndarray:
+    def _overlaps(self, x: int, others: np.ndarray) -> np.ndarray:
         """How many tokens each of the ``others`` has in common with ``x``."""
         is_own = np.zeros(len(self._list_lengths), dtype=bool)
         is_own[self._own(x)] = True
@@ -95,4 +117,4 @@ class _TokenSets:
         return np.fromiter(counts, np.int64, len(others))
 
     def _own(self, x: int) -> np.ndarray:
-        return self._tokens[self._starts[x] : self._starts[x] + self.lengths[x]]
+        return self._tokens[self._starts[x] : self._starts[x] + self._lengths[x]]

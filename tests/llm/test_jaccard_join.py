@@ -9,14 +9,14 @@ import numpy as np
 import pytest
 
 from earmark.llm import queries
-from earmark.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from earmark.llm.jaccard_join import count_links, drop_near_duplicates, near_duplicate_groups
 from earmark.llm.prefix_filter import choose_matches
 from earmark.statements import statement
 from tests.llm.corpus import keeps_extra_columns, prose, smallest_reachable, table, words
 from tests.support import assert_matches_sql, jaccard, tuples
 
 
-def brute_force(rows, width, threshold):
+def sets_and_links(rows, width, threshold):
     sets = {}
     for id, text in rows:
         own = [word.encode().lower() for word in words(text)]
@@ -24,6 +24,11 @@ def brute_force(rows, width, threshold):
         sets[id] = {tuple(own[start : start + width]) for start in starts}
     least = Fraction(str(threshold))
     links = [(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= least]
+    return sets, links
+
+
+def brute_force(rows, width, threshold):
+    sets, links = sets_and_links(rows, width, threshold)
     first = smallest_reachable(sets, links)
     return sorted((id, len(own), first[id], first[id] == id) for id, own in sets.items())
 
@@ -56,6 +61,15 @@ def test_groups_match_brute_force(spark, no_broadcasts, width, threshold, n_word
     assert sorted(tuples(result)) == brute_force(rows, width, threshold)
 
 
+def test_link_counts_match_brute_force(spark):
+    rows = drifting_copies(7, prose(0, 40).split())
+    rows += [rows[0], rows[0], (None, rows[1][1]), (-1, None), (-1, None), (-2, " ")]
+    sets, links = sets_and_links(enumerate(text for _, text in rows), 2, 0.7)
+    ends = Counter(end for link in links for end in link)
+    expected = [(id, len(sets[place]), ends[place]) for place, (id, _) in enumerate(rows)]
+    assert Counter(tuples(count_links(table(spark, rows), 2, 0.7, 8))) == Counter(expected)
+
+
 def test_the_exact_threshold_short_texts_and_long_texts(spark):
     at, below, long = prose(1, 23).split(), prose(2, 22).split(), prose(3, 40_000)
     texts = [" ".join(part) for part in (at, at[:20], below, below[:19])]
@@ -77,6 +91,7 @@ def test_null_ids_tied_ids_and_repeated_rows(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(table(spark, [])).collect() == []
+    assert count_links(table(spark, [])).collect() == []
 
 
 def test_sample_documents(spark, sample_dir):
