@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earmark.llm.documents import indexes
+from earmark.llm.documents import indexes, let
 from earmark.sources.scratch import stage
 
 PIECES_PER_SHARD = 20_000
@@ -61,9 +61,7 @@ def pack_sequences(
     lengths are taken by id, so reruns agree. Other columns are ignored, and an empty table
     gives an empty one.
     """
-    if not costs or min(costs) < 1:
-        raise ValueError("give at least one sequence length, and only positive ones")
-    longest = max(costs)
+    longest = _longest(costs)
     size = F.greatest(length.cast("long"), F.lit(0))
     cuts = F.greatest(F.ceil(F.col("size") / longest), F.lit(1))
     start = F.col("piece") * longest
@@ -90,6 +88,52 @@ def pack_sequences(
     )
 
 
+def pack_tokens(
+    docs: DataFrame,
+    tokens: Column,
+    padding: int,
+    costs: Mapping[int, float] = COSTS,
+    pieces_per_shard: int = PIECES_PER_SHARD,
+) -> DataFrame:
+    """The sequences themselves, for documents whose ``tokens`` are an array of integers.
+
+    Returns a row per ``sequence_id``: its ``tokens``, filled up to its ``capacity`` with
+    ``padding``, how many are ``used``, and the ``(doc_id, start, offset, length)`` of its
+    ``pieces`` in order, from which attention masks can be made.
+
+    Odd rows are treated as in :func:`pack_sequences`, but one without tokens leaves no trace,
+    and equal lengths are taken in the order of the input.
+    """
+    longest = _longest(costs)
+
+    def cut(whole: Column) -> Column:
+        numbers = indexes(F.ceil(F.size(whole) / longest).cast("int"))
+        return F.transform(numbers, lambda i: F.slice(whole, i * longest + 1, longest))
+
+    cuts = F.posexplode(let(tokens.cast("array<int>"), cut)).alias("place", "tokens")
+    pieces = stage(
+        docs.select("doc_id", cuts).select(
+            F.monotonically_increasing_id().alias("piece"),
+            F.col("doc_id").cast("long"),
+            (F.col("place").cast("long") * longest).alias("start"),
+            F.size("tokens").alias("length"),
+            "tokens",
+        )
+    )
+    lengths = pieces.select(F.col("piece").alias("doc_id"), "length")
+    places = pack_sequences(lengths, F.col("length"), costs, pieces_per_shard)
+    held = F.struct("offset", F.struct("doc_id", "start", "offset", "length").alias("at"), "tokens")
+    filler = F.array_repeat(F.lit(padding), (F.col("capacity") - F.col("used")).cast("int"))
+    return (
+        places.select(F.col("doc_id").alias("piece"), "sequence_id", "offset", "used", "capacity")
+        .join(pieces, "piece")
+        .groupBy("sequence_id", "capacity", "used")
+        .agg(F.sort_array(F.collect_list(held)).alias("held"))
+        .withColumn("tokens", F.concat(F.flatten("held.tokens"), filler))
+        .select("sequence_id", "tokens", "capacity", "used", F.col("held.at").alias("pieces"))
+    )
+
+
 def best_fit(lengths: list[int], costs: Mapping[int, float]) -> list[Bin]:
     """Pack pieces of positive ``lengths``, given in ascending order, from the longest down."""
     bins: list[Bin] = []
@@ -113,6 +157,12 @@ def best_fit(lengths: list[int], costs: Mapping[int, float]) -> list[Bin]:
     return bins
 
 
+def _longest(costs: Mapping[int, float]) -> int:
+    if not costs or min(costs) < 1:
+        raise ValueError("give at least one sequence length, and only positive ones")
+    return max(costs)
+
+
 def _cost_per_token(lengths: list[int], piece: int, costs: Mapping[int, float], size: int) -> float:
     """What a token would cost in a new bin holding ``piece`` and the longest others that fit."""
     held = lengths[piece]

@@ -1,10 +1,11 @@
-"""Counting tokens with a public byte-level BPE vocabulary."""
+"""Encoding texts and counting their tokens with a public byte-level BPE vocabulary."""
 
 import base64
 import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import Column
@@ -25,14 +26,35 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
     ``vocabulary`` is a file of ranked tokens, by default ``DEFAULT_VOCABULARY`` in the folder
     that ``TOKENIZER_DIR`` names. It travels with the tasks, so executors need no copy of it.
     """
-    listing = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
+    listing = _listing(vocabulary)
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        entries = map(bytes.split, listing.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        bpe = tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        bpe = _encoding(listing)
         for texts in batches:
             yield pd.Series([len(bpe.encode_ordinary(text)) for text in texts], dtype="int64")
 
     return count(F.make_valid_utf8(text_of(text)))
+
+
+def token_ids(text: Column | str, vocabulary: str | None = None) -> Column:
+    """The tokens that :func:`token_count` counts, as an array of their ranks."""
+    listing = _listing(vocabulary)
+
+    @F.pandas_udf("array<int>")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        bpe = _encoding(listing)
+        for texts in batches:
+            yield texts.map(lambda text: np.array(bpe.encode_ordinary(text), dtype=np.int32))
+
+    return encode(F.make_valid_utf8(text_of(text)))
+
+
+def _listing(vocabulary: str | None) -> bytes:
+    return Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
+
+
+def _encoding(listing: bytes) -> tiktoken.Encoding:
+    entries = map(bytes.split, listing.splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+    return tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from earmark.llm import queries
-from earmark.llm.packing import COSTS, best_fit, pack_sequences
-from earmark.llm.tokens import token_count
+from earmark.llm.packing import COSTS, best_fit, pack_sequences, pack_tokens
+from earmark.llm.tokens import token_count, token_ids
 from tests.llm.corpus import table
 from tests.support import tuples
 
@@ -69,6 +69,28 @@ def test_odd_rows(spark):
     assert Counter(piece[:3] for piece in placed) == whole
 
 
+def test_documents_can_be_read_back_from_their_sequences(spark):
+    chance = random.Random(0)
+    rows = [(id, chance.choices(range(99), k=chance.randrange(30))) for id in range(60)]
+    rows += [(None, [1, 2]), (None, [3, 4]), (60, None), (61, []), *[(62, [5] * 9)] * 3]
+    docs = table(spark, rows, "doc_id long, tokens array<int>")
+    found = Counter()
+    for sequence in pack_tokens(docs, F.col("tokens"), -1, {4: 4, 8: 7}, 40).collect():
+        assert sequence.tokens[sequence.used :] == [-1] * (sequence.capacity - sequence.used)
+        assert sequence.used == sum(piece.length for piece in sequence.pieces)
+        for id, start, offset, length in sequence.pieces:
+            found[id, start, *sequence.tokens[offset : offset + length]] += 1
+    cuts = ((id, at, *own[at : at + 8]) for id, own in rows for at in range(0, len(own or ""), 8))
+    assert found == Counter(cuts)
+
+
+def test_texts_are_packed_as_their_token_ids(spark):
+    docs = table(spark, [(1, "hello world"), (2, None), (3, " the")])
+    sequences = pack_tokens(docs, token_ids("text"), 50_256, {4: 4})
+    assert tuples(sequences, "tokens") == [([31_373, 995, 262, 50_256],)]
+    assert pack_tokens(table(spark, []), token_ids("text"), 0).collect() == []
+
+
 def test_empty_table_and_bad_lengths(spark):
     assert pack_sequences(table(spark, []), token_count("text")).collect() == []
     with pytest.raises(ValueError):
