@@ -131,6 +131,26 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return whole.unionByName(joined.withColumn("copies", repeats).drop("copies"))
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """The rows of :func:`read_archives`, with each revisit given the payload that it refers to.
+
+    The response must have the id and the digest that the revisit names; without a sound one the
+    fault is ``missing_response``. A much revisited response is copied to many tasks.
+    """
+    records = stage(records.withColumn("number", F.monotonically_increasing_id()))
+    is_due = F.col("record_type").eqNullSafe("revisit") & F.col("fault").isNull()
+
+    def holder(id: str) -> Column:
+        return F.struct(F.col(id).alias("id"), "payload_digest").alias("holder")
+
+    responses = records.dropna(subset=["record_id", "payload"]).groupBy(holder("record_id"))
+    responses = responses.agg(F.first("payload").alias("payload"))
+    revisits = records.where(is_due).select("*", holder("refers_to")).drop("payload")
+    filled = lookup(revisits, responses, "holder", "number", "left").drop("holder")
+    filled = filled.withColumn("fault", F.when(F.col("payload").isNull(), "missing_response"))
+    return records.where(~is_due).unionByName(filled).drop("number")
+
+
 def page_index(records: DataFrame) -> DataFrame:
     """A row per record written by :func:`write_archives`, with each revisit resolved.
 

@@ -8,7 +8,13 @@ from collections import Counter
 import pytest
 
 from earmark.llm import queries
-from earmark.llm.warc import ArchiveOptions, page_index, read_archives, write_archives
+from earmark.llm.warc import (
+    ArchiveOptions,
+    page_index,
+    read_archives,
+    resolve_revisits,
+    write_archives,
+)
 from earmark.llm.warc_format import Malformed, Record, http_payload, parsed, segmented, serialised
 from earmark.statements import statement
 from tests.llm.corpus import prose, table
@@ -70,6 +76,17 @@ def test_revisits_and_odd_rows(spark, tmp_path, no_broadcasts):
     assert Counter(tuples(index)) == Counter(expected)
 
 
+def test_revisits_get_their_payloads_back(spark, tmp_path, no_broadcasts):
+    htmls = [*["é" * 600] * 30, "x" * 1_000, "x" * 1_000, "small", None]
+    rows = [(id, f"http://example.com/{id}", html) for id, html in enumerate(htmls)]
+    write_archives(table(spark, [*rows, rows[29]], COLUMNS), str(tmp_path / "out"))
+    records = read_archives(spark, str(tmp_path / "out")).where("url NOT LIKE '%/31'")
+    expected = [(url, (html or "").encode(), None) for id, url, html in rows if id not in (30, 31)]
+    expected += [expected[29], (rows[30][1], None, "missing_response")]
+    found = tuples(resolve_revisits(records), "url", "payload", "fault")
+    assert Counter(found) == Counter(expected)
+
+
 def test_damage_is_named_and_spares_other_records(spark, tmp_path):
     short, clash = segments("short"), segments("clash")
     short[1] = short[1]._replace(block=b"less")
