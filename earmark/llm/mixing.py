@@ -68,14 +68,22 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as :func:`plan_mix` takes it.
 
-    Rows that agree in id, text and source cannot be told apart, so each gets their rounded mean.
+    Rows that agree in id, text and source share their copies evenly, and any that are left over
+    go to the first of them, so the mix holds exactly the planned words.
     """
     key = [*KEY, "origin"]
     plan = _plan(docs, weights, budget, max_copies, priority, seed)
-    taken = plan.groupBy(key).agg(F.round(F.avg("copies")).cast("long").alias("copies"))
+    left_over = F.sum("copies") - F.min("copies") * F.count("*")
+    taken = stage(plan.groupBy(key).agg(F.min("copies").alias("copies"), left_over.alias("extra")))
     rows = keyed_rows(docs).withColumn("origin", _origin(F.col("row.source")))
-    rows = rows.join(stage(taken.where("copies > 0")), key)
-    return unpacked(rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+    mixed = rows.join(taken.where("copies > 0"), key)
+    mixed = mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row")
+    uneven = taken.where("extra > 0")
+    if uneven.isEmpty():
+        return unpacked(mixed)
+    tied = rows.withColumn("number", F.monotonically_increasing_id()).join(stage(uneven), key)
+    firsts = number_rows(stage(tied), [F.asc("number")], key).where("position <= extra")
+    return unpacked(mixed.union(firsts.select("row")))
 
 
 def source_targets(sources: DataFrame, budget: float, max_copies: float) -> DataFrame:

@@ -77,6 +77,13 @@ def test_odd_rows(spark):
     assert mixed.columns == docs.columns and keeps_extra_columns(mixed)
 
 
+@pytest.mark.parametrize("budget, n_rows", [(0.4, 120), (1.5, 450)])
+def test_a_much_repeated_row_is_taken_as_often_as_planned(spark, budget, n_rows):
+    docs = table(spark, [(1, "one two", "only")] * 300, COLUMNS)
+    weights = spark.createDataFrame([("only", 1.0)], WEIGHTS)
+    assert mix_sources(docs, weights, budget).count() == n_rows
+
+
 def test_empty_table(spark):
     docs = table(spark, [], COLUMNS)
     assert plan_mix(docs, cycled_weights(docs, [1])).collect() == []
