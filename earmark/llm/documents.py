@@ -4,7 +4,7 @@ An input needs the columns ``doc_id`` (an integer) and ``text``. For every opera
 
 * A null text counts as empty, and a null id sorts after all others.
 * A document is identified by its id and its text. Rows that agree in both are one document
-  and all get its result. Different texts under one id are ordered by their hash.
+  and all get its result. Different texts under one id are ordered by their 64-bit hash.
 * Other columns are carried along untouched, unless a result column has their name and so
   takes their place.
 """
@@ -103,7 +103,7 @@ def total(numbers: Column) -> Column:
 
 
 def _key() -> list[Column]:
-    return [sortable_id("doc_id").alias("doc"), F.hash(text_of()).alias("variant")]
+    return [sortable_id("doc_id").alias("doc"), F.xxhash64(text_of()).alias("variant")]
 
 
 def _fields(rows: DataFrame) -> list[str]:

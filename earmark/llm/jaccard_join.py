@@ -152,7 +152,7 @@ def _nodes(
 
     It may if its prefix in hash order has few enough tokens that only its own copies hold.
     """
-    columns = "doc long, variant int, size long, digest binary, opening array<long>, spare long"
+    columns = "doc long, variant long, size long, digest binary, opening array<long>, spare long"
     holders = (F.min("number").alias("node"), F.count("*").alias("copies"))
     with Scratch(texts.sparkSession) as brief:
         rows = texts.mapInArrow(partial(_sketch, width, threshold), columns)

@@ -24,7 +24,7 @@ _GROUP_BYTES = 2**23
 # Hashing is done in steps small enough for the processor's cache.
 _STEP_BYTES = 2**15
 
-_COLUMNS = [("doc", "i8"), ("variant", "i4"), ("string_start", "i4")]
+_COLUMNS = [("doc", "i8"), ("variant", "i8"), ("string_start", "i4")]
 _COLUMNS += [("start", "i4"), ("end", "i4"), ("anchor", "i8"), ("is_copy", "?")]
 _RECORD = np.dtype([*_COLUMNS, ("is_contested", "?"), ("fingerprint", "i8")])
 
@@ -44,7 +44,7 @@ def sifted_pieces(strings: DataFrame, window: int, anchor: int) -> DataFrame:
         .groupBy("group")
         .applyInArrow(
             _sift_group,
-            "doc long, variant int, string_start int, start int, end int, "
+            "doc long, variant long, string_start int, start int, end int, "
             "anchor long, is_copy boolean",
         )
     )

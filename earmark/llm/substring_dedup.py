@@ -136,12 +136,12 @@ def _later_windows(pieces: DataFrame, window: int, buckets: int) -> DataFrame:
         .groupBy("bucket", "shard")
         .applyInArrow(
             _transform_shard,
-            "bucket long, transform binary, doc array<long>, variant array<int>, start array<int>",
+            "bucket long, transform binary, doc array<long>, variant array<long>, start array<int>",
         )
         .groupBy("bucket")
         .applyInArrow(
             lambda shards: _merge_bucket(shards, window),
-            "doc long, variant int, start int, end int",
+            "doc long, variant long, start int, end int",
         )
     )
 
