@@ -45,7 +45,7 @@ def repeated_runs(
             original_id("first.doc").alias("first_doc_id"),
             F.col("first.start").alias("first_start"),
         )
-        return stage(runs.distinct())
+        return stage(runs)
 
 
 def remove_repeated_lines(
@@ -53,11 +53,12 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Delete from ``text`` every run of lines that also starts at an earlier place.
 
-    A run counts if it has ``min_lines`` lines, or begins with a line of ``long_line_chars``
-    characters; short lines repeat by chance. The second kind reaches as far as all copies of
-    that line go on alike. Earlier means in a document with a smaller id, or further up in the
-    same one, and is judged on the input. Lines without a word go only if they lie between two
-    deleted ones. Adds ``n_removed_lines``, which counts lines with a word, and ``n_removed_runs``.
+    A run counts if it has ``min_lines`` lines, or if the lines of its later copies add up to
+    ``long_line_chars`` characters. So the shorter a run is, the more copies it takes to tell it
+    from chance, but none is too short to go. Earlier means in a document with a smaller id, or
+    further up in the same one, and is judged on the input. Lines without a word go only if they
+    lie between two deleted ones. Adds ``n_removed_lines``, which counts lines with a word, and
+    ``n_removed_runs``.
 
     Texts are read whole. One that is null or empty stays so, and one that loses every line
     becomes empty. Null and tied ids, repeated rows and other columns follow
@@ -78,21 +79,29 @@ def remove_repeated_lines(
 
 
 def _repeats(docs: DataFrame, min_lines: int, long_line_chars: int, scratch: Scratch) -> DataFrame:
-    def described(line: Column, start: Column) -> Column:
-        is_long = (F.length(line) >= long_line_chars).alias("is_long")
-        return F.struct(start.alias("start"), F.unhex(F.md5(line)).alias("symbol"), is_long)
-
-    lines = F.transform(F.filter(F.split("text", "\n"), _has_word), described)
-    depths = F.when(F.col("is_long"), F.lit(sorted({1, min_lines}))).otherwise(F.lit([min_lines]))
+    def described(lines: Column, start: Column) -> Column:
+        symbol = F.unhex(F.md5(F.get(lines, start))).alias("symbol")
+        ahead = (F.get(lines, start + step) for step in range(min_lines - 1))
+        widths = F.array(*map(F.length, ahead)).cast("array<int>").alias("widths")
+        return F.struct(start.alias("start"), symbol, widths)
+
+    lines = let(
+        F.filter(F.split("text", "\n"), _has_word),
+        lambda worded: F.transform(worded, lambda _, start: described(worded, start)),
+    )
+    depths = F.lit(list(range(1, min_lines + 1)))
     symbols = (
         keyed_texts(docs)
         .select(*KEY, lines.alias("lines"))
         .dropDuplicates(KEY)
         .select(*KEY, F.inline_outer("lines"))
         .dropna(subset="start")
-        .select(*PLACE, "symbol", depths.alias("depths"))
+        .select(*PLACE, "symbol", depths.alias("depths"), "widths")
     )
-    return SuffixArray(scratch.stage(symbols), scratch).repeats()
+    runs = SuffixArray(scratch.stage(symbols), scratch).repeats()
+    repeated_chars = total(F.slice("widths", 1, F.col("length"))) * (F.col("copies") - 1)
+    is_repeat = (F.col("length") >= min_lines) | (repeated_chars >= long_line_chars)
+    return runs.where(is_repeat).drop("widths")
 
 
 def _without(lines: Column, spans: Column) -> Column:

@@ -29,7 +29,8 @@ class SuffixArray:
     """Sorts the suffixes of ``(doc, variant, start, symbol, depths)``, one row per symbol.
 
     ``start`` counts through a document without gaps. ``depths`` lists the lengths from which a
-    repeat that begins with this symbol is of interest to :meth:`repeats`.
+    repeat that begins with this symbol is of interest to :meth:`repeats`. Further columns stay
+    with their place, in ``suffixes`` and in the repeats.
 
     * ``suffixes`` has each suffix's place, ``rank`` and ``length`` to the end of its stretch.
     * ``entries`` has a row per rank: its ``copies``, the ``first`` place among them, and
@@ -38,12 +39,12 @@ class SuffixArray:
 
     def __init__(self, symbols: DataFrame, scratch: Scratch):
         self._scratch = scratch
+        self._extra = symbols.drop(*PLACE, "symbol", "depths").columns
         self._slice_size = math.isqrt(symbols.count()) + 1
         self._levels = self._sort(symbols)
         settled = (level.where("NOT goes_on") for level in self._levels)
-        self.suffixes = scratch.stage(
-            reduce(DataFrame.union, settled).select(*PLACE, "length", "head", "depths", "rank")
-        )
+        columns = (*PLACE, "length", "head", "depths", "rank", *self._extra)
+        self.suffixes = scratch.stage(reduce(DataFrame.union, settled).select(*columns))
         self.entries = scratch.stage(self._with_common_prefixes(self._distinct_suffixes()))
 
     def repeats(self) -> DataFrame:
@@ -51,6 +52,7 @@ class SuffixArray:
 
         A repeat is an interval of the array in which all common prefixes reach one of the
         ``depths``. Its length is the shortest of them, so it cannot be extended to the right.
+        One that is the same at several depths is given once.
         """
         depth, common = F.col("depth"), F.col("common")
         members = self.entries.withColumn("depth", F.explode("depths")).where("length >= depth")
@@ -63,10 +65,12 @@ class SuffixArray:
             F.min(F.when(common >= depth, common).otherwise(F.col("length"))).alias("length"),
             F.sum("copies").alias("copies"),
             F.min("first").alias("first"),
+            F.min(F.array_min(F.filter("depths", lambda other: other > depth))).alias("deeper"),
         )
-        intervals = self._scratch.stage(intervals.where("copies > 1"))
+        intervals = intervals.where("copies > 1 AND (deeper IS NULL OR length < deeper)")
+        intervals = self._scratch.stage(intervals.drop("deeper"))
         by_rank = lookup(members.select("rank", "interval"), intervals, "interval", "rank")
-        places = self.suffixes.select(*PLACE, "rank")
+        places = self.suffixes.select(*PLACE, "rank", *self._extra)
         return lookup(places, self._scratch.stage(by_rank), "rank", "doc").drop("rank", "interval")
 
     def _sort(self, symbols: DataFrame) -> list[DataFrame]:
@@ -98,7 +102,7 @@ class SuffixArray:
         pair = F.struct("rank", ahead).alias("pair")
         goes_on = F.max("is_open").over(stretch).alias("goes_on")
         carried = (*PLACE, "stretch", "length", "head", "depths", "rank", "is_open")
-        return self._scratch.stage(ranked.select(*carried, pair, goes_on))
+        return self._scratch.stage(ranked.select(*carried, *self._extra, pair, goes_on))
 
     def _refined(self, level: DataFrame, width: int) -> DataFrame:
         """Split each group of equal rank by the ranks ahead, sorting it by ``width`` symbols."""

@@ -45,6 +45,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert next(totals) == next(totals)
 
 
+def test_a_copy_that_opens_with_a_short_line_leaves_no_stub(spark):
+    text = f"A short title\n{prose(1, 45)}"
+    docs = table(spark, [(id, text, None, None, len(text)) for id in (1, 2)], COLUMNS)
+    shortened = corpus_pipeline.delete_repeated_lines(spark, docs, "unused")
+    assert tuples(shortened, "doc_id", "text") == [(1, text)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     table(spark, [], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
