@@ -1,7 +1,9 @@
 """Finding one similar word set for each probe, by MinHash with exact verification."""
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earmark.functions.numbers import is_similar, reaches
-from earmark.operators.joins import lookup
+from earmark.operators.joins import lookup, sieved
 from earmark.operators.prefixes import rare_signatures
-from earmark.operators.rows import first_per_key, last_per_key
+from earmark.operators.rows import last_per_key
 from earmark.sources.scratch import Scratch
 
+# A pass takes as many bands as give the probes about so many buckets, which bounds its files.
+_BUCKETS_PER_PASS = 4_000_000
+# A bucket with more unmatched probes than this is split by signatures before it is paired.
+_CROWD = 128
+# The probes' words are marked in a table of so many bytes.
+_VOCABULARY_BYTES = 2**23
+
 
 def find_similar(
     probes: DataFrame, corpus: DataFrame, threshold: Fraction, recall: float = 0.95
@@ -24,30 +33,24 @@ def find_similar(
     ``threshold``. A probe whose only match lies right at the threshold finds it with
     probability ``recall``; better or more matches are found more surely.
 
-    A probe first tries one member of each of its buckets, which settles large families of
-    near-copies at linear cost. Probes left without a match then try those other members with
-    which they also share a signature of rare words, as any real match does.
+    The bands are searched a few at a time, each pass only for the probes that still lack a
+    match, and a pass's files are gone before the next begins.
     """
-    scratch = Scratch(probes.sparkSession)
-    probes = scratch.stage(_hashed(probes)).where("size > 0")
-    corpus = scratch.stage(_as_seen_by(probes, _hashed(corpus), threshold, scratch))
-    shape = band_shape(corpus.count(), threshold, recall)
-    wanted = scratch.stage(probes.select("id", "size", _buckets("words", *shape)))
-    offered = corpus.select("match_id", "match_size", _buckets("match_words", *shape))
-    in_demand = wanted.select("bucket").distinct()
-    members = scratch.stage(lookup(offered, in_demand, "bucket", "match_id", "left_semi"))
-
-    first_pairs = lookup(wanted, first_per_key(members, "bucket", "match_id"), "bucket", by="id")
-    settled = scratch.stage(_best_matches(first_pairs, probes, corpus, threshold))
-    unsettled = probes.join(settled, "id", "left_anti")
-    signed = scratch.stage(_usable_signatures(unsettled, corpus, threshold, scratch))
-    cell = F.xxhash64("bucket", "signature").alias("cell")
-    asking = wanted.join(signed.where("is_probe").selectExpr("node AS id", "signature"), "id")
-    holding = signed.where("NOT is_probe").selectExpr("node AS match_id", "signature")
-    holding = members.join(holding, "match_id").select("match_id", "match_size", cell)
-    asking = scratch.stage(asking.select("id", "size", cell))
-    other_pairs = lookup(asking, holding, "cell", by="id")
-    return settled.unionByName(_best_matches(other_pairs, probes, corpus, threshold))
+    spark, matches = probes.sparkSession, []
+    results = Scratch(spark)
+    with Scratch(spark) as sets:
+        probes = sets.stage(_hashed(probes).select("*", *_masks(""))).where("size > 0")
+        corpus = _as_seen_by(probes, _hashed(corpus), threshold)
+        corpus = sets.stage(corpus.select("*", *_masks("match_")))
+        shape = band_shape(corpus.count(), threshold, recall)
+        later = np.random.default_rng(0).integers(2**63, size=shape, dtype=np.int64) | 1
+        while True:
+            bands, later = np.split(later, [math.ceil(_BUCKETS_PER_PASS / max(probes.count(), 1))])
+            with Scratch(spark) as scratch:
+                matches.append(results.stage(_search(probes, corpus, bands, threshold, scratch)))
+            if not len(later):
+                return reduce(DataFrame.union, matches)
+            probes = sets.stage(probes.join(matches[-1], "id", "left_anti"))
 
 
 def band_shape(corpus_size: int, threshold: Fraction, recall: float) -> tuple[int, int]:
@@ -59,27 +62,85 @@ def band_shape(corpus_size: int, threshold: Fraction, recall: float) -> tuple[in
     return math.ceil(math.log(1 - recall) / math.log(1 - threshold**width)), width
 
 
+def _search(
+    probes: DataFrame, corpus: DataFrame, bands: np.ndarray, threshold: Fraction, scratch: Scratch
+) -> DataFrame:
+    """A match for every probe that shares a bucket of these ``bands`` with one.
+
+    A probe first tries one member of each of its buckets, which settles large families of
+    near-copies at linear cost. Probes left without a match then try the other members.
+    """
+    wanted = scratch.stage(_in_buckets(probes, "words", bands))
+    members = scratch.stage(sieved(_in_buckets(corpus, "match_words", bands), wanted, "bucket"))
+    first = (F.min_by(name, "match_id").alias(name) for name in members.drop("bucket").columns)
+    first_pairs = lookup(wanted, members.groupBy("bucket").agg(*first), "bucket", by="id")
+    settled = scratch.stage(_best_matches(first_pairs, probes, corpus, threshold, scratch))
+
+    asking = scratch.stage(wanted.join(settled, "id", "left_anti"))
+    crowded = scratch.stage(asking.groupBy("bucket").count().where(F.col("count") > _CROWD))
+    few = lookup(asking, crowded, "bucket", "id", "left_anti")
+    pairs = lookup(sieved(members, few, "bucket"), few, "bucket", by="match_id").drop("bucket")
+    if not crowded.isEmpty():
+        asking = lookup(asking, crowded, "bucket", "id", "left_semi")
+        members = scratch.stage(lookup(members, crowded, "bucket", "match_id", "left_semi"))
+        sets = sieved(probes, asking, "id"), sieved(corpus, members, "match_id")
+        signed = scratch.stage(_usable_signatures(*sets, threshold, scratch))
+        pairs = pairs.unionByName(_signed_pairs(asking, members, signed, scratch))
+    return settled.unionByName(_best_matches(pairs, probes, corpus, threshold, scratch))
+
+
+def _signed_pairs(
+    asking: DataFrame, members: DataFrame, signed: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The pairs that share both a bucket and a signature of rare words, as any real match does."""
+    cell = F.xxhash64("bucket", "signature")
+    asking = asking.join(signed.where("is_probe").selectExpr("node AS id", "signature"), "id")
+    asking = scratch.stage(asking.withColumn("cell", cell).drop("bucket", "signature"))
+    holding = signed.where("NOT is_probe").selectExpr("node AS match_id", "signature")
+    holding = members.join(holding, "match_id").withColumn("cell", cell).drop("bucket", "signature")
+    return lookup(asking, sieved(holding, asking, "cell"), "cell", by="id").drop("cell")
+
+
 def _hashed(sets: DataFrame) -> DataFrame:
     hashes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
     return sets.select("id", hashes.alias("words")).withColumn("size", F.size("words"))
 
 
-def _as_seen_by(
-    probes: DataFrame, corpus: DataFrame, threshold: Fraction, scratch: Scratch
-) -> DataFrame:
+def _masks(side: str) -> list[Column]:
+    """Two halves of 128 bits, of which each of the hashed words sets one."""
+    mask = "aggregate({}words, 0L, (bits, w) -> bits | shiftleft((w >> 6 & 1) ^ {}, w & 63))"
+    return [F.expr(mask.format(side, half)).alias(f"{side}mask{half}") for half in (0, 1)]
+
+
+def _as_seen_by(probes: DataFrame, corpus: DataFrame, threshold: Fraction) -> DataFrame:
     """The corpus without the words that no probe has, and then without duplicates.
 
-    Such words affect a similarity only through the size, which is kept. Texts that differ
-    in nothing but an order number or the like become a single entry.
+    Such words affect a similarity only through the size, which is kept, so it does no harm that
+    a few stay by chance. Texts that differ in nothing but an order number or the like become a
+    single entry.
     """
-    vocabulary = scratch.stage(probes.select(F.explode("words").alias("word")).distinct())
-    words = corpus.select("id", "size", F.explode_outer("words").alias("word"))
+    marks = (
+        probes.select(F.explode("words").alias("word"))
+        .groupBy(F.pmod("word", F.lit(_VOCABULARY_BYTES)).alias("place"))
+        .agg(F.expr("bit_or(shiftleft(1, word >> 61 & 7))").alias("bits"))
+        .toArrow()
+    )
+    table = np.zeros(_VOCABULARY_BYTES, np.uint8)
+    table[marks["place"].to_numpy()] = marks["bits"].to_numpy()
+    vocabulary = probes.sparkSession.sparkContext.broadcast(table)
+
+    def known_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, bounds = batch["words"].values.to_numpy(), batch["words"].offsets.to_numpy()
+            is_known = vocabulary.value[words % _VOCABULARY_BYTES] >> (words >> 61 & 7) & 1 == 1
+            bounds = np.append(0, is_known.cumsum())[bounds]
+            known = pa.ListArray.from_arrays(bounds, words[is_known])
+            yield batch.drop_columns(["words"]).append_column("words", known)
+
     return (
-        lookup(words, vocabulary, "word", "id", "left_semi")
-        .groupBy("id", "size")
-        .agg(F.sort_array(F.collect_list("word")).alias("match_words"))
-        .where(reaches(F.size("match_words"), F.col("size"), threshold))
-        .groupBy("match_words", F.col("size").alias("match_size"))
+        corpus.mapInArrow(known_words, corpus.select("id", "size", "words").schema.toNullable())
+        .where((F.col("size") > 0) & reaches(F.size("words"), F.col("size"), threshold))
+        .groupBy(F.sort_array("words").alias("match_words"), F.col("size").alias("match_size"))
         .agg(F.min("id").alias("match_id"))
     )
 
@@ -94,6 +155,7 @@ def _usable_signatures(
     sets = probes.selectExpr("true AS is_probe", "id AS node", "size", "words").union(
         corpus.selectExpr("false", "match_id", "match_size", "match_words")
     )
+    sets = scratch.stage(sets)
     shape = F.struct("is_probe", "signature", "size", "skipped").alias("shape")
     signed = scratch.stage(rare_signatures(sets, threshold, scratch)).select("*", shape)
     shapes = scratch.stage(signed.select("signature", "shape").distinct())
@@ -108,33 +170,37 @@ def _usable_signatures(
     return lookup(signed, scratch.stage(usable.distinct()), "shape", "node", "left_semi")
 
 
-def _buckets(sets: str, bands: int, width: int) -> Column:
-    """A row with a ``bucket`` number per band, for each non-empty hashed set in ``sets``."""
-    multipliers = np.random.default_rng(0).integers(2**63, size=(bands, width), dtype=np.int64) | 1
+def _in_buckets(sets: DataFrame, column: str, bands: np.ndarray) -> DataFrame:
+    """A row per band, with a ``bucket`` number in place of the non-empty hashed set ``column``."""
 
     @F.arrow_udf("array<bigint>")
     def band_keys(batch: pa.Array) -> pa.Array:
         words = batch.flatten().to_numpy()
         starts = batch.offsets.to_numpy()[:-1] - batch.offsets[0].as_py()
-        keys = np.zeros((bands, len(batch)), np.int64)
-        for key, band in zip(keys, multipliers):
+        keys = np.zeros((len(bands), len(batch)), np.int64)
+        for key, band in zip(keys, bands):
             for multiplier in band:
                 key += np.minimum.reduceat(words * multiplier, starts)
-        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * bands, keys.T.ravel())
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(bands), keys.T.ravel())
 
-    return F.explode(band_keys(sets)).alias("bucket")
+    return sets.withColumn("bucket", F.explode(band_keys(column))).drop(column)
 
 
 def _best_matches(
-    pairs: DataFrame, probes: DataFrame, corpus: DataFrame, threshold: Fraction
+    pairs: DataFrame, probes: DataFrame, corpus: DataFrame, threshold: Fraction, scratch: Scratch
 ) -> DataFrame:
     """Verify candidate pairs, and keep each probe's most similar one that is good enough."""
     sizes = (F.col("size"), F.col("match_size"))
-    plausible = pairs.where(reaches(F.least(*sizes), F.greatest(*sizes), threshold))
-    pairs = plausible.select("id", "match_id").distinct()
+    # Each bit that only one of the masks has stands for a word that the other set lacks.
+    at_most = F.least(
+        F.expr("size - bit_count(mask0 & ~match_mask0) - bit_count(mask1 & ~match_mask1)"),
+        F.expr("match_size - bit_count(match_mask0 & ~mask0) - bit_count(match_mask1 & ~mask1)"),
+    )
+    plausible = pairs.where(is_similar(at_most, *sizes, threshold))
+    pairs = scratch.stage(plausible.select("id", "match_id").distinct())
     shared = F.size(F.array_intersect("words", "match_words"))
     matches = (
-        lookup(pairs.join(probes, "id"), corpus, "match_id", by="id")
+        lookup(pairs.join(probes, "id"), sieved(corpus, pairs, "match_id"), "match_id", by="id")
         .where(is_similar(shared, *sizes, threshold))
         .select("id", "match_id", (shared / (sum(sizes) - shared)).alias("similarity"))
     )

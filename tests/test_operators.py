@@ -15,6 +15,7 @@ from earmark.operators.minhash import band_shape, find_similar
 from earmark.operators.numbering import number_rows
 from earmark.operators.set_groups import similarity_groups
 from earmark.session import session_settings
+from earmark.sources.scratch import Scratch
 from tests.support import frame, jaccard, tuples
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -150,3 +151,34 @@ def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
     rows = spark.range(-100_000, 100_000)
     passed = {id for (id,) in tuples(sieved(rows, rows.where("id % 50 = 0"), "id"))}
     assert passed >= set(range(-100_000, 100_000, 50)) and len(passed) < 4_100
+
+
+def test_a_search_stages_little_for_unrelated_sets_and_leaves_only_its_matches(spark, monkeypatch):
+    dice, staged, stage = random.Random(5), [], Scratch.stage
+
+    def recording(scratch, rows):
+        rows = stage(scratch, rows)
+        staged.append((scratch, rows.count()))
+        return rows
+
+    monkeypatch.setattr(Scratch, "stage", recording)
+    sets = [[f"w{n}" for n in dice.sample(range(2000), 25)] for _ in range(2000)]
+    rows = frame(spark, list(enumerate(sets + sets[:1])), "id bigint, words array<string>")
+    matches = find_similar(rows.where("id < 20"), rows.where("id >= 20"), Fraction(7, 10))
+    assert tuples(matches) == [(0, 2000, 1.0)]
+    assert sum(size for _, size in staged) < 2 * len(sets)
+    assert sum(size for scratch, size in staged if scratch.exists()) == 1
+
+
+def test_neither_passes_nor_crowds_change_which_probes_find_a_match(spark, monkeypatch):
+    sets = variations(random.Random(6), [*range(1, 40)] * 4, per_size=4)
+    rows = frame(spark, list(enumerate(map(sorted, sets))), "id bigint, words array<string>")
+
+    def matched():
+        matches = find_similar(rows.where("id % 2 = 0"), rows.where("id % 2 = 1"), Fraction(7, 10))
+        return sorted(tuples(matches, "id"))
+
+    at_once = matched()
+    monkeypatch.setattr(minhash, "_BUCKETS_PER_PASS", 2000)
+    monkeypatch.setattr(minhash, "_CROWD", 0)
+    assert matched() == at_once and len(at_once) > 100
