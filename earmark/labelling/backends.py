@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from earmark.functions.times import utc
+from earmark.operators.joins import sieved
 from earmark.sources.scratch import Scratch
 from earmark.sources.table import Table
 
@@ -200,15 +201,17 @@ class ReplayBackend:
         logged = (
             self.calls.where(F.col("attempt") == attempt)
             .selectExpr("feedback_id AS id", "call_id", "struct(reply, error) AS answer")
-            .join(requests, "id", "left_semi")
+            .dropna(subset="id")
         )
+        asked = requests.select(F.col("id").try_cast(logged.schema["id"].dataType))
         return (
-            requests.unionByName(logged, allowMissingColumns=True)
+            requests.unionByName(sieved(logged, asked, "id"), allowMissingColumns=True)
             .groupBy("id")
             .agg(
                 F.first("request", ignorenulls=True).alias("request"),
                 F.min_by("answer", "call_id").alias("answer"),
             )
+            .where(F.col("request").isNotNull())
             .select("request.*", "answer.*")
         )
 

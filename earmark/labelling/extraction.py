@@ -15,6 +15,7 @@ from earmark.labelling.prompts import prompt_for
 from earmark.labelling.replies import is_valid, validate_replies
 from earmark.operators.rows import counting, first_per_key
 from earmark.schema import INSIGHT_COLUMNS
+from earmark.session import small_tasks
 from earmark.sources.scratch import Scratch, stage
 
 MAX_ATTEMPTS = 3
@@ -64,13 +65,14 @@ class Labeller:
 
         Each attempt is one Spark job over the rows that still lack a valid reply. Its outcome
         is staged, without the texts, so neither reading the result nor losing an executor
-        afterwards repeats a call. ``rows`` is read once per attempt.
+        afterwards repeats a call. ``rows`` is counted, and then read for each attempt.
         """
         pending = texts = rows.select("id", "text")
-        made = []
+        made, size = [], rows.count()
         for attempt in itertools.count(1):
             answers, seen = counting(self._attempt(pending, attempt), failed=~is_valid())
-            made.append(answers := scratch.stage(answers))
+            with small_tasks(answers.sparkSession, size):
+                made.append(answers := scratch.stage(answers))
             failed = seen.get["failed"]
             if attempt >= self.max_attempts or not failed:
                 return Attempts(reduce(DataFrame.union, made), failed)

@@ -8,6 +8,7 @@ from collections import Counter
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql import functions as F
 
 from earmark import schema
 from earmark.labelling import extraction, queries
@@ -15,6 +16,8 @@ from earmark.labelling.backends import ChatBackend, HttpChat, LoggingBackend, Re
 from earmark.labelling.extraction import Labeller
 from earmark.labelling.prompts import ENDING, OPENING
 from earmark.monitoring.calls import token_usage
+from earmark.operators import joins
+from earmark.session import session_settings
 from earmark.sources.scratch import Scratch
 from earmark.sources.table import Table
 from earmark.statements import statement
@@ -175,3 +178,27 @@ def test_tasks_are_sized_by_rows_whatever_the_rate_limit(spark, tasks):
     answers = ChatBackend(connect, "m", tasks=tasks, rows_per_task=10).answer(requests).collect()
     assert sorted(row.id for row in answers) == list(range(120))
     assert max(Counter(row.reply for row in answers).values()) <= 10
+
+
+def test_more_ids_make_more_tasks_and_not_larger_ones(spark):
+    one_partition = {
+        "spark.sql.shuffle.partitions": 1,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    rows = spark.range(400_000).withColumn("text", F.lit(""))
+    labeller = Labeller(ReplayBackend(frame(spark, [call(1, 7)], schema.CALLS)), max_attempts=1)
+    with session_settings(spark, one_partition):
+        attempts = labeller.ask(rows, Scratch(spark))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1)
+    assert attempts.failed == 399_999
+    assert all(size < 250_000 for _, size in tuples(attempts.log.groupBy(task).count()))
+
+
+def test_a_replay_answers_only_its_requests_however_full_the_sieve(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 1)
+    calls = [call(n, id, reply=str(id)) for n, id in enumerate([None, *range(1000)])]
+    requests = frame(spark, [(id, "") for id in [None, *range(500)]], "id int, prompt string")
+    answers = ReplayBackend(frame(spark, calls, schema.CALLS)).answer(requests, 1)
+    expected = [(None, None), *((id, str(id)) for id in range(500))]
+    assert Counter(tuples(answers, "id", "reply")) == Counter(expected)
