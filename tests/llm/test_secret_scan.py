@@ -22,14 +22,14 @@ def ledger(spark, tmp_path):
     return secret_ledger(spark, str(tmp_path / "ledger"))
 
 
-def base_findings(text):
+def base_findings(text, whole_match=False):
     searches = [
         ("assign", re.finditer(ASSIGNMENT, text, re.ASCII | re.IGNORECASE), 2, 6),
         ("access", re.finditer("AKIA[A-Z0-9]+", text), 0, 20),
         ("hex", re.finditer("[0-9a-f]+", text), 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, matches, group, least in searches
         for match in matches
         if len(match[group]) >= least
@@ -94,9 +94,22 @@ def test_empty_table(spark, ledger):
 def test_sample_documents(spark, sample_dir):
     expected = []
     for row in read_table(sample_dir, "documents"):
-        found = base_findings(row["text"])
+        found = base_findings(row["text"], whole_match=True)
         listing = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
         counts = (sum(f[0] == kind for f in found) for kind in ("assign", "access", "hex"))
         expected.append((row["doc_id"], *counts, hashlib.sha256(listing.encode()).hexdigest()))
     result = queries.secret_findings(spark, sample_dir).drop("spans")
     assert sorted(tuples(result)) == sorted(expected)
+
+
+def test_the_report_lists_an_assignment_from_its_key_word(spark, tmp_path):
+    listings = {
+        '😀 Token = "abcdef"': "assign:2:17",
+        "secret=" + "f" * 24: "assign:0:31,hex:7:31",
+        "password=abcde": "",
+        "token=token = abcdefgh": "",
+    }
+    table(spark, list(enumerate(listings))).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.secret_findings(spark, str(tmp_path)).orderBy("doc_id")
+    expected = [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in listings.values()]
+    assert tuples(result, "spans", "base_sha256") == expected
