@@ -11,6 +11,7 @@ import pytest
 from earmark.learning import forecast, labels, queries, topics
 from earmark.learning.classifier import TextClassifier
 from earmark.schema import CATEGORIES, LABELS
+from earmark.session import session_settings
 from earmark.sources.dataset import Dataset
 from tests.support import at, frame, read_table, record, tuples, write_dataset
 
@@ -141,6 +142,22 @@ def test_a_word_in_under_a_thousandth_of_the_rows_can_name_a_topic(spark):
     assert ("battery, smoke", 2) in tuples(result, "keywords", "row_count")
 
 
+def test_topics_are_fitted_in_small_tasks_whatever_the_split_size(spark, monkeypatch):
+    sizes, fit = [], topics.KMeans.fit
+
+    def recording(clustering, vectors):
+        sizes.extend(vectors.selectExpr("spark_partition_id() AS n").groupBy("n").count().collect())
+        return fit(clustering, vectors)
+
+    monkeypatch.setattr(topics.KMeans, "fit", recording)
+    monkeypatch.setattr("earmark.session.ROWS_PER_TASK", 20)
+    rows = [record(0, text=text) for text in ["parcel courier late", "dark mode lovely"] * 200]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1g"}):
+        result = topics.feedback_topics(frame(spark, rows), topics=2)
+    assert tuples(result, "row_count") == [(200,), (200,)]
+    assert sum(size for _, size in sizes) == 400 and max(size for _, size in sizes) <= 100
+
+
 def test_the_forecast_learns_from_days_long_past(spark):
     start = at("2024-01-01")
     sources = {back: "old" if back > 150 or back == 1 else "new" for back in range(1, 300)}
