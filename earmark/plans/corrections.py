@@ -11,7 +11,7 @@ from earmark.functions.labels import first_insight_fault, is_failed, is_processe
 from earmark.functions.text import clean_text
 from earmark.labelling.extraction import Labeller
 from earmark.labelling.reviews import deciding_reviews, is_usable
-from earmark.operators.joins import lookup, stored_rows
+from earmark.operators.joins import lookup, sieved, stored_rows
 from earmark.operators.rows import last_per_key
 from earmark.plans.ingest import id_ranges
 from earmark.schema import FEEDBACK_COLUMNS, INPUT_COLUMNS, INSIGHT_COLUMNS
@@ -40,10 +40,12 @@ def merge_reviews(reviews: DataFrame, table: Table) -> DataFrame:
     outcome = F.struct(*INSIGHT_COLUMNS, "processed_at", "processing_failed", "review_id")
     with Scratch(table.spark) as scratch:
         deciding = scratch.stage(deciding_reviews(reviews))
+        reviewed = deciding.select(F.col("id").cast("long"))
+        stored = sieved(table.read(notes=True), reviewed, "id")
         decided = scratch.stage(
             deciding.withColumnRenamed("reviewed_at", "processed_at")
             .withColumn("processing_failed", F.lit(0))
-            .join(table.read(notes=True).select(*INPUT_COLUMNS, outcome.alias("before")), "id")
+            .join(stored.select(*INPUT_COLUMNS, outcome.alias("before")), "id")
         )
         quarantine_reviews(reviews, decided, table)
         changed = decided.where(~outcome.eqNullSafe(F.col("before")))

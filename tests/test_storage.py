@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from earmark.schema import FEEDBACK_COLUMNS
+from earmark.session import session_settings
 from earmark.sources import table as tables
 from earmark.sources.database import FeedbackDatabase, embedded_database
 from earmark.sources.exports import export_json
@@ -155,3 +156,30 @@ def test_changes_are_told_across_a_fold_but_not_a_replacement_or_expiry(spark, t
     assert table.changes(start, folded := table.version()) is None
     table.replace(table.read())
     assert table.changes(folded, table.version()) is None
+
+
+def texts_shuffled(plan) -> int:
+    """How many rows with a ``text`` went through the shuffles of a plan that has run."""
+    is_wide_shuffle = plan.nodeName() == "Exchange" and "text#" in plan.output().toString()
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if is_wide_shuffle else 0
+    below = plan.children()
+    return own + sum(texts_shuffled(below.apply(n)) for n in range(below.size()))
+
+
+@pytest.mark.parametrize("changed", [100, 19_900])
+def test_reading_pending_upserts_shuffles_few_texts(spark, tmp_path, changed):
+    def rows(ids, label):
+        return frame(spark, [record(id, source=label) for id in ids]).coalesce(1)
+
+    table = feedback_table(spark, str(tmp_path))
+    table.append(rows([None, *range(20_000)], "loaded"))
+    table.upsert(rows([None, 0, 19_999], "first"))
+    table.upsert(rows([None, *range(changed)], "second"))
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, shuffled):
+        current = table.read()
+        found = [(row.id, row.source) for row in current.collect()]
+    expected = dict.fromkeys(range(20_000), "loaded") | {19_999: "first"}
+    expected |= dict.fromkeys([None, *range(changed)], "second")
+    assert len(found) == len(expected) and dict(found) == expected
+    assert texts_shuffled(current._jdf.queryExecution().executedPlan()) < 200
